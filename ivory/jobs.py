@@ -10,12 +10,23 @@ DataFrame. They are thin: the work is in ``ivory.operators`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ivory.operators import clean, market, valuation
+from ivory.operators import (
+    arbitrage,
+    clean,
+    market,
+    portfolio,
+    quality,
+    records,
+    sketches,
+    surface,
+    timeseries,
+    valuation,
+)
 from ivory.operators.chains import chain_depth_filter as _chain_depth_filter
 from ivory.plans import pipeline
 from ivory.sources.tables import DIVIDENDS, POSITIONS, QUOTES, RATES, read_inputs, read_table
+from ivory.sources.workspace import scratch_path
 
 _ID = ("quote_id", "received_at")
 
@@ -231,5 +242,145 @@ def speed(spark: SparkSession, folder: str) -> DataFrame:
     return _measure(spark, folder, "SPEED")
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "F")]
-_unused = (POSITIONS, DIVIDENDS, QUOTES, RATES, F)
+# ------------------------------------------------------------ record hygiene and quality
+
+def dedup_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return records.dedup_quotes(_quotes(spark, folder))
+
+
+def latest_quote_revision(spark: SparkSession, folder: str) -> DataFrame:
+    return records.latest_quote_revision(_quotes(spark, folder))
+
+
+def quarantine_bad_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the quarantined and the valid records, returns the quarantine table."""
+    base = scratch_path(spark, "quarantine")
+    bad, good = f"{base}/quarantined", f"{base}/valid"
+    quality.write_quarantine(_quotes(spark, folder), bad, good)
+    return spark.read.parquet(bad)
+
+
+def quote_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quote_file_quality(_quotes(spark, folder))
+
+
+def drop_reason_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.drop_reason_audit(*read_inputs(spark, folder))
+
+
+def late_quote_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_quote_report(_quotes(spark, folder))
+
+
+def rate_curve_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.rate_curve_gaps(_rates(spark, folder))
+
+
+def stale_mid_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.stale_mid_detection(_quotes(spark, folder))
+
+
+# ------------------------------------------------------------ chains, arbitrage, surface
+
+def chain_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return surface.chain_summary(value_quotes(spark, folder))
+
+
+def vertical_spread_arbitrage(spark: SparkSession, folder: str) -> DataFrame:
+    return arbitrage.vertical_spread_arbitrage(prepare_quotes(spark, folder))
+
+
+def butterfly_arbitrage(spark: SparkSession, folder: str) -> DataFrame:
+    return arbitrage.butterfly_arbitrage(prepare_quotes(spark, folder))
+
+
+def calendar_arbitrage(spark: SparkSession, folder: str) -> DataFrame:
+    return arbitrage.calendar_arbitrage(value_quotes(spark, folder))
+
+
+def put_call_parity_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return arbitrage.put_call_parity_gap(prepare_quotes(spark, folder))
+
+
+def implied_forward(spark: SparkSession, folder: str) -> DataFrame:
+    return arbitrage.implied_forward(prepare_quotes(spark, folder))
+
+
+def atm_vol_term_structure(spark: SparkSession, folder: str) -> DataFrame:
+    return surface.atm_vol_term_structure(value_quotes(spark, folder))
+
+
+def vol_skew_25_delta(spark: SparkSession, folder: str) -> DataFrame:
+    return surface.vol_skew_25_delta(value_quotes(spark, folder))
+
+
+def moneyness_dte_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return surface.moneyness_dte_grid(value_quotes(spark, folder))
+
+
+def top_vega_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return surface.top_vega_quotes(value_quotes(spark, folder))
+
+
+def smile_quadratic_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return surface.smile_quadratic_fit(value_quotes(spark, folder))
+
+
+def svi_smile_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    return surface.svi_smile_calibration(value_quotes(spark, folder))
+
+
+def vol_surface_interpolation(spark: SparkSession, folder: str) -> DataFrame:
+    return surface.vol_surface_interpolation(smile_quadratic_fit(spark, folder))
+
+
+def approx_iv_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_iv_quantiles(value_quotes(spark, folder))
+
+
+def approx_distinct_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_contracts(prepare_quotes(spark, folder))
+
+
+# ------------------------------------------------------------ volatility time series
+
+def atm_iv_daily_change(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.atm_iv_daily_change(atm_vol_term_structure(spark, folder))
+
+
+def iv_rank_252d(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.iv_rank_252d(atm_iv_daily_change(spark, folder))
+
+
+def realized_vol_21d(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.realized_vol_21d(_quotes(spark, folder))
+
+
+def iv_realized_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.iv_realized_spread(atm_iv_daily_change(spark, folder), realized_vol_21d(spark, folder))
+
+
+# ------------------------------------------------------------ positions
+
+def position_market_value(spark: SparkSession, folder: str) -> DataFrame:
+    return portfolio.position_market_value(_positions(spark, folder), prepare_quotes(spark, folder))
+
+
+def portfolio_greeks(spark: SparkSession, folder: str) -> DataFrame:
+    return portfolio.portfolio_greeks(_positions(spark, folder), value_quotes(spark, folder))
+
+
+def portfolio_greeks_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return portfolio.portfolio_greeks_rollup(_positions(spark, folder), value_quotes(spark, folder))
+
+
+def delta_hedge_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return portfolio.delta_hedge_shares(_positions(spark, folder), value_quotes(spark, folder))
+
+
+def scenario_pnl_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return portfolio.scenario_pnl_grid(_positions(spark, folder), value_quotes(spark, folder))
+
+
+def greek_pnl_explain(spark: SparkSession, folder: str) -> DataFrame:
+    return portfolio.greek_pnl_explain(_positions(spark, folder), value_quotes(spark, folder))
