@@ -136,7 +136,8 @@ def joined_ctes(literal: bool = False) -> str:
 {dividends_cte()},
 joined AS (
   SELECT q.*, {rf_rate(literal, 'c.r_1m', 'c.r_12m', 'q.DTE')} AS RF_RATE,
-         {div_rate(literal).replace('divValue', 'd.divValue').replace('UNDLY_PRICE', 'q.UNDLY_PRICE').replace('DTE', 'q.DTE')} AS DIV_RATE
+         {div_rate(literal).replace('divValue', 'd.divValue').replace('UNDLY_PRICE', 'q.UNDLY_PRICE').replace('DTE', 'q.DTE')} AS DIV_RATE,
+         d.Year AS dyear
   FROM tq2 q
   JOIN curve c ON c.Date = q.TRADE_DT
   JOIN divs d ON d.Year = q.dataYear

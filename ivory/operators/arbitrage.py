@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ivory.functions import sqlref as _s
+
 CHAIN = ("underlying", "TRADE_DT", "EXP_DT", "TYPE")
 PRICE_TOL = 1e-9
 VARIANCE_TOL = 1e-12
 
 
 def contract_mids(prepared: DataFrame) -> DataFrame:
-    """Mean MID per contract, calls and puts only."""
-    cp = prepared.where(F.col("TYPE").isin("C", "P"))
+    """Mean MID per contract, calls and puts with a known strike only."""
+    cp = prepared.where(F.col("TYPE").isin("C", "P") & F.col("STRIKE").isNotNull())
     return cp.groupBy(*CHAIN, "STRIKE").agg(F.avg("MID").alias("mid"))
 
 
@@ -98,3 +100,73 @@ def implied_forward(prepared: DataFrame) -> DataFrame:
     model = F.col("_S") * F.exp((F.col("_r") - F.col("_q")) * F.col("_T"))
     return b.select("underlying", "TRADE_DT", "EXP_DT", F.col("STRIKE").alias("parity_strike"),
                     fwd.alias("forward"), model.alias("model_forward"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_CONTRACT_MIDS = """contracts AS (
+  SELECT underlying, TRADE_DT, EXP_DT, TYPE, STRIKE, avg(MID) AS mid
+  FROM prepared WHERE TYPE IN ('C', 'P') AND STRIKE IS NOT NULL GROUP BY ALL
+)"""
+
+VERTICAL_SPREAD_ARBITRAGE_SQL = f"""
+WITH {_s.prepared_ctes(False)}, {_CONTRACT_MIDS},
+pairs AS (
+  SELECT underlying, TRADE_DT, EXP_DT, TYPE, STRIKE AS k_low, mid AS mid_low,
+         lead(STRIKE) OVER w AS k_high, lead(mid) OVER w AS mid_high
+  FROM contracts WINDOW w AS (PARTITION BY underlying, TRADE_DT, EXP_DT, TYPE ORDER BY STRIKE)
+)
+SELECT * FROM pairs
+WHERE k_high IS NOT NULL AND ((TYPE = 'C' AND mid_high > mid_low + 1e-9) OR (TYPE = 'P' AND mid_high < mid_low - 1e-9))"""
+
+BUTTERFLY_ARBITRAGE_SQL = f"""
+WITH {_s.prepared_ctes(False)}, {_CONTRACT_MIDS},
+t AS (
+  SELECT underlying, TRADE_DT, EXP_DT, TYPE, STRIKE AS k_low, mid AS m_low,
+         lead(STRIKE, 1) OVER w AS k_mid, lead(mid, 1) OVER w AS m_mid,
+         lead(STRIKE, 2) OVER w AS k_high, lead(mid, 2) OVER w AS m_high
+  FROM contracts WINDOW w AS (PARTITION BY underlying, TRADE_DT, EXP_DT, TYPE ORDER BY STRIKE)
+), e AS (
+  SELECT *, m_mid - ((k_high - k_mid) * m_low + (k_mid - k_low) * m_high) / (k_high - k_low) AS excess
+  FROM t WHERE k_high IS NOT NULL
+)
+SELECT underlying, TRADE_DT, EXP_DT, TYPE, k_low, k_mid, k_high, excess FROM e WHERE excess > 1e-9"""
+
+CALENDAR_ARBITRAGE_SQL = f"""
+WITH RECURSIVE {_s.valued_ctes(False)},
+per AS (
+  SELECT underlying, TRADE_DT, EXP_DT, TYPE, STRIKE, avg(IV) * avg(IV) * min(DTE) / 365e0 AS w
+  FROM valued WHERE IV_STATUS = 'ok' GROUP BY ALL
+), pairs AS (
+  SELECT underlying, TRADE_DT, TYPE, STRIKE, EXP_DT AS exp_near, w AS w_near,
+         lead(EXP_DT) OVER x AS exp_far, lead(w) OVER x AS w_far
+  FROM per WINDOW x AS (PARTITION BY underlying, TRADE_DT, TYPE, STRIKE ORDER BY EXP_DT)
+)
+SELECT * FROM pairs WHERE exp_far IS NOT NULL AND w_far < w_near - 1e-12"""
+
+_PAIRS = """pairs AS (
+  SELECT underlying, TRADE_DT, EXP_DT, STRIKE,
+         avg(CASE WHEN TYPE = 'C' THEN MID END) AS call_mid, avg(CASE WHEN TYPE = 'P' THEN MID END) AS put_mid,
+         avg(CASE WHEN TYPE = 'C' THEN RF_RATE END) AS r, avg(CASE WHEN TYPE = 'C' THEN DIV_RATE END) AS q,
+         avg(CASE WHEN TYPE = 'C' THEN UNDLY_PRICE END) AS S, min(DTE) / 365e0 AS T
+  FROM prepared WHERE TYPE IN ('C', 'P')
+  GROUP BY ALL
+  HAVING count(CASE WHEN TYPE = 'C' THEN 1 END) > 0 AND count(CASE WHEN TYPE = 'P' THEN 1 END) > 0
+)"""
+
+PUT_CALL_PARITY_GAP_SQL = f"""
+WITH {_s.prepared_ctes(False)}, {_PAIRS}
+SELECT underlying, TRADE_DT, EXP_DT, STRIKE, call_mid, put_mid,
+       (call_mid - put_mid) - (S * exp(-q * T) - STRIKE * exp(-r * T)) AS gap
+FROM pairs"""
+
+IMPLIED_FORWARD_SQL = f"""
+WITH {_s.prepared_ctes(False)}, {_PAIRS},
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY underlying, TRADE_DT, EXP_DT
+                               ORDER BY abs(call_mid - put_mid), STRIKE) AS rn_
+  FROM pairs
+)
+SELECT underlying, TRADE_DT, EXP_DT, STRIKE AS parity_strike,
+       STRIKE + (call_mid - put_mid) * exp(r * T) AS forward, S * exp((r - q) * T) AS model_forward
+FROM best WHERE rn_ = 1"""

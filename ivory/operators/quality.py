@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ivory.functions import sqlref as _s
 from ivory.functions.parse import is_finite, parse_day_month_year, parse_decimal, parse_yyyymmdd, utc_date
 from ivory.operators.chains import CHAIN_KEYS, MIN_CHAIN_ROWS
 from ivory.operators.clean import (
@@ -171,3 +172,93 @@ def stale_mid_detection(quotes: DataFrame, min_dates: int = 3) -> DataFrame:
 
 __all__ = ["validation_reason", "quarantine_bad_quotes", "write_quarantine", "quote_file_quality",
            "drop_reason_audit", "late_quote_report", "rate_curve_gaps", "stale_mid_detection"]
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _reason_sql() -> str:
+    td, ed = _s.ymd("trade_dt"), _s.ymd("exp_dt")
+    sp, kk, md = _s.dec("undly_price"), _s.dec("strike"), _s.dec("mid")
+    return f"""CASE
+      WHEN {td} IS NULL THEN 'trade_dt'
+      WHEN {ed} IS NULL THEN 'exp_dt'
+      WHEN opt_type IS NULL OR opt_type NOT IN ('C', 'P') THEN 'opt_type'
+      WHEN NOT coalesce({sp} > 0, false) THEN 'undly_price'
+      WHEN NOT coalesce({kk} > 0, false) THEN 'strike'
+      WHEN {md} IS NULL THEN 'mid'
+      WHEN NOT coalesce({ed} > {td}, false) THEN 'dte'
+    END"""
+
+
+QUARANTINE_BAD_QUOTES_SQL = f"""
+SELECT quote_id, received_at, src_file, reason FROM (
+  SELECT *, {_reason_sql()} AS reason FROM option_quotes) t
+WHERE reason IS NOT NULL"""
+
+QUOTE_FILE_QUALITY_SQL = f"""
+SELECT src_file, coalesce(reason, 'valid') AS reason, count(*) AS n_records FROM (
+  SELECT src_file, {_reason_sql()} AS reason FROM option_quotes) t
+GROUP BY 1, 2"""
+
+DROP_REASON_AUDIT_SQL = f"""
+WITH {_s.joined_ctes(False).replace('  JOIN divs d ON d.Year = q.dataYear', '  LEFT JOIN divs d ON d.Year = q.dataYear')},
+chained AS (
+  SELECT *, count(CASE WHEN has_div THEN DTE END) OVER (PARTITION BY underlying, TRADE_DT, DTE, TYPE) AS chain_n
+  FROM (SELECT *, dyear IS NOT NULL AS has_div FROM joined) j
+), und AS (SELECT DISTINCT underlying FROM option_quotes),
+stages AS (
+  SELECT underlying, 'read' AS stage, count(*) AS n FROM tq2 GROUP BY 1
+  UNION ALL SELECT underlying, 'mid', count(*) FROM tq2 WHERE MID IS NOT NULL AND MID <> 0 GROUP BY 1
+  UNION ALL SELECT underlying, 'rates', count(*) FROM chained GROUP BY 1
+  UNION ALL SELECT underlying, 'dividends', count(*) FROM chained WHERE has_div GROUP BY 1
+  UNION ALL SELECT underlying, 'chains', count(*) FROM chained WHERE has_div AND chain_n >= 40 GROUP BY 1
+), grid AS (
+  SELECT u.underlying, s.stage FROM und u,
+    (VALUES ('read'), ('mid'), ('rates'), ('dividends'), ('chains')) s(stage)
+)
+SELECT g.underlying, g.stage, CAST(coalesce(st.n, 0) AS BIGINT) AS rows
+FROM grid g LEFT JOIN stages st ON st.underlying IS NOT DISTINCT FROM g.underlying AND st.stage = g.stage"""
+
+LATE_QUOTE_REPORT_SQL = f"""
+SELECT underlying, TRADE_DT, count(*) AS n_records, count(CASE WHEN delay >= 1 THEN 1 END) AS n_late,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM (SELECT underlying, {_s.ymd('trade_dt')} AS TRADE_DT,
+             date_diff('day', {_s.ymd('trade_dt')}, {_s.utc_date('received_at')}) AS delay
+      FROM option_quotes) t
+WHERE TRADE_DT IS NOT NULL
+GROUP BY 1, 2"""
+
+RATE_CURVE_GAPS_SQL = f"""
+WITH fix AS (SELECT DISTINCT {_s.dmy('rate_date')} AS d FROM rate_curves),
+fx AS (SELECT d FROM fix WHERE d IS NOT NULL),
+fx_span AS (SELECT min(d) AS lo, max(d) AS hi FROM fx),
+days AS (SELECT CAST(g AS DATE) AS d FROM fx_span, generate_series(lo, hi, INTERVAL 1 DAY) t(g))
+SELECT days.d AS gap_date,
+       (SELECT max(f.d) FROM fx f WHERE f.d < days.d) AS prev_date,
+       (SELECT min(f.d) FROM fx f WHERE f.d > days.d) AS next_date
+FROM days
+WHERE isodow(days.d) <= 5 AND days.d NOT IN (SELECT d FROM fx)"""
+
+STALE_MID_DETECTION_SQL = f"""
+WITH latest AS ({'SELECT * EXCLUDE (rn_) FROM (SELECT *, row_number() OVER (PARTITION BY quote_id ORDER BY received_at DESC) AS rn_ FROM option_quotes) t WHERE rn_ = 1'}),
+typed AS (
+  SELECT underlying, opt_type, {_s.ymd('trade_dt')} AS TRADE_DT, {_s.ymd('exp_dt')} AS EXP_DT,
+         {_s.dec('strike')} AS STRIKE, {_s.dec('mid')} AS MID
+  FROM latest
+), daily AS (
+  SELECT underlying, EXP_DT, opt_type, STRIKE, TRADE_DT, avg(MID) AS mid
+  FROM typed
+  WHERE TRADE_DT IS NOT NULL AND EXP_DT IS NOT NULL AND STRIKE IS NOT NULL AND MID IS NOT NULL AND MID <> 0
+  GROUP BY ALL
+), flagged AS (
+  SELECT *, CASE WHEN lag(mid) OVER w = mid THEN 0 ELSE 1 END AS new_
+  FROM daily WINDOW w AS (PARTITION BY underlying, EXP_DT, opt_type, STRIKE ORDER BY TRADE_DT)
+), runs AS (
+  SELECT *, sum(new_) OVER (PARTITION BY underlying, EXP_DT, opt_type, STRIKE ORDER BY TRADE_DT
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_
+  FROM flagged
+)
+SELECT underlying, EXP_DT, opt_type, STRIKE, min(TRADE_DT) AS first_dt, max(TRADE_DT) AS last_dt,
+       min(mid) AS mid, CAST(count(*) AS INTEGER) AS n_dates
+FROM runs GROUP BY underlying, EXP_DT, opt_type, STRIKE, run_
+HAVING count(*) >= 3"""

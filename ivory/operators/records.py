@@ -27,3 +27,14 @@ def latest_quote_revision(quotes: DataFrame, key: str = "quote_id", order: str =
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
     return (quotes.withColumn("_rev", F.row_number().over(w))
             .where(F.col("_rev") == 1).drop("_rev"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DEDUP_QUOTES_SQL = "SELECT DISTINCT * FROM option_quotes"
+
+LATEST_QUOTE_REVISION_SQL = """
+SELECT * EXCLUDE (rn_) FROM (
+  SELECT *, row_number() OVER (PARTITION BY quote_id ORDER BY received_at DESC) AS rn_
+  FROM option_quotes) t
+WHERE rn_ = 1"""

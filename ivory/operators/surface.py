@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ivory.functions import sqlref as _s
 from ivory.functions import svi
 
 OK = "ok"
@@ -192,3 +193,115 @@ def svi_smile_calibration(valued: DataFrame) -> DataFrame:
     schema = ("underlying string, TRADE_DT date, EXP_DT date, DTE int, n_points long, a double, "
               "b double, rho double, m double, sigma double, rmse_w double, converged boolean")
     return pts.groupBy(*EXPIRY, "DTE").applyInPandas(svi.fit_group, schema)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_VALUED = f"WITH RECURSIVE {_s.valued_ctes(False)}"
+
+CHAIN_SUMMARY_SQL = f"""{_VALUED}
+SELECT underlying, TRADE_DT, EXP_DT, TYPE, count(*) AS n_quotes, count(DISTINCT STRIKE) AS n_strikes,
+       min(STRIKE) AS min_strike, max(STRIKE) AS max_strike, min(IV) AS min_iv, max(IV) AS max_iv,
+       avg(CASE WHEN IV_STATUS = 'ok' THEN 1e0 ELSE 0e0 END) AS ok_share
+FROM valued GROUP BY ALL"""
+
+ATM_TERM_SQL = f"""atm AS (
+  SELECT underlying, TRADE_DT, EXP_DT, DTE, STRIKE AS atm_strike, iv AS atm_iv FROM (
+    SELECT *, row_number() OVER (PARTITION BY underlying, TRADE_DT, EXP_DT ORDER BY dist, STRIKE) AS rn_
+    FROM (SELECT underlying, TRADE_DT, EXP_DT, STRIKE, min(abs(STRIKE - UNDLY_PRICE)) AS dist,
+                 avg(IV) AS iv, CAST(min(DTE) AS INTEGER) AS DTE
+          FROM valued WHERE IV_STATUS = 'ok' GROUP BY ALL) s) t
+  WHERE rn_ = 1
+)"""
+
+ATM_VOL_TERM_STRUCTURE_SQL = f"{_VALUED}, {ATM_TERM_SQL} SELECT * FROM atm"
+
+VOL_SKEW_25_DELTA_SQL = f"""{_VALUED},
+per AS (
+  SELECT underlying, TRADE_DT, EXP_DT, TYPE, STRIKE, avg(IV) AS iv,
+         avg(DELTA / (POS_SIZE * MULTIPLIER)) AS ud
+  FROM valued WHERE IV_STATUS = 'ok' GROUP BY ALL
+), c AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY underlying, TRADE_DT, EXP_DT
+                                               ORDER BY abs(ud - 0.25e0), STRIKE) AS rn_
+                 FROM per WHERE TYPE = 'C') t WHERE rn_ = 1
+), p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY underlying, TRADE_DT, EXP_DT
+                                               ORDER BY abs(ud + 0.25e0), STRIKE) AS rn_
+                 FROM per WHERE TYPE = 'P') t WHERE rn_ = 1
+)
+SELECT c.underlying, c.TRADE_DT, c.EXP_DT, c.STRIKE AS call_strike, p.STRIKE AS put_strike,
+       c.iv AS call_iv, p.iv AS put_iv, c.iv - p.iv AS risk_reversal
+FROM c JOIN p USING (underlying, TRADE_DT, EXP_DT)"""
+
+MONEYNESS_DTE_GRID_SQL = f"""{_VALUED},
+b AS (
+  SELECT *, CASE WHEN m >= 1.2 THEN 1.2e0 WHEN m >= 1.1 THEN 1.1e0 WHEN m >= 1.03 THEN 1.03e0
+                 WHEN m >= 0.97 THEN 0.97e0 WHEN m >= 0.9 THEN 0.9e0 WHEN m >= 0.8 THEN 0.8e0
+                 WHEN m >= 0 THEN 0e0 END AS m_lo,
+            CAST(CASE WHEN DTE >= 366 THEN 366 WHEN DTE >= 181 THEN 181 WHEN DTE >= 91 THEN 91
+                      WHEN DTE >= 31 THEN 31 WHEN DTE >= 8 THEN 8 ELSE 0 END AS INTEGER) AS dte_lo
+  FROM (SELECT *, STRIKE / UNDLY_PRICE AS m FROM valued WHERE UNDLY_PRICE > 0 AND DTE >= 0) t
+)
+SELECT underlying, TYPE, m_lo, dte_lo, count(*) AS n_quotes,
+       avg(CASE WHEN IV_STATUS = 'ok' THEN IV END) AS mean_iv
+FROM b WHERE m_lo IS NOT NULL GROUP BY ALL"""
+
+TOP_VEGA_QUOTES_SQL = f"""{_VALUED},
+d AS (SELECT DISTINCT {_s.VALUED_COLS} FROM valued WHERE IV_STATUS = 'ok'),
+r AS (SELECT *, row_number() OVER (PARTITION BY underlying, TRADE_DT ORDER BY VEGA DESC, quote_id, RF_RATE) AS rk
+      FROM d)
+SELECT underlying, TRADE_DT, CAST(rk AS INTEGER) AS rank, quote_id, EXP_DT, TYPE, STRIKE, VEGA
+FROM r WHERE rk <= 5"""
+
+SMILE_FIT_SQL = """fits AS (
+  SELECT *,
+    (t0 * (s2 * s4 - s3 * s3) - s1 * (t1 * s4 - s3 * t2) + s2 * (t1 * s3 - s2 * t2)) / det AS a,
+    (n * (t1 * s4 - s3 * t2) - t0 * (s1 * s4 - s3 * s2) + s2 * (s1 * t2 - t1 * s2)) / det AS b,
+    (n * (s2 * t2 - t1 * s3) - s1 * (s1 * t2 - t1 * s2) + t0 * (s1 * s3 - s2 * s2)) / det AS c
+  FROM (
+    SELECT *, n * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s3 * s2) + s2 * (s1 * s3 - s2 * s2) AS det
+    FROM (SELECT underlying, TRADE_DT, EXP_DT, CAST(min(DTE) AS INTEGER) AS DTE, count(*) AS n_points,
+                 CAST(count(*) AS DOUBLE) AS n, count(DISTINCT x) AS nx,
+                 sum(x) AS s1, sum(x * x) AS s2, sum(x * x * x) AS s3, sum(x * x * x * x) AS s4,
+                 sum(IV) AS t0, sum(x * IV) AS t1, sum(x * x * IV) AS t2
+          FROM pts GROUP BY underlying, TRADE_DT, EXP_DT) s
+    WHERE nx >= 3) d
+), fitted AS (
+  SELECT f.underlying, f.TRADE_DT, f.EXP_DT, f.DTE, f.n_points, f.a, f.b, f.c,
+         sqrt(avg((f.a + f.b * p.x + f.c * p.x * p.x - p.IV) * (f.a + f.b * p.x + f.c * p.x * p.x - p.IV))) AS rmse
+  FROM fits f JOIN pts p USING (underlying, TRADE_DT, EXP_DT)
+  GROUP BY ALL
+)"""
+
+_PTS = """pts AS (
+  SELECT underlying, TRADE_DT, EXP_DT, DTE, IV, ln(STRIKE / UNDLY_PRICE) AS x
+  FROM valued WHERE IV_STATUS = 'ok' AND STRIKE > 0 AND UNDLY_PRICE > 0
+)"""
+
+SMILE_QUADRATIC_FIT_SQL = f"""{_VALUED}, {_PTS}, {SMILE_FIT_SQL}
+SELECT underlying, TRADE_DT, EXP_DT, DTE, n_points, a, b, c, rmse FROM fitted"""
+
+VOL_SURFACE_INTERPOLATION_SQL = f"""{_VALUED}, {_PTS}, {SMILE_FIT_SQL},
+taus AS (SELECT * FROM (VALUES (30), (91), (182)) t(tau)),
+ms AS (SELECT * FROM (VALUES (0.9e0), (1.0e0), (1.1e0)) t(m)),
+lo AS (
+  SELECT * FROM (SELECT f.*, t.tau, row_number() OVER (PARTITION BY f.underlying, f.TRADE_DT, t.tau
+                                                       ORDER BY f.DTE DESC) AS rn_
+                 FROM fitted f JOIN taus t ON f.DTE <= t.tau) x WHERE rn_ = 1
+), hi AS (
+  SELECT * FROM (SELECT f.*, t.tau, row_number() OVER (PARTITION BY f.underlying, f.TRADE_DT, t.tau
+                                                       ORDER BY f.DTE) AS rn_
+                 FROM fitted f JOIN taus t ON f.DTE >= t.tau) x WHERE rn_ = 1
+), pts2 AS (
+  SELECT lo.underlying, lo.TRADE_DT, lo.tau, ms.m,
+         lo.DTE AS dlo, hi.DTE AS dhi,
+         power(lo.a + lo.b * ln(ms.m) + lo.c * ln(ms.m) * ln(ms.m), 2) * lo.DTE / 365e0 AS wlo,
+         power(hi.a + hi.b * ln(ms.m) + hi.c * ln(ms.m) * ln(ms.m), 2) * hi.DTE / 365e0 AS whi
+  FROM lo JOIN hi USING (underlying, TRADE_DT, tau) CROSS JOIN ms
+), w AS (
+  SELECT *, CASE WHEN dlo = dhi THEN wlo ELSE wlo + (whi - wlo) * (tau - dlo) / (dhi - dlo) END AS wt FROM pts2
+)
+SELECT underlying, TRADE_DT, CAST(tau AS INTEGER) AS tau, m,
+       CASE WHEN wt >= 0 THEN sqrt(wt * 365e0 / tau) END AS iv
+FROM w"""
