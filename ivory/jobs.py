@@ -9,7 +9,10 @@ DataFrame. They are thin: the work is in ``ivory.operators`` and
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ivory.operators import (
     arbitrage,
@@ -24,8 +27,9 @@ from ivory.operators import (
     valuation,
 )
 from ivory.operators.chains import chain_depth_filter as _chain_depth_filter
-from ivory.plans import pipeline
+from ivory.plans import loads, pipeline
 from ivory.sources.tables import DIVIDENDS, POSITIONS, QUOTES, RATES, read_inputs, read_table
+from ivory.sources.files import write_table
 from ivory.sources.workspace import scratch_path
 
 _ID = ("quote_id", "received_at")
@@ -384,3 +388,56 @@ def scenario_pnl_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def greek_pnl_explain(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.greek_pnl_explain(_positions(spark, folder), value_quotes(spark, folder))
+
+
+# ------------------------------------------------------------ table loads
+
+def end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepare, value and write to a table (twice with overwrite), then read it back."""
+    target = scratch_path(spark, "valued")
+    quotes, rates, dividends = read_inputs(spark, folder)
+    sink = functools.partial(write_table, path=target, mode="overwrite")
+    pipeline.run(quotes, rates, dividends, sink)
+    pipeline.run(quotes, rates, dividends, sink)
+    return spark.read.parquet(target).select(*pipeline.VALUED_COLUMNS)
+
+
+def write_valued_by_trade_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every trade date, rewrite the earliest few, and read the table back."""
+    target = scratch_path(spark, "valued-by-date")
+    valued = value_quotes(spark, folder)
+    loads.write_valued_by_trade_date(valued, target)
+    first = [r.TRADE_DT for r in valued.select("TRADE_DT").distinct().orderBy("TRADE_DT").take(3)]
+    loads.write_valued_by_trade_date(valued, target, dates=first)
+    return loads.read_valued_table(spark, target)
+
+
+def incremental_quote_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load date batches, stop after one, resume to the end, and read the table back."""
+    base = scratch_path(spark, "incremental")
+    quotes, rates, dividends = read_inputs(spark, folder)
+    args = dict(target=f"{base}/valued", state_path=f"{base}/finished", dates_per_batch=256)
+    loads.incremental_quote_load(spark, quotes, rates, dividends, max_batches=1, **args)
+    loads.incremental_quote_load(spark, quotes, rates, dividends, **args)
+    return loads.read_valued_table(spark, f"{base}/valued")
+
+
+def upsert_quote_revisions(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Merge the records in arrival-order batches (one batch twice), read the valued table back."""
+    state = scratch_path(spark, "upsert")
+    quotes, rates, dividends = read_inputs(spark, folder)
+    cuts = quotes.select(F.percentile_approx(F.unix_micros("received_at"),
+                                             [i / batches for i in range(1, batches)], 10000)).first()[0]
+    bounds = [None, *cuts, None]
+    micros = F.unix_micros("received_at")
+    parts = []
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (micros > lo)
+        if hi is not None:
+            cond = cond & (micros <= hi)
+        parts.append(quotes.where(cond))
+    for part in parts + parts[-1:]:
+        loads.merge_quote_batch(spark, part, rates, dividends, state)
+    return loads.read_valued_table(spark, f"{state}/valued")

@@ -88,6 +88,10 @@ def drop_zero_mid(quotes: DataFrame) -> DataFrame:
 def clean_quotes(quotes: DataFrame, size: int = 1, multiplier: int = 100) -> DataFrame:
     """Typed quotes: prices, dates, TYPE, position defaults, DTE, trade year."""
     require_columns(quotes, QUOTE_COLUMNS, "quotes")
+    if "quote_id" in quotes.columns and dict(quotes.dtypes)["quote_id"] == "string":
+        # Quote ids read from text files: digits only, else NULL.
+        qid = F.trim(F.col("quote_id"))
+        quotes = quotes.withColumn("quote_id", F.when(qid.rlike("^[0-9]+$"), qid.try_cast("bigint")))
     typed = (
         quotes.transform(cast_quote_prices)
         .transform(parse_quote_dates)
