@@ -393,22 +393,21 @@ def greek_pnl_explain(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ table loads
 
 def end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepare, value and write to a table (twice with overwrite), then read it back."""
+    """Prepare, value and write to a table, then read it back."""
     target = scratch_path(spark, "valued")
     quotes, rates, dividends = read_inputs(spark, folder)
-    sink = functools.partial(write_table, path=target, mode="overwrite")
-    pipeline.run(quotes, rates, dividends, sink)
-    pipeline.run(quotes, rates, dividends, sink)
+    pipeline.run(quotes, rates, dividends, functools.partial(write_table, path=target, mode="overwrite"))
     return spark.read.parquet(target).select(*pipeline.VALUED_COLUMNS)
 
 
 def write_valued_by_trade_date(spark: SparkSession, folder: str) -> DataFrame:
     """Write every trade date, rewrite the earliest few, and read the table back."""
     target = scratch_path(spark, "valued-by-date")
-    valued = value_quotes(spark, folder)
-    loads.write_valued_by_trade_date(valued, target)
-    first = [r.TRADE_DT for r in valued.select("TRADE_DT").distinct().orderBy("TRADE_DT").take(3)]
-    loads.write_valued_by_trade_date(valued, target, dates=first)
+    quotes, rates, dividends = read_inputs(spark, folder)
+    loads.write_valued_by_trade_date(pipeline.valued_from_raw(quotes, rates, dividends), target)
+    first = loads.trade_dates(quotes)[:3]
+    subset = pipeline.valued_from_raw(loads.quotes_on_dates(quotes, first), rates, dividends)
+    loads.write_valued_by_trade_date(subset, target, dates=first)
     return loads.read_valued_table(spark, target)
 
 

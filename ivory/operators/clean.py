@@ -22,7 +22,7 @@ QUOTE_COLUMNS = ("trade_dt", "exp_dt", "opt_type", "undly_price", "strike", "mid
 RATE_COLUMNS = ("rate_date", "r_1m", "r_12m")
 DIVIDEND_COLUMNS = ("div_date", "div_value")
 TENORS = ("r_on", "r_1w", "r_1m", "r_2m", "r_3m", "r_6m", "r_12m")
-# Tenors the original job carried forward; it never filled 1M or 12M.
+# Tenors the legacy convention carries forward; it never fills 1M or 12M.
 LITERAL_FILLED_TENORS = ("r_on", "r_1w", "r_2m")
 WEEKDAY_LABELS = ("Mo", "Tu", "We", "Th", "Fr", "Sa", "Su")
 
@@ -154,7 +154,7 @@ def clean_rate_curve(rates: DataFrame, convention: str = STANDARD) -> DataFrame:
     """Typed daily curve with missing tenors carried forward from earlier fixings.
 
     One row per input row. ``standard`` fills every tenor; ``literal`` fills
-    only ON, 1W and 2M, as the original job did, so its 1M and 12M stay as
+    only ON, 1W and 2M, as the legacy convention does, so its 1M and 12M stay as
     published.
     """
     check_convention(convention)

@@ -21,17 +21,22 @@ from ivory.operators.clean import LITERAL, STANDARD, check_convention
 BROADCAST_ROW_LIMIT = 20_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Broadcast hint on ``df`` if it provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap even when
-    the answer is no.
+    ``bound`` is a frame with at least as many rows as ``df`` (for instance
+    the raw table ``df`` was derived from by row-preserving steps); counting
+    it instead of ``df`` proves the same bound without running ``df``'s plan,
+    and a plain Parquet table is counted from file footers. The count stops
+    after ``max_rows + 1`` rows, so it is cheap even when the answer is no.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (bound if bound is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
-def join_rates(quotes: DataFrame, curve: DataFrame, tenors=("r_1m", "r_12m")) -> DataFrame:
+def join_rates(quotes: DataFrame, curve: DataFrame, tenors=("r_1m", "r_12m"),
+               bound: DataFrame | None = None) -> DataFrame:
     """Attach the curve row(s) dated TRADE_DT; quotes without a fixing drop.
 
     A doubled curve date gives two rows per quote, as an inner join does.
@@ -41,14 +46,14 @@ def join_rates(quotes: DataFrame, curve: DataFrame, tenors=("r_1m", "r_12m")) ->
              "r_3m": "3M", "r_6m": "6M", "r_12m": "12M"}
     lookup = curve.select(F.col("Date").alias("_rate_date"),
                           *[F.col(t).alias(names[t]) for t in tenors])
-    lookup = broadcast_if_small(lookup)
+    lookup = broadcast_if_small(lookup, bound=bound)
     return (quotes.join(lookup, quotes["TRADE_DT"] == lookup["_rate_date"], "inner")
             .drop("_rate_date"))
 
 
-def join_dividends(quotes: DataFrame, dividends: DataFrame) -> DataFrame:
+def join_dividends(quotes: DataFrame, dividends: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Attach divValue of the quote's trade year; years without a row drop."""
-    lookup = broadcast_if_small(dividends.select(F.col("Year").alias("_div_year"), "divValue"))
+    lookup = broadcast_if_small(dividends.select(F.col("Year").alias("_div_year"), "divValue"), bound=bound)
     return (quotes.join(lookup, quotes["dataYear"] == lookup["_div_year"], "inner")
             .drop("_div_year"))
 
@@ -84,7 +89,7 @@ def risk_free_rate(quotes: DataFrame, convention: str = STANDARD) -> DataFrame:
     """Add RF_RATE, a fraction, from the ``1M`` and ``12M`` tenors in percent.
 
     ``standard``: straight line in DTE through 1M at 30 days and 12M at 360
-    days, extrapolated beyond both. ``literal``: the original job's formula
+    days, extrapolated beyond both. ``literal``: the legacy formula
     with its arguments swapped, ``(1M + (12M - 30)(DTE - 1M)/330)/100``.
     """
     check_convention(convention)
@@ -99,7 +104,7 @@ def risk_free_rate(quotes: DataFrame, convention: str = STANDARD) -> DataFrame:
 def dividend_rate(quotes: DataFrame, convention: str = STANDARD) -> DataFrame:
     """Add DIV_RATE, the continuous yield used in pricing.
 
-    ``standard``: the year's yield. ``literal``: the original job's
+    ``standard``: the year's yield. ``literal``: the legacy
     ``(1 + divValue/UNDLY_PRICE)^(DTE/365) - 1``, NULL where undefined.
     """
     check_convention(convention)

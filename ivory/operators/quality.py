@@ -95,8 +95,8 @@ def drop_reason_audit(quotes: DataFrame, rates: DataFrame, dividends: DataFrame,
     curve = clean_rate_curve(rates, convention).select(F.col("Date").alias("_rd"))
     divs = normalize_dividends(dividends).select(F.col("Year").alias("_dy"), F.lit(True).alias("_has_div"))
     passed = typed.where(F.col("MID").isNotNull() & (F.col("MID") != 0))
-    j = passed.join(broadcast_if_small(curve), passed["TRADE_DT"] == F.col("_rd"), "inner")
-    j = j.join(broadcast_if_small(divs), j["dataYear"] == F.col("_dy"), "left")
+    j = passed.join(broadcast_if_small(curve, bound=rates), passed["TRADE_DT"] == F.col("_rd"), "inner")
+    j = j.join(broadcast_if_small(divs, bound=dividends), j["dataYear"] == F.col("_dy"), "left")
     has_div = F.coalesce(F.col("_has_div"), F.lit(False))
     chain_n = F.count(F.when(has_div, F.col("DTE"))).over(Window.partitionBy(*CHAIN_KEYS))
     j = j.withColumn("_chain_n", chain_n)

@@ -26,13 +26,19 @@ def _ok(valued: DataFrame) -> DataFrame:
 
 
 def chain_summary(valued: DataFrame) -> DataFrame:
-    """Size, strike range, volatility range and share of cleanly solved quotes per chain."""
-    return valued.groupBy(*EXPIRY, "TYPE").agg(
-        F.count(F.lit(1)).alias("n_quotes"),
-        F.countDistinct("STRIKE").alias("n_strikes"),
+    """Size, strike range, volatility range and share of cleanly solved quotes per chain.
+
+    Two partial aggregations, per (chain, strike) then per chain, count the
+    distinct strikes without the row expansion a DISTINCT aggregate needs.
+    """
+    per_strike = valued.groupBy(*EXPIRY, "TYPE", "STRIKE").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("IV").alias("_lo"), F.max("IV").alias("_hi"),
+        F.count(F.when(F.col("IV_STATUS") == OK, 1)).alias("_ok"))
+    chains = per_strike.groupBy(*EXPIRY, "TYPE").agg(
+        F.sum("_n").alias("n_quotes"), F.count("STRIKE").alias("n_strikes"),
         F.min("STRIKE").alias("min_strike"), F.max("STRIKE").alias("max_strike"),
-        F.min("IV").alias("min_iv"), F.max("IV").alias("max_iv"),
-        F.avg(F.when(F.col("IV_STATUS") == OK, 1.0).otherwise(0.0)).alias("ok_share"))
+        F.min("_lo").alias("min_iv"), F.max("_hi").alias("max_iv"), F.sum("_ok").alias("_ok"))
+    return chains.withColumn("ok_share", F.col("_ok") / F.col("n_quotes")).drop("_ok")
 
 
 def atm_vol_term_structure(valued: DataFrame) -> DataFrame:
@@ -87,18 +93,22 @@ def moneyness_dte_grid(valued: DataFrame) -> DataFrame:
 
 
 def top_vega_quotes(valued: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` largest-vega quotes per underlying and trade date.
+    """The ``k`` largest-vega quotes per underlying and trade date; identical rows count once.
 
-    Identical rows count once. The row_number filter lets Spark apply a
-    per-partition group limit before the shuffle, so only k rows per group
-    and task cross the network.
+    ``dense_rank`` over the ranking keys followed by every other column gives
+    identical rows one shared rank and distinct rows distinct ranks, so no
+    full-row DISTINCT shuffle is needed. Spark applies the rank filter as a
+    per-partition group limit before the shuffle, so only about k rows per
+    group and task cross the network.
     """
-    rows = _ok(valued).distinct()
-    w = Window.partitionBy("underlying", "TRADE_DT").orderBy(
-        F.col("VEGA").desc(), F.col("quote_id").asc(), F.col("RF_RATE").asc())
-    ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("underlying", "TRADE_DT", F.col("rank").cast("int"), "quote_id",
-                         "EXP_DT", "TYPE", "STRIKE", "VEGA")
+    ok = _ok(valued)
+    keys = [F.col("VEGA").desc(), F.col("quote_id").asc(), F.col("RF_RATE").asc()]
+    rest = [F.col(c).asc() for c in ok.columns if c not in ("underlying", "TRADE_DT", "VEGA", "quote_id", "RF_RATE")]
+    w = Window.partitionBy("underlying", "TRADE_DT").orderBy(*keys, *rest)
+    ranked = ok.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
+    once = ranked.dropDuplicates(["underlying", "TRADE_DT", "rank"])
+    return once.select("underlying", "TRADE_DT", F.col("rank").cast("int"), "quote_id",
+                       "EXP_DT", "TYPE", "STRIKE", "VEGA")
 
 
 def _det3(a, b, c, d, e, f, g, h, i):
@@ -108,33 +118,34 @@ def _det3(a, b, c, d, e, f, g, h, i):
 def smile_quadratic_fit(valued: DataFrame) -> DataFrame:
     """Least-squares IV = a + b·x + c·x² per expiry, x = ln(K/S).
 
-    The normal equations need nine sums per expiry, one partial aggregation;
-    they are solved in closed form. The residual error is then computed from
-    the rows (a second aggregation over the same expiries), which keeps it
-    exact instead of cancelling large sums.
+    Points are first summed per distinct x (which also counts the distinct
+    x values), then per expiry into the nine sums of the normal equations,
+    solved in closed form. At the solution the residual sum of squares is
+    sum(IV²) − θ·t, so the error needs no second pass over the rows.
     """
     pts = _ok(valued).where((F.col("STRIKE") > 0) & (F.col("UNDLY_PRICE") > 0)).withColumn(
         "_x", F.log(F.col("STRIKE") / F.col("UNDLY_PRICE")))
-    x, y = F.col("_x"), F.col("IV")
-    sums = pts.groupBy(*EXPIRY).agg(
-        F.count(F.lit(1)).alias("n_points"), F.countDistinct("_x").alias("_nx"),
-        F.first("DTE").alias("DTE"),
-        F.sum(x).alias("s1"), F.sum(x * x).alias("s2"), F.sum(x * x * x).alias("s3"),
-        F.sum(x * x * x * x).alias("s4"), F.sum(y).alias("t0"), F.sum(x * y).alias("t1"),
-        F.sum(x * x * y).alias("t2"))
+    per_x = pts.groupBy(*EXPIRY, "_x").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("IV").alias("_y"), F.sum(F.col("IV") * F.col("IV")).alias("_yy"),
+        F.first("DTE").alias("_dte"))
+    x, n, y = F.col("_x"), F.col("_n"), F.col("_y")
+    sums = per_x.groupBy(*EXPIRY).agg(
+        F.sum("_n").alias("n_points"), F.count(F.lit(1)).alias("_nx"), F.first("_dte").alias("DTE"),
+        F.sum(n * x).alias("s1"), F.sum(n * x * x).alias("s2"), F.sum(n * x * x * x).alias("s3"),
+        F.sum(n * x * x * x * x).alias("s4"), F.sum(y).alias("t0"), F.sum(x * y).alias("t1"),
+        F.sum(x * x * y).alias("t2"), F.sum("_yy").alias("yy"))
     sums = sums.where(F.col("_nx") >= 3)
-    n, s1, s2, s3, s4, t0, t1, t2 = (F.col(c).cast("double") if c == "n_points" else F.col(c)
-                                     for c in ("n_points", "s1", "s2", "s3", "s4", "t0", "t1", "t2"))
-    det = _det3(n, s1, s2, s1, s2, s3, s2, s3, s4)
+    nn, s1, s2, s3, s4, t0, t1, t2 = (F.col("n_points").cast("double"), *(F.col(c) for c in
+                                      ("s1", "s2", "s3", "s4", "t0", "t1", "t2")))
+    det = _det3(nn, s1, s2, s1, s2, s3, s2, s3, s4)
     coef = sums.withColumns({
         "a": _det3(t0, s1, s2, t1, s2, s3, t2, s3, s4) / det,
-        "b": _det3(n, t0, s2, s1, t1, s3, s2, t2, s4) / det,
-        "c": _det3(n, s1, t0, s1, s2, t1, s2, s3, t2) / det,
-    }).select(*EXPIRY, F.col("DTE").cast("int").alias("DTE"), "n_points", "a", "b", "c")
-    res = pts.join(coef.select(*EXPIRY, "a", "b", "c"), list(EXPIRY), "inner")
-    resid = F.col("a") + F.col("b") * x + F.col("c") * x * x - y
-    err = res.groupBy(*EXPIRY).agg(F.sqrt(F.avg(resid * resid)).alias("rmse"))
-    return coef.join(err, list(EXPIRY), "inner").select(*EXPIRY, "DTE", "n_points", "a", "b", "c", "rmse")
+        "b": _det3(nn, t0, s2, s1, t1, s3, s2, t2, s4) / det,
+        "c": _det3(nn, s1, t0, s1, s2, t1, s2, s3, t2) / det,
+    })
+    sse = F.greatest(F.col("yy") - (F.col("a") * t0 + F.col("b") * t1 + F.col("c") * t2), F.lit(0.0))
+    return coef.select(*EXPIRY, F.col("DTE").cast("int").alias("DTE"), "n_points", "a", "b", "c",
+                       F.sqrt(sse / nn).alias("rmse"))
 
 
 TAUS = (30, 91, 182)

@@ -8,7 +8,7 @@ shuffles.
 
 Two conventions are offered. ``standard`` is the textbook
 Black-Scholes-Merton model with a continuous dividend yield. ``literal``
-reproduces the original job's measure formulas as written (no-dividend
+reproduces legacy measure formulas as written, for reconciliation (no-dividend
 Greeks at carry ``b``, call charm for puts, ``S^2`` in color, ``N(d1)N(d2)``
 in vomma, a fixed 100 in the decay rate), for comparison.
 """

@@ -53,8 +53,10 @@ def joined_quotes(quotes: DataFrame, rates: DataFrame, dividends: DataFrame,
     typed = clean_quotes(quotes, size, multiplier).transform(drop_zero_mid)
     curve = clean_rate_curve(rates, convention)
     divs = normalize_dividends(dividends)
-    return (typed.transform(join_rates, curve)
-            .transform(join_dividends, divs)
+    # The cleaned lookups keep one row per raw row, so the raw tables bound
+    # their size for the broadcast check.
+    return (typed.transform(join_rates, curve, bound=rates)
+            .transform(join_dividends, divs, bound=dividends)
             .transform(risk_free_rate, convention)
             .transform(dividend_rate, convention))
 

@@ -13,15 +13,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str = PARTITION_COLUMN) -> None:
+def write_partitioned(df: DataFrame, path: str, column: str = PARTITION_COLUMN,
+                      spread=("underlying", "EXP_DT", "STRIKE")) -> None:
     """Write ``df`` partitioned by ``column``, replacing only the partitions it holds.
 
     Dynamic partition overwrite: partitions the frame has no rows for are
-    left exactly as they were. There is no repartition by date, which would
-    put a busy date's rows in one task; each task sorts its own rows by the
-    partition column and writes one file per date it holds.
+    left exactly as they were. Rows are range-partitioned on the partition
+    column followed by ``spread`` columns, so each task writes a contiguous
+    run of dates (few files per date) while a date too large for one task is
+    split across several by the following columns.
     """
-    (df.write.mode("overwrite")
+    keys = [column, *[c for c in spread if c in df.columns]]
+    (df.repartitionByRange(*keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
