@@ -45,8 +45,37 @@ def _horner(x: Column, coefs: tuple[float, ...]) -> Column:
     return acc
 
 
-def norm_cdf(x: Column) -> Column:
-    """Standard normal cumulative distribution N(x)."""
+def _d(v: float) -> str:
+    """A double literal in Spark SQL text."""
+    return f"{v!r}D"
+
+
+def norm_cdf_sql(x: str) -> str:
+    """Spark SQL text of N(x) for a column named ``x``."""
+    a = f"abs(`{x}`)"
+    num = _d(HART_A[0])
+    for c in HART_A[1:]:
+        num = f"({num} * {a} + {_d(c)})"
+    den = _d(HART_B[0])
+    for c in HART_B[1:]:
+        den = f"({den} * {a} + {_d(c)})"
+    frac = f"({a} + {_d(0.65)})"
+    for k in (4.0, 3.0, 2.0, 1.0):
+        frac = f"({a} + {_d(k)} / {frac})"
+    e = f"exp(-{a} * {a} / 2.0D)"
+    tail = (f"(CASE WHEN {a} < {_d(HART_SWITCH)} THEN {e} * {num} / {den} "
+            f"WHEN {a} <= {_d(TAIL_LIMIT)} THEN {e} / {frac} / {_d(SQRT_2PI)} ELSE 0.0D END)")
+    return f"(CASE WHEN `{x}` > 0 THEN 1.0D - {tail} WHEN `{x}` <= 0 THEN {tail} END)"
+
+
+def norm_cdf(x: Column | str) -> Column:
+    """Standard normal cumulative distribution N(x).
+
+    Given a column name, the expression is built from SQL text in one call;
+    given a Column, it is composed operator by operator.
+    """
+    if isinstance(x, str):
+        return F.expr(norm_cdf_sql(x))
     a = F.abs(x)
     e = F.exp(-a * a / 2.0)
     rational = e * _horner(a, HART_A) / _horner(a, HART_B)
@@ -62,6 +91,8 @@ def norm_cdf(x: Column) -> Column:
     return F.when(x > 0, F.lit(1.0) - tail).when(x <= 0, tail)
 
 
-def norm_pdf(x: Column) -> Column:
+def norm_pdf(x: Column | str) -> Column:
     """Standard normal density phi(x)."""
+    if isinstance(x, str):
+        x = F.col(x)
     return F.exp(-x * x / 2.0) * F.lit(INV_SQRT_2PI)

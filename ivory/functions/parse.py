@@ -13,38 +13,52 @@ from pyspark.sql import functions as F
 
 # Decimal text: optional sign, digits with an optional fraction (or a bare
 # fraction). No exponent, no decimal comma, no NaN or infinity.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-YYYYMMDD_PATTERN = r"^[0-9]{8}$"
-DAY_MONTH_YEAR_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
-MONTH_DAY_YEAR_PATTERN = r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$"
+DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+YYYYMMDD_PATTERN = "^[0-9]{8}$"
+DAY_MONTH_YEAR_PATTERN = "^[0-9]{1,2}[.][0-9]{1,2}[.][0-9]{4}$"
+MONTH_DAY_YEAR_PATTERN = "^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$"
+
+# Patterns hold no backslash or quote, so they can sit in SQL text unescaped.
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _parsed(c: str | Column, trim: bool, pattern: str, sql_value: str, col_value) -> Column:
+    """``value`` where the (optionally trimmed) text matches ``pattern``, else NULL.
+
+    A column name is turned into one SQL expression (a single call into the
+    JVM); a Column is composed operator by operator.
+    """
+    if isinstance(c, str):
+        t = f"trim(`{c}`)" if trim else f"`{c}`"
+        return F.expr(f"CASE WHEN {t} RLIKE '{pattern}' THEN {sql_value.format(t=t)} END")
+    t = F.trim(c) if trim else c
+    return F.when(t.rlike(pattern), col_value(t))
+
+
 def parse_decimal(c: str | Column) -> Column:
     """Trimmed decimal text as a double; NULL for empty, NULL or malformed text."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return _parsed(c, True, DECIMAL_PATTERN, "try_cast({t} AS DOUBLE)", lambda t: t.try_cast("double"))
 
 
 def parse_yyyymmdd(c: str | Column) -> Column:
     """Exactly eight digits naming a real calendar date, else NULL."""
-    t = _col(c)
-    return F.when(t.rlike(YYYYMMDD_PATTERN), F.try_to_date(t, "yyyyMMdd"))
+    return _parsed(c, False, YYYYMMDD_PATTERN, "try_to_date({t}, 'yyyyMMdd')",
+                   lambda t: F.try_to_date(t, "yyyyMMdd"))
 
 
 def parse_day_month_year(c: str | Column) -> Column:
     """``d.M.yyyy`` with one- or two-digit day and month, else NULL."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(DAY_MONTH_YEAR_PATTERN), F.try_to_date(t, "d.M.yyyy"))
+    return _parsed(c, True, DAY_MONTH_YEAR_PATTERN, "try_to_date({t}, 'd.M.yyyy')",
+                   lambda t: F.try_to_date(t, "d.M.yyyy"))
 
 
 def parse_month_day_year(c: str | Column) -> Column:
     """English ``MMM d, yyyy`` (``Dec 31, 2019``), else NULL."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(MONTH_DAY_YEAR_PATTERN), F.try_to_date(t, "MMM d, yyyy"))
+    return _parsed(c, True, MONTH_DAY_YEAR_PATTERN, "try_to_date({t}, 'MMM d, yyyy')",
+                   lambda t: F.try_to_date(t, "MMM d, yyyy"))
 
 
 def utc_date(c: str | Column) -> Column:

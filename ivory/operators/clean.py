@@ -7,7 +7,7 @@ columns it does not know untouched, so vendor extras pass through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ivory.functions import sqlref as _s
@@ -135,35 +135,33 @@ def forward_fill(rates: DataFrame, columns, order_by: str = "Date",
     volume; ``partition_by`` splits it for curves holding several currencies
     or curve names.
     """
-    day = F.unix_date(F.col(order_by))
-    keys = list(partition_by or []) + [F.col(order_by).isNull()]
-    w = (Window.partitionBy(*keys).orderBy(day)
-         .rangeBetween(Window.unboundedPreceding, -1))
-
-    def prior(c):
-        latest = F.max(F.when(F.col(c).isNotNull(), F.struct(day.alias("d"), F.col(c).alias("v")))).over(w)
-        return latest.getField("v")
-
-    return rates.withColumns({
-        c: F.when(F.col(order_by).isNull(), F.col(c)).otherwise(F.coalesce(F.col(c), prior(c)))
-        for c in columns
-    })
+    parts = ", ".join([f"`{k}`" for k in (partition_by or [])] + [f"`{order_by}` IS NULL"])
+    frame = (f"OVER (PARTITION BY {parts} ORDER BY unix_date(`{order_by}`) "
+             f"RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+
+    def filled(c: str):
+        prior = (f"max(CASE WHEN `{c}` IS NOT NULL THEN named_struct('d', unix_date(`{order_by}`), "
+                 f"'v', `{c}`) END) {frame}.v")
+        return F.expr(f"CASE WHEN `{order_by}` IS NULL THEN `{c}` ELSE coalesce(`{c}`, {prior}) END")
+
+    return rates.withColumns({c: filled(c) for c in columns})
 
 
-def clean_rate_curve(rates: DataFrame, convention: str = STANDARD) -> DataFrame:
+def clean_rate_curve(rates: DataFrame, convention: str = STANDARD, tenors=TENORS) -> DataFrame:
     """Typed daily curve with missing tenors carried forward from earlier fixings.
 
     One row per input row. ``standard`` fills every tenor; ``literal`` fills
     only ON, 1W and 2M, as the legacy convention does, so its 1M and 12M stay as
-    published.
+    published. ``tenors`` limits the output to the tenors a caller needs.
     """
     check_convention(convention)
     require_columns(rates, RATE_COLUMNS, "rate curve")
-    typed = rates.transform(parse_rate_dates).transform(cast_rate_tenors).transform(weekday_label)
-    cols = [t for t in (TENORS if convention == STANDARD else LITERAL_FILLED_TENORS)
-            if t in typed.columns]
-    filled = typed.transform(forward_fill, cols)
-    return filled.select("Date", "WeekDay", *[t for t in TENORS if t in typed.columns])
+    keep = [t for t in TENORS if t in tenors and t in rates.columns]
+    typed = (rates.select("rate_date", *keep).transform(parse_rate_dates)
+             .transform(cast_rate_tenors).transform(weekday_label))
+    fill = TENORS if convention == STANDARD else LITERAL_FILLED_TENORS
+    filled = typed.transform(forward_fill, [t for t in keep if t in fill])
+    return filled.select("Date", "WeekDay", *keep)
 
 
 # ---------------------------------------------------------------- dividends

@@ -105,11 +105,11 @@ def _with_terms(df: DataFrame, convention: str, iv_col: str) -> DataFrame:
         "_wd2": F.col("_w") * F.col("_d2"),
     })
     df = df.withColumns({
-        "_Nwd1": norm_cdf(F.col("_wd1")),
-        "_Nwd2": norm_cdf(F.col("_wd2")),
-        "_pd1": norm_pdf(F.col("_d1")),
-        "_Nd1": norm_cdf(F.col("_d1")),
-        "_Nd2": norm_cdf(F.col("_d2")),
+        "_Nwd1": norm_cdf("_wd1"),
+        "_Nwd2": norm_cdf("_wd2"),
+        "_pd1": norm_pdf("_d1"),
+        "_Nd1": norm_cdf("_d1"),
+        "_Nd2": norm_cdf("_d2"),
     })
     return df
 

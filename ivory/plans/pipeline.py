@@ -51,7 +51,7 @@ def joined_quotes(quotes: DataFrame, rates: DataFrame, dividends: DataFrame,
     check_convention(convention)
     check_inputs(quotes, rates, dividends)
     typed = clean_quotes(quotes, size, multiplier).transform(drop_zero_mid)
-    curve = clean_rate_curve(rates, convention)
+    curve = clean_rate_curve(rates, convention, tenors=("r_1m", "r_12m"))
     divs = normalize_dividends(dividends)
     # The cleaned lookups keep one row per raw row, so the raw tables bound
     # their size for the broadcast check.

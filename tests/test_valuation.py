@@ -172,3 +172,39 @@ MEASURE_CASES = [
 def test_matches_reference(spark, data_root, folder, name, sql):
     path = os.path.join(data_root, folder)
     assert_same_rows(getattr(jobs, name)(spark, path), sql, duck(path), rtol=1e-6, atol=1e-9)
+
+
+def test_normal_cdf_against_erfc(spark):
+    from ivory.functions.normal import norm_cdf, norm_pdf
+    xs = [i / 50.0 for i in range(-2000, 2001)] + [None]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    rows = df.select("x", norm_cdf("x").alias("n"), norm_pdf("x").alias("p")).collect()
+    for r in rows:
+        if r.x is None:
+            assert r.n is None
+            continue
+        assert abs(r.n - 0.5 * math.erfc(-r.x / math.sqrt(2))) <= 1e-15
+        if r.x < -5:
+            # the tail keeps relative precision
+            assert r.n == pytest.approx(0.5 * math.erfc(-r.x / math.sqrt(2)), rel=1e-8)
+        assert r.p == pytest.approx(math.exp(-r.x * r.x / 2) / math.sqrt(2 * math.pi), rel=1e-14, abs=1e-300)
+
+
+def test_solver_converges_everywhere(spark):
+    import numpy as np
+    from ivory.functions import solver
+    rng = np.random.default_rng(7)
+    n = 20000
+    s = rng.uniform(5, 5000, n)
+    k = s * np.exp(rng.normal(0, 0.5, n))
+    r, q = rng.uniform(-0.01, 0.08, n), rng.uniform(0, 0.06, n)
+    dte = rng.integers(1, 1000, n).astype(float)
+    w = np.where(rng.random(n) < 0.5, 1.0, -1.0)
+    sigma = rng.uniform(0.02, 4.0, n)
+    price, _ = solver.price_and_vega(s, k, r, q, dte / 365.0, w, sigma)
+    iv, status = solver.solve(s, k, r, q, dte, price, w, np.ones(n, dtype=bool))
+    ok = status == "ok"
+    assert ok.mean() > 0.9
+    assert not (status == "not_converged").any()
+    back, _ = solver.price_and_vega(s[ok], k[ok], r[ok], q[ok], dte[ok] / 365.0, w[ok], iv[ok])
+    assert np.max(np.abs(back - price[ok]) / np.maximum(1.0, price[ok])) < 1e-9
