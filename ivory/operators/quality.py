@@ -84,9 +84,9 @@ def drop_reason_audit(quotes: DataFrame, rates: DataFrame, dividends: DataFrame,
 
     One scan of the quotes: the rate join is inner (it defines the rates
     stage), the dividend join is a left join flagged per row, and the chain
-    rule counts only rows that passed the dividend join. Each stage is a
-    conditional count in one aggregation per underlying, partially
-    aggregated before the shuffle.
+    rule counts only rows that passed the dividend join. The later stages
+    are conditional counts per chain, then per underlying, all partially
+    aggregated before their shuffles.
     """
     typed = clean_quotes(quotes)
     read = typed.groupBy("underlying").agg(
@@ -98,12 +98,16 @@ def drop_reason_audit(quotes: DataFrame, rates: DataFrame, dividends: DataFrame,
     j = passed.join(broadcast_if_small(curve, bound=rates), passed["TRADE_DT"] == F.col("_rd"), "inner")
     j = j.join(broadcast_if_small(divs, bound=dividends), j["dataYear"] == F.col("_dy"), "left")
     has_div = F.coalesce(F.col("_has_div"), F.lit(False))
-    chain_n = F.count(F.when(has_div, F.col("DTE"))).over(Window.partitionBy(*CHAIN_KEYS))
-    j = j.withColumn("_chain_n", chain_n)
-    later = j.groupBy("underlying").agg(
-        F.count(F.lit(1)).alias("rates"),
-        F.count(F.when(has_div, 1)).alias("dividends"),
-        F.count(F.when(has_div & (F.col("_chain_n") >= min_chain), 1)).alias("chains"))
+    j = j.withColumn("_has_div", has_div)
+    # Rows per chain among rows that passed the dividend join, aggregated
+    # per chain (partial aggregation), then summed per underlying.
+    per_chain = j.groupBy(*CHAIN_KEYS).agg(
+        F.count(F.lit(1)).alias("_rates"),
+        F.count(F.when(F.col("_has_div"), 1)).alias("_divs"),
+        F.count(F.when(F.col("_has_div"), F.col("DTE"))).alias("_chain_n"))
+    later = per_chain.groupBy("underlying").agg(
+        F.sum("_rates").alias("rates"), F.sum("_divs").alias("dividends"),
+        F.sum(F.when(F.col("_chain_n") >= min_chain, F.col("_divs")).otherwise(0)).alias("chains"))
     counts = read.join(later, "underlying", "left")
     stacked = counts.select("underlying", F.explode(F.array(*[
         F.struct(F.lit(i).alias("_i"), F.lit(s).alias("stage"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RECORD_KEY = ("quote_id", "received_at")
@@ -20,13 +20,13 @@ def dedup_quotes(quotes: DataFrame) -> DataFrame:
 def latest_quote_revision(quotes: DataFrame, key: str = "quote_id", order: str = "received_at") -> DataFrame:
     """One row per ``key``: the record with the greatest ``order`` value.
 
-    Records sharing key and arrival time are identical copies, so which one
-    is kept does not matter. Revisions per id are few, so the per-id window is
-    small; ids spread evenly over the hash partitions.
+    A ``max`` over a struct led by ``order``: it combines in every task
+    before the shuffle, so an id re-sent any number of times costs one row
+    per task, and ties (identical copies) resolve the same way on every run.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return (quotes.withColumn("_rev", F.row_number().over(w))
-            .where(F.col("_rev") == 1).drop("_rev"))
+    others = [c for c in quotes.columns if c not in (key, order)]
+    best = quotes.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_latest"))
+    return best.select(key, *[F.col(f"_latest.{c}").alias(c) for c in (order, *others)]).select(*quotes.columns)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -191,16 +191,19 @@ def svi_smile_calibration(valued: DataFrame) -> DataFrame:
     """Raw SVI total-variance smile per expiry (underlying, trade date, expiry).
 
     Points are k = ln(K/F) with the forward F = S·e^((r−q)T) and total
-    variance w = IV²·T of ok quotes. A nonlinear least-squares fit has no
-    closed form, so each expiry's points go to one ``applyInPandas`` call;
-    an expiry holds one chain's strikes (calls and puts), a few hundred points
-    at most, whatever the data volume.
+    variance w = IV²·T of ok quotes. Points are first reduced to one per
+    distinct k (mean w, with the count as weight; a weighted fit to the means
+    is the same least-squares problem as the fit to every row), so an expiry
+    reaches its ``applyInPandas`` call as one row per strike and forward,
+    bounded by the strike grid whatever the number of quotes.
     """
     t = F.col("DTE") / 365.0
     fwd = F.col("UNDLY_PRICE") * F.exp((F.col("RF_RATE") - F.col("DIV_RATE")) * t)
     pts = (_ok(valued).where((F.col("STRIKE") > 0) & (F.col("UNDLY_PRICE") > 0) & (F.col("DTE") > 0))
            .select(*EXPIRY, F.col("DTE"), F.log(F.col("STRIKE") / fwd).alias("k"),
                    (F.col("IV") * F.col("IV") * t).alias("w")))
+    pts = pts.groupBy(*EXPIRY, "DTE", "k").agg(F.avg("w").alias("w"), F.count(F.lit(1)).alias("n"),
+                                                 F.sum(F.col("w") * F.col("w")).alias("w2"))
     schema = ("underlying string, TRADE_DT date, EXP_DT date, DTE int, n_points long, a double, "
               "b double, rho double, m double, sigma double, rmse_w double, converged boolean")
     return pts.groupBy(*EXPIRY, "DTE").applyInPandas(svi.fit_group, schema)

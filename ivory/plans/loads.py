@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from ivory.functions import sqlref as _s
 from ivory.functions.parse import parse_yyyymmdd
 from ivory.operators.clean import STANDARD
 from ivory.operators.records import LATEST_QUOTE_REVISION_SQL as _LATEST
+from ivory.operators.records import latest_quote_revision
 from ivory.plans.pipeline import VALUED_COLUMNS, valued_from_raw
 from ivory.sources.files import read_partitioned, write_partitioned
 from ivory.sources.workspace import checkpoint_root
@@ -110,8 +111,7 @@ def incremental_quote_load(spark: SparkSession, quotes: DataFrame, rates: DataFr
 
 def latest_records(records: DataFrame) -> DataFrame:
     """The latest record per quote_id (greatest received_at)."""
-    w = Window.partitionBy("quote_id").orderBy(F.col("received_at").desc())
-    return records.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    return latest_quote_revision(records)
 
 
 def _partition_key(trade_dt):

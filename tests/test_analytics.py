@@ -94,3 +94,42 @@ def test_drop_audit_never_rises_except_at_rates(spark, data_root):
     for u, st in by.items():
         assert set(st) == set(quality.STAGES), u
         assert st["read"] >= st["mid"] and st["rates"] >= st["dividends"] >= st["chains"], u
+
+
+def test_svi_recovers_a_known_smile(spark):
+    # Made-up smile: quotes priced exactly on a raw SVI total-variance curve,
+    # with repeated strikes, so the fit must give the parameters back.
+    import math as m
+    a, b, rho, mm, sig = 0.02, 0.15, -0.4, 0.05, 0.2
+    t = 183 / 365.0
+    rows = []
+    for i, k in enumerate([x / 20.0 for x in range(-12, 13)]):
+        w = a + b * (rho * (k - mm) + m.sqrt((k - mm) ** 2 + sig * sig))
+        iv = m.sqrt(w / t)
+        strike = 100.0 * m.exp(k)
+        for copy in range(1 + i % 3):
+            rows.append(("QVX", "C", strike, 100.0, 0.0, 0.0, 183, iv, "ok"))
+    df = spark.createDataFrame(rows, "underlying string, TYPE string, STRIKE double, UNDLY_PRICE double, "
+                                     "RF_RATE double, DIV_RATE double, DTE int, IV double, IV_STATUS string")
+    df = df.withColumns({"TRADE_DT": F.to_date(F.lit("2020-01-02")), "EXP_DT": F.to_date(F.lit("2020-07-03"))})
+    fit = surface.svi_smile_calibration(df).collect()
+    assert len(fit) == 1
+    r = fit[0]
+    assert r.n_points == len(rows)
+    assert r.rmse_w < 1e-6
+    assert (r.a, r.b, r.rho, r.m, r.sigma) == pytest.approx((a, b, rho, mm, sig), rel=1e-3, abs=1e-4)
+
+
+def test_latest_revision_and_chain_filter_on_hot_keys(spark):
+    from ivory.operators import chains
+    # Made-up records: one id re-sent many times, one revised, one chain far larger than the rest.
+    recs = [(1, "2020-01-02 21:00:00", "a")] * 500 + [(1, "2020-01-05 09:00:00", "b"), (2, "2020-01-02 21:00:00", "c")]
+    df = spark.createDataFrame(recs, "quote_id long, received_at string, mid string").withColumn(
+        "received_at", F.to_timestamp("received_at"))
+    latest = {r.quote_id: r.mid for r in records.latest_quote_revision(df).collect()}
+    assert latest == {1: "b", 2: "c"}
+    rows = [("QVX", "2020-01-02", 30, "C")] * 1000 + [("ABC", "2020-01-02", 30, "C")] * 39 \
+        + [("ABC", "2020-01-02", 30, None)] * 40 + [("ABC", "2020-01-02", None, "P")] * 45
+    q = spark.createDataFrame(rows, "underlying string, TRADE_DT string, DTE int, TYPE string")
+    kept = chains.chain_depth_filter(q).groupBy("underlying", "TYPE").count().collect()
+    assert {(r.underlying, r.TYPE, r["count"]) for r in kept} == {("QVX", "C", 1000), ("ABC", None, 40)}
