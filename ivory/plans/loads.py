@@ -114,7 +114,7 @@ def latest_records(records: DataFrame) -> DataFrame:
     return latest_quote_revision(records)
 
 
-def _partition_key(trade_dt):
+def partition_key(trade_dt):
     """Partition value for a raw trade_dt: the text itself, or ``none`` when empty or NULL."""
     return F.when(F.coalesce(F.length(trade_dt), F.lit(0)) == 0, F.lit("none")).otherwise(
         F.concat(F.lit("d"), trade_dt))
@@ -137,7 +137,7 @@ def merge_quote_batch(spark: SparkSession, batch: DataFrame, rates: DataFrame, d
     batches out of order, leaves the same tables.
     """
     latest_path, valued_path = f"{state_dir}/latest", f"{state_dir}/valued"
-    batch = batch.withColumn("_td", _partition_key(F.col("trade_dt")))
+    batch = batch.withColumn("_td", partition_key(F.col("trade_dt")))
     have = _path_exists(spark, latest_path)
     if have:
         stored = spark.read.schema(batch.schema).parquet(latest_path)

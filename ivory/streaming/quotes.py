@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ivory.functions.parse import parse_yyyymmdd, utc_date
 from ivory.operators.clean import STANDARD
-from ivory.plans.loads import VALUED_COLUMNS, quotes_on_dates, read_valued_table
+from ivory.plans.loads import VALUED_COLUMNS, partition_key, quotes_on_dates, read_valued_table
 from ivory.plans.pipeline import valued_from_raw
 from ivory.sources.files import write_partitioned
 
@@ -134,14 +134,23 @@ def read_late_drop(spark: SparkSession, table: str) -> DataFrame:
 
 def _valuing_writer(raw: str, result: str, schema: T.StructType, rates: DataFrame,
                     dividends: DataFrame, convention: str):
+    stored = T.StructType(schema.fields + [T.StructField("_td", T.StringType()),
+                                           T.StructField("_batch", T.LongType())])
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{raw}/batch={batch_id}")
+        # Arrived records, partitioned by trade date then micro-batch: a
+        # replayed batch replaces exactly its own partitions, and valuing a
+        # date reads only that date's folders.
+        (batch.withColumns({"_td": partition_key(F.col("trade_dt")), "_batch": F.lit(batch_id).cast("long")})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_td", "_batch").parquet(raw))
         dates = [r.d for r in batch.select(parse_yyyymmdd("trade_dt").alias("d"))
                  .where(F.col("d").isNotNull()).distinct().collect()]
         if not dates:
             return
-        arrived = spark.read.schema(schema).parquet(raw)
+        keys = [f"d{d.strftime('%Y%m%d')}" for d in dates]
+        arrived = spark.read.schema(stored).parquet(raw).where(F.col("_td").isin(keys)).drop("_td", "_batch")
         valued = valued_from_raw(quotes_on_dates(arrived, dates), rates, dividends, convention)
         write_partitioned(valued.select(*VALUED_COLUMNS), result)
     return write
@@ -152,9 +161,10 @@ def run_valued_quotes(stream: DataFrame, rates: DataFrame, dividends: DataFrame,
                       convention: str = STANDARD):
     """Value records as they arrive, re-valuing each trade date a batch touches.
 
-    Each micro-batch is stored under ``raw``; then every trade date the batch
-    brings records for is valued again from all records of that date so far
-    and its partition of ``result`` is replaced. A chain that reaches the
+    Each micro-batch is stored under ``raw`` (partitioned by trade date and
+    batch); then every trade date the batch brings records for is valued
+    again from all records of that date so far and its partition of
+    ``result`` is replaced. A chain that reaches the
     minimum late enters with all its rows, and nothing is dropped for
     lateness. Records only ever add rows to a chain, so a date never loses
     its partition.
