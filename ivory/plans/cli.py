@@ -1,7 +1,7 @@
 """Command line: raw text files to valued quotes in a database table.
 
     spark-submit -m ivory.plans.cli \\
-        --quotes quotes/ --rates RF_RATE.csv --dividends DIVRATE.csv \\
+        --quotes quotes/ --rates rates.csv --dividends dividends.csv \\
         --url jdbc:postgresql://host/db --table valued_quotes \\
         --property user=etl --property password=... --mode overwrite
 
