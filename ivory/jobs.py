@@ -280,6 +280,10 @@ def rate_curve_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rate_curve_gaps(_rates(spark, folder))
 
 
+def bid_ask_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.bid_ask_quality(_quotes(spark, folder))
+
+
 def stale_mid_detection(spark: SparkSession, folder: str) -> DataFrame:
     return quality.stale_mid_detection(_quotes(spark, folder))
 

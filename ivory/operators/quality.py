@@ -149,6 +149,29 @@ def rate_curve_gaps(rates: DataFrame) -> DataFrame:
     return out.where(~F.col("_is_fix")).select(F.col("_d").alias("gap_date"), "prev_date", "next_date")
 
 
+def bid_ask_quality(quotes: DataFrame) -> DataFrame:
+    """Per underlying and trade date: crossed, locked and out-of-range quotes.
+
+    A record is priced when bid, ask and mid all read as numbers. Among
+    priced records: crossed means bid > ask, locked bid = ask, mid outside
+    means mid < bid or mid > ask. ``mean_rel_spread`` averages (ask − bid)/mid
+    over priced records with a positive mid. Records without a readable trade
+    date are left out. One partial aggregation.
+    """
+    q = quotes.select("underlying", parse_yyyymmdd("trade_dt").alias("TRADE_DT"),
+                      parse_decimal("bid").alias("_b"), parse_decimal("ask").alias("_a"),
+                      parse_decimal("mid").alias("_m")).where(F.col("TRADE_DT").isNotNull())
+    b, a, m = F.col("_b"), F.col("_a"), F.col("_m")
+    priced = b.isNotNull() & a.isNotNull() & m.isNotNull()
+    return q.groupBy("underlying", "TRADE_DT").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count(F.when(priced, 1)).alias("n_priced"),
+        F.count(F.when(priced & (b > a), 1)).alias("n_crossed"),
+        F.count(F.when(priced & (b == a), 1)).alias("n_locked"),
+        F.count(F.when(priced & ((m < b) | (m > a)), 1)).alias("n_mid_outside"),
+        F.avg(F.when(priced & (m > 0), (a - b) / m)).alias("mean_rel_spread"))
+
+
 CONTRACT = ("underlying", "EXP_DT", "opt_type", "STRIKE")
 
 
@@ -174,7 +197,7 @@ def stale_mid_detection(quotes: DataFrame, min_dates: int = 3) -> DataFrame:
     return grouped.where(F.col("n_dates") >= min_dates).drop("_run")
 
 
-__all__ = ["validation_reason", "quarantine_bad_quotes", "write_quarantine", "quote_file_quality",
+__all__ = ["bid_ask_quality", "validation_reason", "quarantine_bad_quotes", "write_quarantine", "quote_file_quality",
            "drop_reason_audit", "late_quote_report", "rate_curve_gaps", "stale_mid_detection"]
 
 
@@ -266,3 +289,16 @@ SELECT underlying, EXP_DT, opt_type, STRIKE, min(TRADE_DT) AS first_dt, max(TRAD
        min(mid) AS mid, CAST(count(*) AS INTEGER) AS n_dates
 FROM runs GROUP BY underlying, EXP_DT, opt_type, STRIKE, run_
 HAVING count(*) >= 3"""
+
+BID_ASK_QUALITY_SQL = f"""
+WITH t AS (
+  SELECT underlying, {_s.ymd('trade_dt')} AS TRADE_DT, {_s.dec('bid')} AS b, {_s.dec('ask')} AS a,
+         {_s.dec('mid')} AS m
+  FROM option_quotes
+), p AS (SELECT *, b IS NOT NULL AND a IS NOT NULL AND m IS NOT NULL AS priced FROM t WHERE TRADE_DT IS NOT NULL)
+SELECT underlying, TRADE_DT, count(*) AS n_records, count(CASE WHEN priced THEN 1 END) AS n_priced,
+       count(CASE WHEN priced AND b > a THEN 1 END) AS n_crossed,
+       count(CASE WHEN priced AND b = a THEN 1 END) AS n_locked,
+       count(CASE WHEN priced AND (m < b OR m > a) THEN 1 END) AS n_mid_outside,
+       avg(CASE WHEN priced AND m > 0 THEN (a - b) / m END) AS mean_rel_spread
+FROM p GROUP BY underlying, TRADE_DT"""

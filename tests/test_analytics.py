@@ -20,6 +20,7 @@ CASES = [
     ("late_quote_report", quality.LATE_QUOTE_REPORT_SQL),
     ("rate_curve_gaps", quality.RATE_CURVE_GAPS_SQL),
     ("stale_mid_detection", quality.STALE_MID_DETECTION_SQL),
+    ("bid_ask_quality", quality.BID_ASK_QUALITY_SQL),
     ("chain_summary", surface.CHAIN_SUMMARY_SQL),
     ("vertical_spread_arbitrage", arbitrage.VERTICAL_SPREAD_ARBITRAGE_SQL),
     ("butterfly_arbitrage", arbitrage.BUTTERFLY_ARBITRAGE_SQL),
