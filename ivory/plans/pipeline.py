@@ -11,7 +11,6 @@ solver, and nothing runs until the caller's write or action.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ivory.functions import sqlref as _s
 from ivory.operators.chains import CHAIN_KEYS, MIN_CHAIN_ROWS, chain_depth_filter
@@ -102,7 +101,7 @@ def run(quotes: DataFrame, rates: DataFrame, dividends: DataFrame, sink,
 
 
 __all__ = ["prepare_quotes", "value_quotes", "valued_from_raw", "run", "joined_quotes",
-           "PREPARED_COLUMNS", "VALUED_COLUMNS", "F"]
+           "check_inputs", "PREPARED_COLUMNS", "VALUED_COLUMNS"]
 
 
 # ---------------------------------------------------------------- reference SQL
