@@ -13,18 +13,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str = PARTITION_COLUMN,
-                      spread=("underlying", "EXP_DT", "STRIKE")) -> None:
+def write_partitioned(df: DataFrame, path: str, column: str = PARTITION_COLUMN) -> None:
     """Write ``df`` partitioned by ``column``, replacing only the partitions it holds.
 
     Dynamic partition overwrite: partitions the frame has no rows for are
-    left exactly as they were. Rows are range-partitioned on the partition
-    column followed by ``spread`` columns, so each task writes a contiguous
-    run of dates (few files per date) while a date too large for one task is
-    split across several by the following columns.
+    left exactly as they were. The ``rebalance`` hint clusters rows by the
+    partition column (few files per date) and lets adaptive execution split
+    a date too large for one task and merge small ones, without a sampling
+    pass over the data.
     """
-    keys = [column, *[c for c in spread if c in df.columns]]
-    (df.repartitionByRange(*keys).write.mode("overwrite")
+    (df.hint("rebalance", column).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
