@@ -23,17 +23,17 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(series: pd.Series, dtype) -> pd.Series:
+def _norm(series: pd.Series, dtype, tz: str = "UTC") -> pd.Series:
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
         return pd.to_numeric(series, errors="coerce").astype(float)
-    return pd.Series(list(_norm_values(series, dtype)), index=series.index, dtype=object)
+    return pd.Series(list(_norm_values(series, dtype, tz)), index=series.index, dtype=object)
 
 
 def _missing(v) -> bool:
     return v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v))
 
 
-def _norm_values(series: pd.Series, dtype):
+def _norm_values(series: pd.Series, dtype, tz: str):
     for v in series.astype(object):
         if _missing(v):
             yield None
@@ -41,6 +41,8 @@ def _norm_values(series: pd.Series, dtype):
             yield str(pd.Timestamp(v).date())
         elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
             t = pd.Timestamp(v)
+            if t.tzinfo is None and isinstance(dtype, T.TimestampType):
+                t = t.tz_localize(tz)  # Spark hands instants over as wall clock in the session zone
             if t.tzinfo is not None:
                 t = t.tz_convert("UTC").tz_localize(None)
             yield t.value // 1000
@@ -73,8 +75,9 @@ def assert_same_rows(sdf, sql: str, con, rtol: float = 1e-9, atol: float = 1e-12
     exp.columns = [next(c for c in cols if c.lower() == e.lower()) for e in exp.columns]
     exp = exp[cols]
     assert len(got) == len(exp), f"row count {len(got)} != reference {len(exp)}"
+    tz = sdf.sparkSession.conf.get("spark.sql.session.timeZone")
     for c in cols:
-        got[c] = _norm(got[c], schema[c])
+        got[c] = _norm(got[c], schema[c], tz)
         exp[c] = _norm(exp[c], schema[c])
     floats = [c for c in cols if isinstance(schema[c], (T.DoubleType, T.FloatType, T.DecimalType))]
     order_cols = [c for c in cols if c not in floats] + floats
