@@ -37,14 +37,6 @@ _HELPERS = ("_S", "_K", "_r", "_q", "_sig", "_T", "_w", "_qty", "_sqT", "_v", "_
             "_pd1", "_Nd1", "_Nd2", "_dte")
 
 
-def omega(convention: str = STANDARD):
-    """+1 for a call, -1 for a put. Standard: NULL for anything but C or P."""
-    t = F.col("TYPE")
-    if convention == STANDARD:
-        return F.when(t == "C", F.lit(1.0)).when(t == "P", F.lit(-1.0))
-    return F.when(t == "C", F.lit(1.0)).otherwise(F.lit(-1.0))
-
-
 def iv_floor(df: DataFrame, col: str = "IV") -> DataFrame:
     """A solved volatility of exactly 0 (a mid on the lower bound) becomes 0.0001."""
     return df.withColumn(col, F.when(F.col(col) == 0, F.lit(FLOOR_IV)).otherwise(F.col(col)))
@@ -67,43 +59,43 @@ def with_implied_vol(df: DataFrame, convention: str = STANDARD) -> DataFrame:
     return with_raw_implied_vol(df, convention).transform(iv_floor)
 
 
+def _omega_sql(convention: str) -> str:
+    if convention == STANDARD:
+        return "CASE WHEN TYPE = 'C' THEN 1.0D WHEN TYPE = 'P' THEN -1.0D END"
+    return "CASE WHEN TYPE = 'C' THEN 1.0D ELSE -1.0D END"
+
+
+def _stage(df: DataFrame, exprs: dict) -> DataFrame:
+    """Add columns from SQL text, one JVM call per expression."""
+    return df.withColumns({k: F.expr(v) for k, v in exprs.items()})
+
+
 def _with_terms(df: DataFrame, convention: str, iv_col: str) -> DataFrame:
     """Project the shared terms of every formula, in dependency levels.
 
     Inputs that cannot be priced become NULL here, once, so no later formula
-    divides by zero or takes the log of a non-positive number.
+    divides by zero or takes the log of a non-positive number. Each level is
+    one projection, so ``d1``, ``d2`` and the normal terms are computed once
+    per row.
     """
-    s, k, dte, sig = (F.col("UNDLY_PRICE"), F.col("STRIKE"), F.col("DTE"), F.col(iv_col))
-    w = omega(convention)
-    valid = ((s > 0) & (k > 0) & (dte > 0) & (sig > 0) & w.isNotNull()
-             & F.col("RF_RATE").isNotNull() & F.col("DIV_RATE").isNotNull())
-
-    def g(c):
-        return F.when(valid, c)
-
-    df = df.withColumns({
-        "_S": g(s.cast("double")), "_K": g(k.cast("double")),
-        "_r": g(F.col("RF_RATE").cast("double")), "_q": g(F.col("DIV_RATE").cast("double")),
-        "_sig": g(sig.cast("double")), "_T": g(dte / 365.0), "_dte": g(dte.cast("double")),
-        "_w": g(w),
-        "_qty": (F.col("POS_SIZE") * F.col("MULTIPLIER")).cast("double"),
-    })
-    df = df.withColumns({
-        "_sqT": F.sqrt("_T"),
-        "_b": F.col("_r") - F.col("_q"),
-        "_Dq": F.exp(-F.col("_q") * F.col("_T")),
-        "_Dr": F.exp(-F.col("_r") * F.col("_T")),
-    })
-    df = df.withColumn("_v", F.col("_sig") * F.col("_sqT"))
-    df = df.withColumn("_d1", (F.log(F.col("_S") / F.col("_K"))
-                               + (F.col("_b") + F.col("_sig") * F.col("_sig") / 2.0) * F.col("_T"))
-                       / F.col("_v"))
-    df = df.withColumn("_d2", F.col("_d1") - F.col("_v"))
-    df = df.withColumns({
-        "_h": (2.0 * F.col("_b") * F.col("_T") - F.col("_d2") * F.col("_v")) / F.col("_v"),
-        "_wd1": F.col("_w") * F.col("_d1"),
-        "_wd2": F.col("_w") * F.col("_d2"),
+    w = _omega_sql(convention)
+    valid = (f"(UNDLY_PRICE > 0 AND STRIKE > 0 AND DTE > 0 AND `{iv_col}` > 0 AND ({w}) IS NOT NULL "
+             f"AND RF_RATE IS NOT NULL AND DIV_RATE IS NOT NULL)")
+
+    def g(x):
+        return f"CASE WHEN {valid} THEN {x} END"
+
+    df = _stage(df, {
+        "_S": g("CAST(UNDLY_PRICE AS DOUBLE)"), "_K": g("CAST(STRIKE AS DOUBLE)"),
+        "_r": g("CAST(RF_RATE AS DOUBLE)"), "_q": g("CAST(DIV_RATE AS DOUBLE)"),
+        "_sig": g(f"CAST(`{iv_col}` AS DOUBLE)"), "_T": g("DTE / 365.0D"), "_dte": g("CAST(DTE AS DOUBLE)"),
+        "_w": g(w), "_qty": "CAST(POS_SIZE * MULTIPLIER AS DOUBLE)",
     })
+    df = _stage(df, {"_sqT": "sqrt(_T)", "_b": "_r - _q", "_Dq": "exp(-_q * _T)", "_Dr": "exp(-_r * _T)",
+                     "_v": "_sig * sqrt(_T)"})
+    df = _stage(df, {"_d1": "(ln(_S / _K) + (_b + _sig * _sig / 2.0D) * _T) / _v"})
+    df = _stage(df, {"_d2": "_d1 - _v"})
+    df = _stage(df, {"_h": "(2.0D * _b * _T - _d2 * _v) / _v", "_wd1": "_w * _d1", "_wd2": "_w * _d2"})
     df = df.withColumns({
         "_Nwd1": norm_cdf("_wd1"),
         "_Nwd2": norm_cdf("_wd2"),
@@ -115,52 +107,45 @@ def _with_terms(df: DataFrame, convention: str, iv_col: str) -> DataFrame:
 
 
 def _first_level(convention: str) -> dict:
-    S, K, r, q, sig, T, w, Q = (F.col(c) for c in ("_S", "_K", "_r", "_q", "_sig", "_T", "_w", "_qty"))
-    sqT, v, b, Dq, Dr = (F.col(c) for c in ("_sqT", "_v", "_b", "_Dq", "_Dr"))
-    d1, h = F.col("_d1"), F.col("_h")
-    Nwd1, Nwd2, pd1, Nd1 = F.col("_Nwd1"), F.col("_Nwd2"), F.col("_pd1"), F.col("_Nd1")
-    fair = w * (S * Dq * Nwd1 - K * Dr * Nwd2)
-    dual = -w * Dr * Nwd2 * Q
+    fair = "_w * (_S * _Dq * _Nwd1 - _K * _Dr * _Nwd2)"
+    dual = "-_w * _Dr * _Nwd2 * _qty"
     if convention == STANDARD:
         return {
             "FAIRVALUE": fair,
-            "DELTA": w * Dq * Nwd1 * Q,
-            "VEGA": S * Dq * pd1 * sqT / 100.0 * Q,
-            "THETA": (-S * Dq * pd1 * sig / (2.0 * sqT) - w * r * K * Dr * Nwd2
-                      + w * q * S * Dq * Nwd1) / 365.0 * Q,
-            "GAMMA": Dq * pd1 / (S * v) * Q,
+            "DELTA": "_w * _Dq * _Nwd1 * _qty",
+            "VEGA": "_S * _Dq * _pd1 * _sqT / 100.0D * _qty",
+            "THETA": ("(-_S * _Dq * _pd1 * _sig / (2.0D * _sqT) - _w * _r * _K * _Dr * _Nwd2"
+                      " + _w * _q * _S * _Dq * _Nwd1) / 365.0D * _qty"),
+            "GAMMA": "_Dq * _pd1 / (_S * _v) * _qty",
             "DUAL_DELTA": dual,
-            "CHARM": (w * q * Dq * Nwd1 - Dq * pd1 * h / (2.0 * T)) * Q,
-            "COLOR": -Dq * pd1 / (2.0 * S * T * v) * (2.0 * q * T + 1.0 + d1 * h) * Q,
+            "CHARM": "(_w * _q * _Dq * _Nwd1 - _Dq * _pd1 * _h / (2.0D * _T)) * _qty",
+            "COLOR": "-_Dq * _pd1 / (2.0D * _S * _T * _v) * (2.0D * _q * _T + 1.0D + _d1 * _h) * _qty",
         }
     return {
         "FAIRVALUE": fair,
-        "DELTA": w * Nwd1 * Q,
-        "VEGA": S * pd1 * sqT / 100.0 * Q,
-        "THETA": (-S * pd1 * sig / (2.0 * sqT) - w * b * K * F.exp(-b * T) * Nwd2) / 365.0 * Q,
-        "GAMMA": pd1 / (S * v) * Q,
+        "DELTA": "_w * _Nwd1 * _qty",
+        "VEGA": "_S * _pd1 * _sqT / 100.0D * _qty",
+        "THETA": "(-_S * _pd1 * _sig / (2.0D * _sqT) - _w * _b * _K * exp(-_b * _T) * _Nwd2) / 365.0D * _qty",
+        "GAMMA": "_pd1 / (_S * _v) * _qty",
         "DUAL_DELTA": dual,
-        "CHARM": (q * Dq * Nd1 - Dq * pd1 * h / (2.0 * T)) * Q,
-        "COLOR": -Dq * pd1 / (S * S * v) * (2.0 * q * T + 1.0 + d1 * h) * Q,
+        "CHARM": "(_q * _Dq * _Nd1 - _Dq * _pd1 * _h / (2.0D * _T)) * _qty",
+        "COLOR": "-_Dq * _pd1 / (_S * _S * _v) * (2.0D * _q * _T + 1.0D + _d1 * _h) * _qty",
     }
 
 
 def _second_level(convention: str) -> dict:
-    S, sig, v, Q, dte = (F.col(c) for c in ("_S", "_sig", "_v", "_qty", "_dte"))
-    d1, d2 = F.col("_d1"), F.col("_d2")
-    vega, gamma, theta, fair = F.col("VEGA"), F.col("GAMMA"), F.col("THETA"), F.col("FAIRVALUE")
     out = {
-        "VANNA": vega / S * (1.0 - d1 / v),
-        "ZOMMA": gamma * (d1 * d2 - 1.0) / sig,
-        "WTVEGA": F.sqrt(F.try_divide(F.lit(22.0), dte)) * vega,
-        "SPEED": -gamma / S * (1.0 + d1 / v),
+        "VANNA": "VEGA / _S * (1.0D - _d1 / _v)",
+        "ZOMMA": "GAMMA * (_d1 * _d2 - 1.0D) / _sig",
+        "WTVEGA": "sqrt(try_divide(22.0D, _dte)) * VEGA",
+        "SPEED": "-GAMMA / _S * (1.0D + _d1 / _v)",
     }
     if convention == STANDARD:
-        out["VOMMA"] = vega * d1 * d2 / sig
-        out["DECAY_RATE"] = F.try_divide(F.try_divide(theta, Q), fair)
+        out["VOMMA"] = "VEGA * _d1 * _d2 / _sig"
+        out["DECAY_RATE"] = "try_divide(try_divide(THETA, _qty), FAIRVALUE)"
     else:
-        out["VOMMA"] = vega * F.col("_Nd1") * F.col("_Nd2") / sig
-        out["DECAY_RATE"] = F.try_divide(theta / 100.0, fair)
+        out["VOMMA"] = "VEGA * _Nd1 * _Nd2 / _sig"
+        out["DECAY_RATE"] = "try_divide(THETA / 100.0D, FAIRVALUE)"
     return out
 
 
@@ -182,10 +167,10 @@ def with_measures(df: DataFrame, measures=MEASURES, convention: str = STANDARD,
     had = set(df.columns)
     df = _with_terms(df, convention, iv_col)
     first = {k: v for k, v in _first_level(convention).items() if k in need}
-    df = df.withColumns(first)
+    df = _stage(df, first)
     second = {k: v for k, v in _second_level(convention).items() if k in need}
     if second:
-        df = df.withColumns(second)
+        df = _stage(df, second)
     drop = [c for c in _HELPERS] + [m for m in need if m not in wanted and m not in had]
     return df.drop(*drop)
 
