@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ivory.llm import copies, language, mixing, nearcopies, packing
-from ivory.llm.tables import documents
+from ivory.llm import copies, language, mixing, nearcopies, nearest, packing, wordpieces
+from ivory.llm.tables import EMBEDDINGS, documents
+from ivory.sources.tables import read_table
 
 
 def tokenizer_file(name: str) -> str:
@@ -40,6 +41,17 @@ def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return nearcopies.find_near_copies(documents(spark, folder), nearcopies.Similarity(words=3, percent=85))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product with every fiftieth one."""
+    vectors = read_table(spark, folder, EMBEDDINGS).select("vec_id", nearest.quantised(F.col("embedding")).alias("vector"))
+    return nearest.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def find_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of those with equal text."""
     return copies.find_copies(documents(spark, folder))
+
+
+def count_word_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """How many word pieces each document has."""
+    return wordpieces.count_pieces(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))

@@ -20,11 +20,12 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@functools.lru_cache(maxsize=1)
-def _byte_codes() -> np.ndarray:
-    """A random number for each byte; A-Z have those of a-z."""
+@functools.lru_cache(maxsize=2)
+def byte_codes(fold_case: bool) -> np.ndarray:
+    """A random number for each byte; with ``fold_case``, A-Z have those of a-z."""
     byte = np.arange(256, dtype=np.uint64)
-    byte[ord("A"):ord("Z") + 1] += np.uint64(32)
+    if fold_case:
+        byte[ord("A"):ord("Z") + 1] += np.uint64(32)
     return _mixed(byte + np.uint64(_BASE))
 
 
@@ -35,27 +36,32 @@ def _powers(base: int, bits: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of every word in UTF-8 ``data``, A-Z as a-z.
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of ``codes``, one random number per byte.
 
-    Words are runs without ASCII white space. Prefix sums of a polynomial over
-    the bytes give every word's hash without a loop.
+    Prefix sums of a polynomial over the bytes give all hashes without a loop.
     """
+    bits = max(20, len(codes).bit_length())
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * _powers(_BASE, bits)[:len(codes)])])
+    return _mixed((sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, _MODULUS), bits)[starts])
+
+
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every run without ASCII white space in UTF-8 ``data``, A-Z as a-z."""
     text = np.frombuffer(data + b" ", dtype=np.uint8)
     blank = (text == 32) | ((text >= 9) & (text <= 13))
     turns = np.flatnonzero(np.diff(blank, prepend=True))
     starts, ends = turns[::2], turns[1::2]
-    bits = max(20, len(text).bit_length())
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_byte_codes()[text] * _powers(_BASE, bits)[:len(text)])])
-    return starts, ends, _mixed((sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, _MODULUS), bits)[starts])
+    return starts, span_hashes(byte_codes(fold_case=True)[text], starts, ends)
 
 
-def _slices(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+def slices(texts: Iterable[str | None], limit: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+    """The texts in UTF-8, null as empty, in lists of about ``limit`` bytes."""
     held, size = [], 0
     for text in texts:
         held.append((text or "").encode("utf-8", "replace"))
         size += len(held[-1])
-        if size >= SLICE_BYTES:
+        if size >= limit:
             yield held
             held, size = [], 0
     if held:
@@ -69,8 +75,8 @@ def shingle_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray
     text has none.
     """
     places = _mixed(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
-    for held in _slices(texts):
-        starts, _, hashes = word_hashes(b" ".join(held))
+    for held in slices(texts):
+        starts, hashes = word_hashes(b" ".join(held))
         bounds = np.searchsorted(starts, np.cumsum([0] + [len(text) + 1 for text in held]))
         runs = max(0, len(hashes) - words + 1)
         rolled = np.zeros(runs, dtype=np.uint64)

@@ -23,16 +23,21 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of the ordinary tokens, as bytes, and of the special ones of a ``tokenizers`` byte-level BPE file."""
+    with open(path, encoding="utf-8") as file:
+        data = json.load(file)
+    special = {token["content"]: token["id"] for token in data["added_tokens"]}
+    byte = _byte_of_character()
+    return {bytes(byte[c] for c in token): rank for token, rank in data["model"]["vocab"].items()
+            if token not in special}, special
+
+
 class ByteTokenizer:
     """Encodes with the ids of a ``tokenizers`` byte-level BPE file, whose ids follow its merges."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            data = json.load(file)
-        special = {token["content"]: token["id"] for token in data["added_tokens"]}
-        byte = _byte_of_character()
-        ranks = {bytes(byte[c] for c in token): rank for token, rank in data["model"]["vocab"].items()
-                 if token not in special}
+        ranks, special = read_vocabulary(path)
         self._special = tuple(special)
         self._encoding = tiktoken.Encoding("byte-bpe", pat_str=PIECES, mergeable_ranks=ranks,
                                            special_tokens=special)
