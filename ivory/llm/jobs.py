@@ -7,11 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ivory.llm import copies, language, mixing, nearcopies, nearest, packing, wordpieces
-from ivory.llm.tables import EMBEDDINGS, documents
+from ivory.llm import copies, language, mixing, nearcopies, nearest, packing, urls, wordpieces
+from ivory.llm.tables import EMBEDDINGS, PAGES, documents
 from ivory.sources.tables import read_table
 
 
+#: Hosts and sections whose pages are known to be wanted or not.
+URL_RULES = (
+    urls.Rule("block", "net"),
+    urls.Rule("allow", "example.net", "/en/"),
+    urls.Rule("block", "example.com", "/de/"),
+    urls.Rule("allow", "org", "/fr/"),
+)
+
+
 def tokenizer_file(name: str) -> str:
     """A file in the folder of public tokenizers that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -52,6 +61,12 @@ def find_copies(spark: SparkSession, folder: str) -> DataFrame:
     return copies.find_copies(documents(spark, folder))
 
 
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    pages = read_table(spark, folder, PAGES).select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES).drop("url")
+
+
 def count_word_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """How many word pieces each document has."""
     return wordpieces.count_pieces(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
