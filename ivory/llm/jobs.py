@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ivory.llm import copies, language, mixing, nearcopies, nearest, packing, personal, urls, wordpieces
+from ivory.llm import copies, language, licences, mixing, nearcopies, nearest, packing, personal, urls, wordpieces
 from ivory.llm.tables import EMBEDDINGS, PAGES, documents
 from ivory.sources.tables import read_table
 
@@ -61,6 +61,11 @@ def find_copies(spark: SparkSession, folder: str) -> DataFrame:
     return copies.find_copies(documents(spark, folder))
 
 
+def find_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that notices in each document name."""
+    return licences.document_licences(documents(spark, folder))
+
+
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where personal data lies in each document."""
     return personal.find_personal_data(documents(spark, folder))
