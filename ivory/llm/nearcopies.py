@@ -5,14 +5,14 @@ shingles. Two documents agree in a coordinate with a chance equal to the
 similarity of their shingle sets, so links agree in at least a known number of
 coordinates. Documents are posted under their coordinate values, but only under
 the rarest ones: two signatures with that many agreements must meet there. Very
-common passages therefore bring no documents together. Whatever meets is
-compared on full shingle sets.
+common passages therefore bring few documents together. Whatever meets is
+compared on signatures, and what agrees often enough on full shingle sets.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,9 +28,10 @@ from ivory.llm.tables import materialise
 COORDINATES = 32
 #: Chance that two documents of exactly the least similarity agree too rarely to be compared.
 MISS = 1e-5
-#: Documents compared in one go, about. Larger sets that may hold links are
-#: split into blocks, and every two blocks are compared.
-BLOCK_DOCUMENTS = 500
+#: Texts, and signatures, compared in one go, about. Larger groups are split
+#: into blocks of this size, and every two blocks are compared.
+BLOCK_TEXTS = 500
+BLOCK_SIGNATURES = 2_000
 
 
 @dataclass(frozen=True)
@@ -71,37 +72,53 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
         sketches, "doc_id long, n_shingles long, digest binary, signature array<int>")
 
 
-def meeting_places(distinct: DataFrame, agreements: int) -> DataFrame:
-    """Edges ``a``, ``b`` such that documents agreeing in ``agreements`` coordinates are connected.
+def postings(distinct: DataFrame, agreements: int) -> DataFrame:
+    """``doc_id`` under every coordinate ``value`` by which it may meet a linked one, with the value's count ``n``.
 
     Coordinate values are ordered from rare to common. A document is posted
-    under its first ``COORDINATES - agreements + 1`` values; the values that no
-    other document has come first and need no posting. Postings are linked to
-    one document of the same value, not to each other.
+    under its first ``COORDINATES - agreements + 1`` values; two that agree in
+    ``agreements`` coordinates share one of those. The values that no other
+    document has come first and need no posting.
     """
     posted = COORDINATES - agreements + 1
     values = distinct.select("doc_id", F.posexplode("signature")).select(
         "doc_id", F.xxhash64("pos", "col").alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    ranked = F.sort_array(F.collect_list(F.struct("n", "value", "first")))
-    rarest = F.slice(F.col("ranked"), F.lit(1), F.greatest(posted - COORDINATES + F.size("ranked"), F.lit(0)))
-    return (values.join(shared, "value").groupBy("doc_id").agg(ranked.alias("ranked"))
-            .select("doc_id", F.explode(rarest["first"]).alias("first"))
-            .where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = F.sort_array(F.collect_list(F.struct("n", "value")))
+    rarest = F.slice("ranked", F.lit(1), F.greatest(posted - COORDINATES + F.size("ranked"), F.lit(0)))
+    return values.join(shared, "value").groupBy("doc_id").agg(ranked.alias("ranked")).select(
+        "doc_id", F.inline(rarest))
 
 
-def links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Enough links to connect all documents that links connect, found on full sets.
+def in_blocks(members: DataFrame, group: str, limit: int) -> DataFrame:
+    """Deal ``doc_id`` to tasks so that every two members of a ``group`` (of ``n``) meet in one.
 
-    Goes from document to document along links. One look-up of a document's
-    shingles counts its overlap with all others at once.
+    Small groups share tasks. One of more than ``limit`` members is dealt by
+    hash into blocks, and each pair of blocks gets a task.
+    """
+    blocks = F.ceil(F.col("n") / limit)
+    block = F.pmod(F.xxhash64("doc_id"), blocks)
+    others = F.when(blocks == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), blocks - 1), block))
+    placed = materialise(members.withColumn("other", F.explode(others)).select("doc_id", F.xxhash64(
+        group, F.least(block, "other"), F.greatest(block, "other")).alias("place")), "places")
+    tasks = max(1, math.ceil(placed.count() / limit))
+    return placed.select("doc_id", F.pmod("place", F.lit(tasks)).alias("task")).distinct()
+
+
+def spanning_links(ids: np.ndarray, sets: list[np.ndarray],
+                   linked: Callable[[np.ndarray, int], np.ndarray]) -> pd.DataFrame:
+    """Enough links ``a``, ``b`` to connect all documents that links connect.
+
+    Goes from document to document along links. One look-up of the elements of
+    a document's set counts its overlap with all others at once; ``linked``
+    tells from these counts which others it is linked with.
     """
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-    holders = owner[np.argsort(shingle, kind="stable")]
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
-    own = np.split(shingle, np.cumsum(sizes)[:-1])
+    _, element = np.unique(np.concatenate(sets), return_inverse=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(element, kind="stable")]
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(element))])
+    own = np.split(element, np.cumsum(sizes)[:-1])
     found, unseen = [], np.ones(len(sets), dtype=bool)
     for start in range(len(sets)):
         if not unseen[start]:
@@ -109,40 +126,50 @@ def links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[i
         unseen[start], queue = False, [start]
         while queue:
             x = queue.pop()
-            overlap = np.bincount(np.concatenate([holders[bounds[s]:bounds[s + 1]] for s in own[x]]),
+            overlap = np.bincount(np.concatenate([holders[bounds[e]:bounds[e + 1]] for e in own[x]]),
                                   minlength=len(sets))
-            near = np.flatnonzero(unseen & (100 * overlap >= percent * (sizes + sizes[x] - overlap)))
+            near = np.flatnonzero(unseen & linked(overlap, x))
             unseen[near] = False
             queue.extend(near.tolist())
             found.extend((int(ids[x]), int(ids[y])) for y in near)
-    return found
+    return pd.DataFrame(found, columns=["a", "b"])
 
 
-def confirmed_links(docs: DataFrame, candidates: DataFrame, like: Similarity) -> DataFrame:
-    """Links ``a``, ``b`` that connect what is linked among the documents of each candidate component.
+def agreeing(distinct: DataFrame, like: Similarity) -> DataFrame:
+    """Components of documents whose signatures agree often enough, and whose set sizes allow a link."""
+    agreements = like.agreements()
+    coordinate = np.arange(COORDINATES, dtype=np.int64) << 32
 
-    ``candidates`` has ``node`` and ``component``. Small components share a
-    task's comparison. Large ones are dealt by hash into blocks, and each pair
-    of blocks is compared on its own.
-    """
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), block))
-    placed = materialise(
-        candidates.join(sizes, "component").withColumn("other", F.explode(others))
-        .select(F.col("node").alias("doc_id"), F.xxhash64(
-            "component", F.least(block, "other"), F.greatest(block, "other")).alias("place")), "places")
-    tasks = max(1, math.ceil(placed.count() / BLOCK_DOCUMENTS))
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        sizes = group["n_shingles"].to_numpy()
+
+        def linked(overlap: np.ndarray, x: int) -> np.ndarray:
+            smaller, larger = np.minimum(sizes, sizes[x]), np.maximum(sizes, sizes[x])
+            return (overlap >= agreements) & (100 * smaller >= like.percent * larger)
+
+        sets = [coordinate + np.asarray(signature).view(np.uint32) for signature in group["signature"]]
+        return spanning_links(group["doc_id"].to_numpy(), sets, linked)
+
+    places = in_blocks(postings(distinct, agreements), "value", BLOCK_SIGNATURES)
+    return connected_components(places.join(distinct, "doc_id").select("task", "doc_id", "n_shingles", "signature")
+                                .groupBy("task").applyInPandas(compare, "a long, b long"))
+
+
+def confirmed(docs: DataFrame, candidates: DataFrame, like: Similarity) -> DataFrame:
+    """Components of documents linked by their full shingle sets, within the components of ``candidates``."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("doc_id")
         sets = list(shingle_sets(group["text"], like.words))
-        return pd.DataFrame(links(group["doc_id"].to_numpy(), sets, like.percent), columns=["a", "b"])
+        sizes = np.array([len(s) for s in sets])
+        return spanning_links(group["doc_id"].to_numpy(), sets, lambda overlap, x: (
+            100 * overlap >= like.percent * (sizes + sizes[x] - overlap)))
 
-    return (docs.select("doc_id", "text").join(placed, "doc_id")
-            .withColumn("task", F.pmod("place", F.lit(tasks))).select("task", "doc_id", "text")
-            .groupBy("task").applyInPandas(compare, "a long, b long"))
+    sizes = candidates.groupBy("component").agg(F.count("*").alias("n"))
+    places = in_blocks(candidates.withColumnRenamed("node", "doc_id").join(sizes, "component"), "component", BLOCK_TEXTS)
+    # Places grow with the corpus, so they are never sent whole to every task.
+    return connected_components(docs.select("doc_id", "text").join(places.hint("merge"), "doc_id")
+                                .select("task", "doc_id", "text").groupBy("task").applyInPandas(compare, "a long, b long"))
 
 
 def find_near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
@@ -155,9 +182,9 @@ def find_near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFr
     """
     prints = materialise(signatures(docs, like.words), "signatures")
     distinct = materialise(prints.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "distinct")
-    candidates = connected_components(meeting_places(distinct, like.agreements()))
-    linked = connected_components(confirmed_links(docs, candidates, like))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+        F.first("signature").alias("signature")), "distinct")
+    linked = confirmed(docs, agreeing(distinct, like), like)
     classes = distinct.select("digest", F.col("doc_id").alias("node")).join(linked, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id"))
     return prints.drop("signature").join(classes, "digest", "left").select(
