@@ -135,4 +135,4 @@ def find_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, the one with the smallest ``doc_id``."""
     dropped = find_copies(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])

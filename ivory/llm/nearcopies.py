@@ -195,4 +195,4 @@ def find_near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFr
 def drop_near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """``docs`` with one document of each component, the one with the smallest ``doc_id``."""
     dropped = find_near_copies(docs, like).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
