@@ -32,9 +32,9 @@ def _parsed(c: str | Column, trim: bool, pattern: str, sql_value: str, col_value
     JVM); a Column is composed operator by operator.
     """
     if isinstance(c, str):
-        t = f"trim(`{c}`)" if trim else f"`{c}`"
+        t = f"trim(BOTH ' \t\n\r' FROM `{c}`)" if trim else f"`{c}`"
         return F.expr(f"CASE WHEN {t} RLIKE '{pattern}' THEN {sql_value.format(t=t)} END")
-    t = F.trim(c) if trim else c
+    t = F.trim(c, F.lit(" \t\n\r")) if trim else c
     return F.when(t.rlike(pattern), col_value(t))
 
 

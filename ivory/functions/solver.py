@@ -177,7 +177,8 @@ def implied_vol_udf(literal: bool = False):
     def solve_iv(s, k, r, q, dte, mid, opt_type):
         return solve_frame(s, k, r, q, dte, mid, opt_type, literal)
 
-    return solve_iv
+    # Spark may copy a deterministic function into a filter on its result and solve twice.
+    return solve_iv.asNondeterministic()
 
 
 def _register_by_value() -> None:

@@ -2,10 +2,7 @@
 used in pricing.
 
 Both lookups are dimension tables, one row per fixing date and one per year,
-so they are broadcast to the quote scan instead of shuffling the quotes. The
-broadcast is guarded by a bounded row count (``broadcast_if_small``); past
-the limit the join is left to Spark's planner (sort-merge, with adaptive
-skew handling), so a lookup that grows unexpectedly never floods executors.
+which Spark broadcasts to the quote scan while they are below its threshold.
 """
 
 from __future__ import annotations
@@ -16,27 +13,8 @@ from pyspark.sql import functions as F
 from ivory.functions import sqlref as _s
 from ivory.operators.clean import LITERAL, STANDARD, check_convention
 
-# Lookups up to this many rows are broadcast: a curve of 50 years of daily
-# fixings, well under a megabyte.
-BROADCAST_ROW_LIMIT = 20_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                       bound: DataFrame | None = None) -> DataFrame:
-    """Broadcast hint on ``df`` if it provably holds at most ``max_rows`` rows.
-
-    ``bound`` is a frame with at least as many rows as ``df`` (for instance
-    the raw table ``df`` was derived from by row-preserving steps); counting
-    it instead of ``df`` proves the same bound without running ``df``'s plan,
-    and a plain Parquet table is counted from file footers. The count stops
-    after ``max_rows + 1`` rows, so it is cheap even when the answer is no.
-    """
-    n = (bound if bound is not None else df).limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def join_rates(quotes: DataFrame, curve: DataFrame, tenors=("r_1m", "r_12m"),
-               bound: DataFrame | None = None) -> DataFrame:
+def join_rates(quotes: DataFrame, curve: DataFrame, tenors=("r_1m", "r_12m")) -> DataFrame:
     """Attach the curve row(s) dated TRADE_DT; quotes without a fixing drop.
 
     A doubled curve date gives two rows per quote, as an inner join does.
@@ -46,14 +24,13 @@ def join_rates(quotes: DataFrame, curve: DataFrame, tenors=("r_1m", "r_12m"),
              "r_3m": "3M", "r_6m": "6M", "r_12m": "12M"}
     lookup = curve.select(F.col("Date").alias("_rate_date"),
                           *[F.col(t).alias(names[t]) for t in tenors])
-    lookup = broadcast_if_small(lookup, bound=bound)
     return (quotes.join(lookup, quotes["TRADE_DT"] == lookup["_rate_date"], "inner")
             .drop("_rate_date"))
 
 
-def join_dividends(quotes: DataFrame, dividends: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+def join_dividends(quotes: DataFrame, dividends: DataFrame) -> DataFrame:
     """Attach divValue of the quote's trade year; years without a row drop."""
-    lookup = broadcast_if_small(dividends.select(F.col("Year").alias("_div_year"), "divValue"), bound=bound)
+    lookup = dividends.select(F.col("Year").alias("_div_year"), "divValue")
     return (quotes.join(lookup, quotes["dataYear"] == lookup["_div_year"], "inner")
             .drop("_div_year"))
 
@@ -76,10 +53,7 @@ def asof_join_rates(quotes: DataFrame, curve: DataFrame) -> DataFrame:
     asof = (cal.withColumn("rate_date", F.max(F.when(F.col("_is_fix"), F.col("_d"))).over(w))
             .where(~F.col("_is_fix"))
             .select(F.col("_d").alias("_trade_dt"), "rate_date"))
-    asof = broadcast_if_small(asof)
-    lookup = broadcast_if_small(curve.select(F.col("Date").alias("_rd"),
-                                             F.col("r_1m").alias("1M"),
-                                             F.col("r_12m").alias("12M")))
+    lookup = curve.select(F.col("Date").alias("_rd"), F.col("r_1m").alias("1M"), F.col("r_12m").alias("12M"))
     with_date = quotes.join(asof, quotes["TRADE_DT"] == asof["_trade_dt"], "left").drop("_trade_dt")
     return (with_date.join(lookup, with_date["rate_date"] == lookup["_rd"], "left")
             .drop("_rd"))
@@ -118,7 +92,7 @@ def dividend_rate(quotes: DataFrame, convention: str = STANDARD) -> DataFrame:
 
 
 __all__ = [
-    "BROADCAST_ROW_LIMIT", "broadcast_if_small", "join_rates", "join_dividends",
+    "join_rates", "join_dividends",
     "asof_join_rates", "risk_free_rate", "dividend_rate", "LITERAL", "STANDARD",
 ]
 

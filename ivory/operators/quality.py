@@ -21,7 +21,6 @@ from ivory.operators.clean import (
     clean_rate_curve,
     normalize_dividends,
 )
-from ivory.operators.market import broadcast_if_small
 from ivory.operators.records import latest_quote_revision
 
 # Validation rules in the order they are checked; a record's reason is the
@@ -95,8 +94,8 @@ def drop_reason_audit(quotes: DataFrame, rates: DataFrame, dividends: DataFrame,
     curve = clean_rate_curve(rates, convention).select(F.col("Date").alias("_rd"))
     divs = normalize_dividends(dividends).select(F.col("Year").alias("_dy"), F.lit(True).alias("_has_div"))
     passed = typed.where(F.col("MID").isNotNull() & (F.col("MID") != 0))
-    j = passed.join(broadcast_if_small(curve, bound=rates), passed["TRADE_DT"] == F.col("_rd"), "inner")
-    j = j.join(broadcast_if_small(divs, bound=dividends), j["dataYear"] == F.col("_dy"), "left")
+    j = passed.join(curve, passed["TRADE_DT"] == F.col("_rd"), "inner")
+    j = j.join(divs, j["dataYear"] == F.col("_dy"), "left")
     has_div = F.coalesce(F.col("_has_div"), F.lit(False))
     j = j.withColumn("_has_div", has_div)
     # Rows per chain among rows that passed the dividend join, aggregated

@@ -89,7 +89,7 @@ def _with_terms(df: DataFrame, convention: str, iv_col: str) -> DataFrame:
         "_S": g("CAST(UNDLY_PRICE AS DOUBLE)"), "_K": g("CAST(STRIKE AS DOUBLE)"),
         "_r": g("CAST(RF_RATE AS DOUBLE)"), "_q": g("CAST(DIV_RATE AS DOUBLE)"),
         "_sig": g(f"CAST(`{iv_col}` AS DOUBLE)"), "_T": g("DTE / 365.0D"), "_dte": g("CAST(DTE AS DOUBLE)"),
-        "_w": g(w), "_qty": "CAST(POS_SIZE * MULTIPLIER AS DOUBLE)",
+        "_w": g(w), "_qty": "CAST(POS_SIZE AS DOUBLE) * MULTIPLIER",
     })
     df = _stage(df, {"_sqT": "sqrt(_T)", "_b": "_r - _q", "_Dq": "exp(-_q * _T)", "_Dr": "exp(-_r * _T)",
                      "_v": "_sig * sqrt(_T)"})

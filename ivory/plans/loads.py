@@ -22,7 +22,7 @@ from ivory.operators.clean import STANDARD
 from ivory.operators.records import LATEST_QUOTE_REVISION_SQL as _LATEST
 from ivory.operators.records import latest_quote_revision
 from ivory.plans.pipeline import VALUED_COLUMNS, valued_from_raw
-from ivory.sources.files import read_partitioned, write_partitioned
+from ivory.sources.files import path_exists, read_partitioned, write_partitioned
 from ivory.sources.workspace import checkpoint_root
 
 VALUED_SCHEMA = T.StructType([
@@ -53,10 +53,14 @@ def quotes_on_dates(quotes: DataFrame, dates) -> DataFrame:
 
 
 def write_valued_by_trade_date(valued: DataFrame, path: str, dates=None) -> None:
-    """Write valued quotes partitioned by TRADE_DT, replacing only the dates written."""
-    if dates is not None:
-        valued = valued.where(F.col("TRADE_DT").isin(list(dates)))
-    write_partitioned(valued.select(*VALUED_COLUMNS), path)
+    """Write valued quotes partitioned by TRADE_DT, replacing only the dates written.
+
+    With ``dates``, exactly those are replaced; one without rows is emptied.
+    """
+    if dates is None:
+        write_partitioned(valued.select(*VALUED_COLUMNS), path)
+    else:
+        replace_dates(valued.where(F.col("TRADE_DT").isin(list(dates))), path, dates)
 
 
 def trade_dates(quotes: DataFrame) -> list:
@@ -67,32 +71,28 @@ def trade_dates(quotes: DataFrame) -> list:
 
 
 def _finished_dates(spark: SparkSession, state_path: str) -> set:
-    if not os.path.exists(state_path) and not _path_exists(spark, state_path):
+    if not path_exists(spark, state_path):
         return set()
     return {r.TRADE_DT for r in spark.read.parquet(state_path).select("TRADE_DT").collect()}
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def incremental_quote_load(spark: SparkSession, quotes: DataFrame, rates: DataFrame,
                            dividends: DataFrame, target: str, state_path: str, dates=None,
                            dates_per_batch: int = 64, max_batches: int | None = None,
-                           convention: str = STANDARD) -> int:
+                           convention: str = STANDARD, reload: bool = False) -> int:
     """Value and load quotes a batch of trade dates at a time; resumable.
 
     ``state_path`` records finished dates (one small file per batch, written
     after the batch's partitions are committed). A run skips finished dates
     and starts with the first unfinished one; if a run stopped inside a
     batch, that batch's dates are simply written again, replacing whatever
-    partial output they had. ``max_batches`` stops after that many batches.
+    partial output they had. With ``reload``, finished dates are loaded again.
+    A date whose records all drop is left without rows. ``max_batches`` stops
+    after that many batches.
     Returns the number of batches written.
     """
     wanted = sorted(dates) if dates is not None else trade_dates(quotes)
-    done = _finished_dates(spark, state_path)
+    done = set() if reload else _finished_dates(spark, state_path)
     todo = [d for d in wanted if d not in done]
     written = 0
     for i in range(0, len(todo), dates_per_batch):
@@ -100,7 +100,7 @@ def incremental_quote_load(spark: SparkSession, quotes: DataFrame, rates: DataFr
             break
         batch = todo[i:i + dates_per_batch]
         valued = valued_from_raw(quotes_on_dates(quotes, batch), rates, dividends, convention)
-        write_partitioned(valued.select(*VALUED_COLUMNS), target)
+        replace_dates(valued, target, batch)
         marks = spark.createDataFrame([(d,) for d in batch], "TRADE_DT date")
         marks.coalesce(1).write.mode("append").parquet(state_path)
         written += 1
@@ -138,7 +138,7 @@ def merge_quote_batch(spark: SparkSession, batch: DataFrame, rates: DataFrame, d
     """
     latest_path, valued_path = f"{state_dir}/latest", f"{state_dir}/valued"
     batch = batch.withColumn("_td", partition_key(F.col("trade_dt")))
-    have = _path_exists(spark, latest_path)
+    have = path_exists(spark, latest_path)
     if have:
         stored = spark.read.schema(batch.schema).parquet(latest_path)
         touched = stored.join(batch.select("quote_id").distinct(), "quote_id", "left_semi").select("_td")
@@ -152,16 +152,17 @@ def merge_quote_batch(spark: SparkSession, batch: DataFrame, rates: DataFrame, d
     else:
         parts = [r._td for r in batch.select("_td").distinct().collect()]
         merged = latest_records(batch)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", "_td").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_td").parquet(latest_path))
+    if have:  # a revision may have moved all records of a date to another one
+        left = {r._td for r in merged.select("_td").distinct().collect()}
+        _empty_partitions(merged.schema, latest_path, "_td", [part for part in parts if part not in left])
     current = spark.read.schema(batch.schema).parquet(latest_path).where(F.col("_td").isin(parts)).drop("_td")
     dates = [r.d for r in current.select(parse_yyyymmdd("trade_dt").alias("d"))
              .where(F.col("d").isNotNull()).distinct().collect()]
-    valued = valued_from_raw(current, rates, dividends, convention).select(*VALUED_COLUMNS).persist()
-    try:
-        _replace_dates(spark, valued, valued_path, dates)
-    finally:
-        valued.unpersist()
+    moved = [r.d for r in spark.createDataFrame([(part[1:],) for part in parts], "t string")
+             .select(parse_yyyymmdd("t").alias("d")).where(F.col("d").isNotNull()).collect()]
+    replace_dates(valued_from_raw(current, rates, dividends, convention), valued_path, sorted({*dates, *moved}))
 
 
 def _stored_partitions(spark: SparkSession, path: str) -> set:
@@ -177,36 +178,41 @@ def _stored_partitions(spark: SparkSession, path: str) -> set:
     return out
 
 
-def _replace_dates(spark: SparkSession, valued: DataFrame, path: str, dates) -> None:
-    """Replace the valued rows of ``dates``; a date left without rows is emptied."""
-    write_partitioned(valued, path)
-    if not dates or not _path_exists(spark, path):
+def _empty_partitions(schema: T.StructType, path: str, column: str, values: list) -> None:
+    """Remove the rows of single partitions of the Parquet table at ``path``.
+
+    Overwriting a static partition with no rows empties it. The table is a
+    temporary catalog entry over the path, and dropping it keeps the files.
+    """
+    if not values:
         return
-    present = {r.TRADE_DT for r in valued.select("TRADE_DT").distinct().collect()}
-    stored = _stored_partitions(spark, path)
-    emptied = [d for d in dates if d not in present and d.isoformat() in stored]
-    if emptied:
-        # Overwriting a static partition with no rows empties it; the table
-        # is a temporary catalog entry over the path and dropping it keeps the files.
-        tag = os.urandom(6).hex()
-        table, empty = f"ivory_valued_{tag}", f"ivory_empty_{tag}"
-        spark.catalog.createTable(table, path=path, source="parquet", schema=VALUED_SCHEMA)
-        rest = T.StructType([f for f in VALUED_SCHEMA.fields if f.name != "TRADE_DT"])
-        spark.createDataFrame([], rest).createOrReplaceTempView(empty)
-        try:
-            cols = ", ".join(f"`{f.name}`" for f in rest.fields)
-            for d in emptied:
-                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (TRADE_DT = DATE'{d.isoformat()}') "
-                          f"SELECT {cols} FROM {empty}")
-        finally:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-            spark.catalog.dropTempView(empty)
-
-
-def read_latest_records(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
-    """The latest-record table; ``schema`` is the raw quote schema."""
-    full = T.StructType(schema.fields + [T.StructField("_td", T.StringType())])
-    return spark.read.schema(full).parquet(f"{state_dir}/latest").drop("_td")
+    spark = SparkSession.getActiveSession()
+    table, empty = (f"ivory_{kind}_{os.urandom(6).hex()}" for kind in ("stored", "empty"))
+    spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+    rest = T.StructType([f for f in schema.fields if f.name != column])
+    spark.createDataFrame([], rest).createOrReplaceTempView(empty)
+    try:
+        cols = ", ".join(f"`{f.name}`" for f in rest.fields)
+        for value in values:
+            text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = '{text}') SELECT {cols} FROM {empty}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.dropTempView(empty)
+
+
+def replace_dates(valued: DataFrame, path: str, dates) -> None:
+    """Replace the valued rows of ``dates``; a date left without rows is emptied."""
+    valued = valued.select(*VALUED_COLUMNS).persist()
+    try:
+        write_partitioned(valued, path)
+        present = {r.TRADE_DT for r in valued.select("TRADE_DT").distinct().collect()}
+    finally:
+        valued.unpersist()
+    if path_exists(valued.sparkSession, path):
+        stored = _stored_partitions(valued.sparkSession, path)
+        _empty_partitions(VALUED_SCHEMA, path, "TRADE_DT",
+                          [d for d in dates if d not in present and d.isoformat() in stored])
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -3,7 +3,8 @@
 Every column is read as text, exactly as written (white space included);
 an empty field reads as NULL. Typing happens later, in
 ``ivory.operators.clean``, where malformed values become NULL instead of
-failing the scan. A path may name one file or a folder of files.
+failing the scan. A path may name one file or a folder of files; a file whose
+header differs from the others fails the job rather than mixing up columns.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ RATE_HEADER = {"Date": "rate_date", "WeekDay": "week_day", "ON": "r_on", "1W": "
 def _reader(spark: SparkSession, sep: str = ","):
     return (spark.read.option("header", True).option("sep", sep)
             .option("quote", '"').option("escape", '"')
-            .option("inferSchema", False).option("mode", "PERMISSIVE"))
+            .option("inferSchema", False).option("enforceSchema", False).option("mode", "PERMISSIVE"))
 
 
 def read_quotes_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,12 @@ from pyspark.sql import types as T
 PARTITION_COLUMN = "TRADE_DT"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a whole table to ``path`` (``overwrite`` or ``append``)."""
     df.write.mode(mode).parquet(path)

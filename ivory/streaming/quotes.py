@@ -23,7 +23,7 @@ from ivory.functions.parse import parse_yyyymmdd, utc_date
 from ivory.operators.clean import STANDARD
 from ivory.plans.loads import VALUED_COLUMNS, partition_key, quotes_on_dates, read_valued_table
 from ivory.plans.pipeline import valued_from_raw
-from ivory.sources.files import write_partitioned
+from ivory.sources.files import path_exists, write_partitioned
 
 
 def quote_stream(spark: SparkSession, landing: str, schema: T.StructType,
@@ -84,23 +84,39 @@ def read_quote_counts_hourly(spark: SparkSession, table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dedup
 
-def dedup_stream(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop re-sent copies (same quote_id and received_at); revisions pass.
+RECORD = ["quote_id", "received_at"]
 
-    The key includes the event time, so with the watermark Spark evicts keys
-    once no copy can still arrive and the state stays bounded.
+
+def _new_records_writer(table: str):
+    """Write a micro-batch's records that no other batch has stored, by arrival day and batch.
+
+    Copies share ``received_at``, so only the stored records of the batch's own
+    days are read. A replayed batch replaces what it wrote before.
     """
-    return stream.withWatermark("received_at", delay).dropDuplicates(["quote_id", "received_at"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(RECORD).withColumns(
+            {"_day": utc_date("received_at"), "_batch": F.lit(batch_id).cast("long")})
+        if path_exists(spark, table):
+            days = [row["_day"] for row in new.select("_day").distinct().collect()]
+            stored = spark.read.schema(new.schema).parquet(table).where(
+                F.col("_day").isin(days) & (F.col("_batch") != batch_id))
+            new = new.join(stored.select(*RECORD), RECORD, "left_anti").select(new.columns)
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_day", "_batch").parquet(table))
+
+    return write
 
 
 def run_dedup(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    writer = (dedup_stream(stream).writeStream.outputMode("append").format("parquet")
-              .option("path", table).option("checkpointLocation", checkpoint))
+    """Store each record (quote_id and received_at) once, however late it or its copies arrive."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_new_records_writer(table))
     return _run(writer, available_now)
 
 
 def read_dedup(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table)
+    return spark.read.schema(schema).parquet(table).select(schema.names)
 
 
 # ---------------------------------------------------------------- late drop

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ivory.plans import cli, loads
 from ivory.plans.pipeline import VALUED_COLUMNS, valued_from_raw
+from ivory.sources.tables import read_inputs
 from ivory.sources.csv import dividends_table, read_dividends_csv, read_quotes_csv, read_rates_csv
 
 
@@ -95,7 +96,6 @@ def test_cli_fails_before_writing_on_missing_column(spark, tmp_path):
 
 def test_partitioned_write_replaces_only_written_dates(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
-    from ivory.sources.tables import read_inputs
     quotes, rates, dividends = read_inputs(spark, folder)
     valued = valued_from_raw(quotes, rates, dividends)
     target = str(tmp_path / "by_date")
@@ -111,7 +111,6 @@ def test_partitioned_write_replaces_only_written_dates(spark, data_root, tmp_pat
 
 def test_incremental_load_resumes_without_loss_or_repeats(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
-    from ivory.sources.tables import read_inputs
     quotes, rates, dividends = read_inputs(spark, folder)
     args = dict(target=str(tmp_path / "t"), state_path=str(tmp_path / "s"), dates_per_batch=1)
     assert loads.incremental_quote_load(spark, quotes, rates, dividends, max_batches=1, **args) == 1
@@ -127,7 +126,6 @@ def test_incremental_load_resumes_without_loss_or_repeats(spark, data_root, tmp_
 def test_upsert_merges_to_latest_records(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "odd")
     from ivory.operators.records import latest_quote_revision
-    from ivory.sources.tables import read_inputs
     quotes, rates, dividends = read_inputs(spark, folder)
     cut = quotes.select(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
     early = quotes.where(F.unix_micros("received_at") <= cut)
@@ -139,3 +137,23 @@ def test_upsert_merges_to_latest_records(spark, data_root, tmp_path):
     expected = valued_from_raw(latest_quote_revision(quotes), rates, dividends).select(*VALUED_COLUMNS)
     assert back.count() == expected.count()
     assert back.exceptAll(expected).count() == 0
+
+
+def test_loads_leave_no_rows_on_dates_that_lost_theirs(spark, data_root, tmp_path):
+    quotes, rates, dividends = read_inputs(spark, os.path.join(data_root, "sf0.001"))
+    first = loads.trade_dates(quotes)[0]
+    one_day = loads.quotes_on_dates(quotes, [first])
+    args = dict(dates=[first], target=str(tmp_path / "valued"), state_path=str(tmp_path / "done"))
+    loads.incremental_quote_load(spark, one_day, rates, dividends, **args)
+    none_left = one_day.withColumn("mid", F.lit("0"))
+    assert loads.incremental_quote_load(spark, none_left, rates, dividends, **args) == 0
+    assert loads.incremental_quote_load(spark, none_left, rates, dividends, reload=True, **args) == 1
+    assert loads.read_valued_table(spark, args["target"]).count() == 0
+
+    state = str(tmp_path / "upsert")
+    loads.merge_quote_batch(spark, one_day, rates, dividends, state)
+    moved = one_day.withColumns({"trade_dt": F.lit("20190301"), "received_at": F.col("received_at") + F.expr("INTERVAL 9 DAYS")})
+    loads.merge_quote_batch(spark, moved, rates, dividends, state)
+    latest = spark.read.parquet(f"{state}/latest")
+    assert latest.count() == one_day.select("quote_id").distinct().count()
+    assert loads.read_valued_table(spark, f"{state}/valued").where(F.col("TRADE_DT") == F.lit(first)).count() == 0

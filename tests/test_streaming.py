@@ -53,6 +53,18 @@ def test_dedup_stream_drops_copies_keeps_revisions(spark, tmp_path):
     assert got == [(1, "1.0"), (1, "1.2")]
 
 
+def test_dedup_stream_keeps_a_new_record_that_comes_days_late(spark, tmp_path):
+    landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    late = _rec(2, "QVX", "20200102", "2020-01-02 21:00:00")
+    _land(spark, landing, [_rec(1, "QVX", "20200110", "2020-01-10 21:00:00")])
+    sq.run_dedup(sq.quote_stream(spark, landing, schema), table, ckpt)
+    for _ in range(2):
+        _land(spark, landing, [late])
+        sq.run_dedup(sq.quote_stream(spark, landing, schema), table, ckpt)
+    assert sorted(r.quote_id for r in sq.read_dedup(spark, table, schema).collect()) == [1, 2]
+
+
 def test_late_drop_discards_records_behind_the_watermark(spark, tmp_path):
     landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     schema = spark.createDataFrame([], SCHEMA).schema
