@@ -257,11 +257,9 @@ def latest_quote_revision(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the quarantined and the valid records, returns the quarantine table."""
-    base = scratch_path(spark, "quarantine")
-    bad, good = f"{base}/quarantined", f"{base}/valid"
-    quality.write_quarantine(_quotes(spark, folder), bad, good)
-    return spark.read.parquet(bad)
+    """Store failing and valid records apart, and return the failing ones."""
+    stored = quality.write_quarantine(_quotes(spark, folder), scratch_path(spark, "quarantine"))
+    return stored.where("NOT valid").select("quote_id", "received_at", "src_file", "reason")
 
 
 def quote_file_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,28 +368,36 @@ def iv_realized_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ positions
 
+def _held_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return portfolio.held_quotes(prepare_quotes(spark, folder), _positions(spark, folder))
+
+
+def _valued_held_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.value_quotes(_held_quotes(spark, folder))
+
+
 def position_market_value(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.position_market_value(_positions(spark, folder), prepare_quotes(spark, folder))
+    return portfolio.position_market_value(_positions(spark, folder), _held_quotes(spark, folder))
 
 
 def portfolio_greeks(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.portfolio_greeks(_positions(spark, folder), value_quotes(spark, folder))
+    return portfolio.portfolio_greeks(_positions(spark, folder), _valued_held_quotes(spark, folder))
 
 
 def portfolio_greeks_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.portfolio_greeks_rollup(_positions(spark, folder), value_quotes(spark, folder))
+    return portfolio.portfolio_greeks_rollup(_positions(spark, folder), _valued_held_quotes(spark, folder))
 
 
 def delta_hedge_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.delta_hedge_shares(_positions(spark, folder), value_quotes(spark, folder))
+    return portfolio.delta_hedge_shares(_positions(spark, folder), _valued_held_quotes(spark, folder))
 
 
 def scenario_pnl_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.scenario_pnl_grid(_positions(spark, folder), value_quotes(spark, folder))
+    return portfolio.scenario_pnl_grid(_positions(spark, folder), _valued_held_quotes(spark, folder))
 
 
 def greek_pnl_explain(spark: SparkSession, folder: str) -> DataFrame:
-    return portfolio.greek_pnl_explain(_positions(spark, folder), value_quotes(spark, folder))
+    return portfolio.greek_pnl_explain(_positions(spark, folder), _valued_held_quotes(spark, folder))
 
 
 # ------------------------------------------------------------ table loads

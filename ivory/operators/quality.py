@@ -53,7 +53,7 @@ def quarantine_bad_quotes(quotes: DataFrame):
 
     ``quarantined`` holds quote_id, received_at, src_file and reason for every
     failing record, copies included; ``valid`` holds the passing records
-    unchanged. Both come from one shared plan over the same scan.
+    unchanged. To store both, ``write_quarantine`` needs only one pass.
     """
     flagged = validation_reason(quotes)
     bad = flagged.where(F.col("reason").isNotNull()).select("quote_id", "received_at", "src_file", "reason")
@@ -61,11 +61,11 @@ def quarantine_bad_quotes(quotes: DataFrame):
     return bad, good
 
 
-def write_quarantine(quotes: DataFrame, quarantine_path: str, valid_path: str, mode: str = "overwrite"):
-    """Write quarantined records (with reasons) and valid records as two tables."""
-    bad, good = quarantine_bad_quotes(quotes)
-    bad.write.mode(mode).parquet(quarantine_path)
-    good.write.mode(mode).parquet(valid_path)
+def write_quarantine(quotes: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write all records with their ``reason`` in one pass, partitioned by ``valid``, and read the table back."""
+    flagged = validation_reason(quotes).withColumn("valid", F.col("reason").isNull())
+    flagged.write.mode(mode).partitionBy("valid").parquet(path)
+    return quotes.sparkSession.read.schema(flagged.schema).parquet(path)
 
 
 def quote_file_quality(quotes: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ job keeps a checkpoint, and every sink is idempotent per micro-batch: a
 batch replayed after a failure rewrites exactly what it wrote before. A
 restart therefore resumes without loss or repeats.
 
-Aggregates run in update mode and land in a changelog table, one folder per
-micro-batch holding the keys that batch changed with their new totals;
-readers take each key's row from its latest batch. Unlike append mode this
-needs no watermark to emit a window, so totals are complete as soon as the
-stream is consumed, and unlike complete mode it never rewrites unchanged keys.
+Hourly counts are taken in each micro-batch alone and summed when read, so the
+stream keeps no state however long it runs. The watermarked counts run in
+update mode and land in a changelog table, one folder per micro-batch holding
+the keys that batch changed with their new totals; readers take each key's row
+from its latest batch.
 """
 
 from __future__ import annotations
@@ -64,22 +64,26 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("n_records", T.LongType()), T.StructField("n_late", T.LongType())])
 
 
-def quote_counts_hourly(stream: DataFrame) -> DataFrame:
+def quote_counts_hourly(records: DataFrame) -> DataFrame:
     """Records per underlying and UTC arrival hour; late = trade date before the arrival date."""
     late = parse_yyyymmdd("trade_dt") < utc_date("received_at")
-    return (stream.groupBy("underlying", F.window("received_at", "1 hour").alias("w"))
+    return (records.groupBy("underlying", F.window("received_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("n_records"), F.count(F.when(late, 1)).alias("n_late"))
             .select("underlying", F.col("w.start").alias("window_start"), "n_records", "n_late"))
 
 
 def run_quote_counts_hourly(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    writer = (quote_counts_hourly(stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(_changelog_writer(table)))
+    """Store each micro-batch's counts under its own id; a replayed batch replaces them."""
+    write = _changelog_writer(table)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: write(quote_counts_hourly(batch), batch_id))
     return _run(writer, available_now)
 
 
 def read_quote_counts_hourly(spark: SparkSession, table: str) -> DataFrame:
-    return read_changelog(spark, table, ("underlying", "window_start"), HOURLY_SCHEMA)
+    """Totals over all micro-batches stored so far."""
+    return (spark.read.schema(HOURLY_SCHEMA).parquet(table).groupBy("underlying", "window_start")
+            .agg(F.sum("n_records").alias("n_records"), F.sum("n_late").alias("n_late")))
 
 
 # ---------------------------------------------------------------- dedup

@@ -136,12 +136,15 @@ def test_position_scaling(spark):
     assert out[2].FAIRVALUE == pytest.approx(out[1].FAIRVALUE, rel=1e-12)
 
 
-def test_plan_has_one_arrow_stage_and_no_row_udf(spark, data_root):
-    df = jobs.value_quotes(spark, os.path.join(data_root, "sf0.001"))
+@pytest.mark.parametrize("name", ["value_quotes", "atm_vol_term_structure", "top_vega_quotes", "svi_smile_calibration",
+                                  "portfolio_greeks", "scenario_pnl_grid"])
+def test_volatility_is_solved_once_over_two_scans(spark, data_root, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert "BatchEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
+    assert sum("FileScan" in line and "trade_dt" in line for line in plan.splitlines()) == 2
 
 
 IV_TOL = {"IV": (1e-6, 1e-9)}
