@@ -21,6 +21,7 @@ from ivory.operators import (
     portfolio,
     quality,
     records,
+    research,
     sketches,
     surface,
     timeseries,
@@ -366,6 +367,20 @@ def iv_realized_spread(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.iv_realized_spread(atm_iv_daily_change(spark, folder), realized_vol_21d(spark, folder))
 
 
+# ------------------------------------------------------------ volatility research
+
+def variance_index_30d(spark: SparkSession, folder: str) -> DataFrame:
+    return research.variance_index_30d(value_quotes(spark, folder), implied_forward(spark, folder))
+
+
+def iv_surface_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return research.iv_surface_factors(vol_surface_interpolation(spark, folder))
+
+
+def straddle_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return research.straddle_backtest(value_quotes(spark, folder))
+
+
 # ------------------------------------------------------------ positions
 
 def _held_quotes(spark: SparkSession, folder: str) -> DataFrame:

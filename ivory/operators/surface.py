@@ -183,10 +183,6 @@ def vol_surface_interpolation(fits: DataFrame, taus=TAUS, points=MONEYNESS_POINT
 
 # ---------------------------------------------------------------- SVI
 
-SVI_COLUMNS = ("underlying", "TRADE_DT", "EXP_DT", "DTE", "n_points", "a", "b", "rho", "m", "sigma",
-               "rmse_w", "converged")
-
-
 def svi_smile_calibration(valued: DataFrame) -> DataFrame:
     """Raw SVI total-variance smile per expiry (underlying, trade date, expiry).
 

@@ -179,25 +179,6 @@ def with_fair_value(df: DataFrame, convention: str = STANDARD, iv_col: str = "IV
     return with_measures(df, ("FAIRVALUE",), convention, iv_col)
 
 
-def with_greeks(df: DataFrame, measures=MEASURES[1:], convention: str = STANDARD,
-                iv_col: str = "IV") -> DataFrame:
-    return with_measures(df, measures, convention, iv_col)
-
-
-def fair_value_at(df: DataFrame, spot: str, vol: str, out: str, convention: str = STANDARD) -> DataFrame:
-    """FAIRVALUE with the spot and volatility taken from other columns.
-
-    Used by stress tests that reprice a quote under shocked inputs.
-    """
-    tmp = (df.withColumnRenamed("UNDLY_PRICE", "_orig_S") if spot != "UNDLY_PRICE" else df)
-    tmp = tmp.withColumn("UNDLY_PRICE", F.col(spot)) if spot != "UNDLY_PRICE" else tmp
-    priced = with_measures(tmp, ("FAIRVALUE",), convention, vol)
-    priced = priced.withColumnRenamed("FAIRVALUE", out)
-    if spot != "UNDLY_PRICE":
-        priced = priced.drop("UNDLY_PRICE").withColumnRenamed("_orig_S", "UNDLY_PRICE")
-    return priced
-
-
 # ---------------------------------------------------------------- reference SQL
 
 IMPLIED_VOL_SQL = f"WITH RECURSIVE {_s.implied_vol_ctes(False)} SELECT quote_id, RF_RATE, IV, IV_STATUS FROM ivq"
