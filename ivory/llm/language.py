@@ -43,14 +43,17 @@ def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     their number of documents, the most frequent first.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
+    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    if not counts:
+        return {}
     # Draws a third more than wanted, by chance; the sorted slice takes what is wanted.
-    drawn = F.abs(F.xxhash64("doc_id") % 1_000_000) * F.col("n") < 1_000_000 * SAMPLE_DOCUMENTS * 4 / 3
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE_DOCUMENTS * 4 / 3 / n)])
+    drawn = F.abs(F.xxhash64("doc_id") % 1_000_000) < 1_000_000 * share[F.col("lang")]
     start = F.struct(F.xxhash64("doc_id").alias("place"), F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-    rows = (known.join(counts, "lang").where(drawn).groupBy("lang", "n")
+    rows = (known.where(drawn).groupBy("lang")
             .agg(F.slice(F.sort_array(F.collect_list(start)), 1, SAMPLE_DOCUMENTS)["text"].alias("texts")).collect())
     return {row["lang"]: letters_only("\n".join(row["texts"])).encode()
-            for row in sorted(rows, key=lambda row: (-row["n"], row["lang"]))}
+            for row in sorted(rows, key=lambda row: (-counts[row["lang"]], row["lang"]))}
 
 
 class CompressionClassifier:
