@@ -26,8 +26,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: of which gets one number of copies. It bounds the rows that rounding sees
 #: for a source by its distinct document sizes times this number.
 CELLS = 256
+#: Cells of a source that are rounded together, about. Larger sources are dealt
+#: into parts, each of which may miss its share of the target by one light document.
+PART_CELLS = 2_000
 #: Newton steps end when every source's expected words are this near its target.
-TOLERANCE = 1e-3
+TOLERANCE = 1e-6
 MAX_STEPS = 60
 
 
@@ -77,9 +80,9 @@ def balance(cells: DataFrame, targets: DataFrame, repeats: int) -> DataFrame:
         F.col("target") <= 0, float("-inf"))
     state = materialise(
         targets.join(cells.groupBy("source_key").agg(
-            (F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("mean")), "source_key")
+            (F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("mean"), F.count("*").alias("cells")), "source_key")
         .where("source_size > 0").withColumn("tilt", F.coalesce(limit, F.lit(0.0))), "tilts")
-    keys = ["source_key", "source_size", "target", "mean", "tilt"]
+    keys = ["source_key", "source_size", "target", "mean", "cells", "tilt"]
     rate = _rate(F.col("tilt"), F.col("size"), F.col("mean"), repeats)
     words = F.col("n") * F.col("size")
     for _ in range(MAX_STEPS):
@@ -103,14 +106,14 @@ def round_to_copies(cells: DataFrame, tilts: DataFrame, repeats: int) -> DataFra
 
     Cells are taken from the heaviest to the lightest. Each gets its rate
     rounded up or down, whichever leaves the smaller running difference to the
-    target, so what remains in the end is about one light document.
+    expected words, so what remains in the end is about one light document.
     """
 
     def rounded(cells: pd.DataFrame) -> pd.DataFrame:
         words = cells["n"] * cells["size"]
         cells = cells.assign(words=words).sort_values(["words", "size", "cell"], ascending=[False, True, True])
         rate, words = cells["rate"].to_numpy(), cells["words"].to_numpy()
-        owed = cells["target"].iloc[0] - (rate * words).sum()
+        owed = 0.0
         copies = np.floor(rate)
         spare = (rate - copies) * words
         for i, (up, weight) in enumerate(zip((np.ceil(rate) > copies).tolist(), words.tolist())):
@@ -122,7 +125,8 @@ def round_to_copies(cells: DataFrame, tilts: DataFrame, repeats: int) -> DataFra
 
     rated = cells.where("size > 0").join(tilts, "source_key").withColumn(
         "rate", _rate(F.col("tilt"), F.col("size"), F.col("mean"), repeats))
-    return (rated.select("source_key", "size", "cell", "n", "rate", "target").groupBy("source_key")
+    part = F.pmod(F.xxhash64("size", "cell"), F.ceil(F.col("cells") / PART_CELLS))
+    return (rated.select("source_key", "size", "cell", "n", "rate", part.alias("part")).groupBy("source_key", "part")
             .applyInPandas(rounded, "source_key string, size long, cell int, copies int"))
 
 
