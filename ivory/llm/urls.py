@@ -6,6 +6,8 @@ from URLs whose verdict is known.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,9 +39,12 @@ class Rule:
     def text(self) -> str:
         return self.host + self.path
 
-    def fits(self) -> Column:
+    def covers(self) -> Column:
         host = F.col("host")
-        return ((host == self.host) | host.endswith("." + self.host)) & F.col("path").startswith(self.path)
+        return (host == self.host) | host.endswith("." + self.host)
+
+    def fits(self) -> Column:
+        return self.covers() & F.col("path").startswith(self.path)
 
 
 def with_parts(pages: DataFrame) -> DataFrame:
@@ -60,6 +65,16 @@ def with_rule(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         {"rule": F.col("_fit.rule"), "rule_verdict": F.col("_fit.verdict")}).drop("_fit")
 
 
+def is_blocked(rules: Sequence[Rule]) -> Column:
+    """What the rules say of a URL, as far as they do: 1 for blocked, 0 for not, null for nothing.
+
+    A rule that blocks one section of a host leaves the rest of the host alone.
+    """
+    spared = [rule.covers() for rule in rules if rule.verdict == "block" and rule.path != "/"]
+    return F.when(F.col("rule").isNotNull(), (F.col("rule_verdict") == "block").cast("double")).when(
+        functools.reduce(operator.or_, spared, F.lit(False)), 0.0)
+
+
 def _count(text: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{pattern}]", "")).cast("double")
 
@@ -87,14 +102,13 @@ def with_features(pages: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) to each row of ``pages``.
 
-    The longest fitting rule decides. The URLs that rules decide are the
-    labelled ones, from which the model learns to judge the others. Where they
-    all have one verdict or there are none, nothing can be learned and the
-    others are allowed. Existing columns of these names are replaced.
+    The longest fitting rule decides; the model judges URLs without one. It
+    learns from those that ``is_blocked`` labels. Where these all have one label
+    or there are none, nothing can be learned and URLs without a rule are
+    allowed. Existing columns of these names are replaced.
     """
     ruled = with_rule(with_parts(pages.drop("host", "path", "rule", "verdict")), rules)
-    labelled = ruled.where(F.col("rule").isNotNull()).select("url", "host", "path", (
-        F.col("rule_verdict") == "block").cast("double").alias("label"))
+    labelled = ruled.select("url", "host", "path", is_blocked(rules).alias("label")).where("label IS NOT NULL")
     known = labelled.agg(F.count("*").alias("n"), F.sum("label").alias("blocked")).first()
     columns = [*pages.drop("host", "path", "rule", "verdict").columns, "host", "path", "rule"]
     if not known["n"] or known["blocked"] in (0, known["n"]):

@@ -130,3 +130,12 @@ def test_longest_url_rule_decides(spark):
     found = {row["page_id"]: (row["host"], row["rule"]) for row in urls.judge_urls(pages, rules).collect()}
     assert found == {1: ("a.example.net", "example.net/en/"), 2: ("example.net", "net/"), 3: ("", None),
                      4: ("examplenet", None)}
+
+
+def test_blocking_a_section_spares_the_rest_of_its_host(spark):
+    rules = [urls.Rule("block", "net"), urls.Rule("block", "example.com", "/de/")]
+    pages = spark.createDataFrame([(i, f"http://{host}/{section}/{i}") for i, (host, section) in enumerate(
+        [("www.example.com", "de"), ("www.example.com", "en"), ("www.example.com", "fr"), ("www.example.net", "en")] * 40)],
+                                  "page_id long, url string")
+    for row in urls.judge_urls(pages, rules).collect():
+        assert row["verdict"] == ("allow" if row["page_id"] % 4 in (1, 2) else "block")
