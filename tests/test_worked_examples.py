@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from ivory.operators import arbitrage, portfolio
+from ivory.operators import arbitrage, market, portfolio
 
 QUOTE = ("underlying string, TRADE_DT date, EXP_DT date, TYPE string, STRIKE double, MID double, UNDLY_PRICE double, "
          "RF_RATE double, DIV_RATE double, DTE int, IV double, IV_STATUS string, DELTA double, GAMMA double, "
@@ -83,3 +83,19 @@ def test_parity_at_zero_rates(chain):
     assert gaps == {100.0: 1.0, 105.0: 8.0, 110.0: 8.0}
     forward, = arbitrage.implied_forward(chain).collect()
     assert (forward.parity_strike, forward.forward, forward.model_forward) == (110.0, 109.0, 101.0)
+
+
+def test_rate_conventions_by_hand(spark):
+    rows = spark.createDataFrame([(2.0, 3.0, 195), (2.0, 3.0, 32), (None, 3.0, 32)], "`1M` double, `12M` double, DTE int")
+    standard = [r.RF_RATE for r in market.risk_free_rate(rows).collect()]
+    literal = [r.RF_RATE for r in market.risk_free_rate(rows, market.LITERAL).collect()]
+    assert standard[0] == pytest.approx(0.025) and standard[2] is None  # half-way from 30 to 360 days
+    assert literal[1] == pytest.approx((2 - 27 * 30 / 330) / 100) and literal[2] is None
+
+
+def test_dividend_conventions_by_hand(spark):
+    rows = spark.createDataFrame([(21.0, 100.0, 365), (21.0, 100.0, 730), (21.0, 100.0, 0), (21.0, 0.0, 365),
+                                  (-300.0, 100.0, 100)], "divValue double, UNDLY_PRICE double, DTE int")
+    assert [r.DIV_RATE for r in market.dividend_rate(rows).collect()] == [21.0, 21.0, 21.0, 21.0, -300.0]
+    literal = [r.DIV_RATE for r in market.dividend_rate(rows, market.LITERAL).collect()]
+    assert literal[:3] == pytest.approx([0.21, 0.4641, 0.0]) and literal[3:] == [None, None]
