@@ -1,16 +1,15 @@
 """Find licence notices in texts and tell which licence family they belong to.
 
-A logistic regression over word pairs, trained on well-known notices and on
-paragraphs of the corpus itself, proposes a family for every paragraph. A
-proposal counts when the paragraph also has most of a notice of that family.
-Otherwise the paragraph is a licence notice of an unknown family.
+Notices may be wrapped over several lines, so neighbouring lines are also
+looked at together. Those that have most of a well-known notice's word pairs
+belong to its family. A logistic regression over word pairs finds notices of other licences.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -24,10 +23,17 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License.",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",
+        "See the License for the specific language governing permissions and limitations under the License.",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Released under the BSD License.",
     ),
@@ -43,24 +49,47 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License "
+        "for more details.",
+        "You should have received a copy of the GNU General Public License along with this program.",
     ),
     "mit": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software.",
     ),
 }
-NONE, UNKNOWN = "none", "unknown"
-#: Paragraphs of the corpus, about, that the model learns from as text without a licence.
-SAMPLE_PARAGRAPHS = 4_000
-#: Share of those paragraphs that may look like a notice when the threshold for unknown ones is set.
-FALSE_ALARMS = 0.001
-#: Share of a notice's word pairs that a paragraph must have to be confirmed.
+UNKNOWN = "unknown"
+#: Words without one of which a text has no notice.
+TERMS = (r"(?i)licen[cs]|lizen[sz]|copyright|copyleft|permission|permitted|redistribut|public\W+domain|"
+         r"creative\W+commons|gpl|\bcc\W+by\b|\bcc0")
+#: Lines of the corpus, about, that the model learns from as text without a notice.
+SAMPLE_LINES = 4_000
+#: Share of a notice's word pairs that a text must have to be confirmed.
 CONFIRMED = 0.7
 FEATURES = 1 << 14
 #: Parts of notices with so many words or more are examples, too.
 PART_WORDS = 4
+#: Neighbouring lines are looked at together up to these bounds, which hold the longest notice in narrow columns.
+WINDOW_LINES = 12
+WINDOW_CHARACTERS = 500
+#: Share of the sampled lines that may look like a notice when the threshold for unknown ones is set.
+FALSE_ALARMS = 0.001
+
+_WORDS = 4
+#: Neighbouring lines are looked at together up to these bounds, which hold the longest notice in narrow columns.
+WINDOW_LINES = 12
+WINDOW_CHARACTERS = 500
+#: Families that are left out of the model together, to learn how notices of unfamiliar licences score.
+FOLDS = (
+    ("bsd", "mit"),
+    ("cc-by", "cc-by-nc"),
+    ("apache", "gpl"),
+)
 
 _WORDS = "[^a-z0-9]+"
 
@@ -71,66 +100,108 @@ def _pairs(text: str) -> list[str]:
 
 
 def with_pairs(paragraphs: DataFrame) -> DataFrame:
-    """Add ``pairs``, the neighbouring words of ``paragraph``."""
-    words = RegexTokenizer(inputCol="paragraph", outputCol="_words", pattern=_WORDS)
-    return NGram(n=2, inputCol="_words", outputCol="pairs").transform(words.transform(paragraphs)).drop("_words")
+    """Add ``words`` of ``paragraph`` and ``pairs``, its neighbouring words."""
+    words = RegexTokenizer(inputCol="paragraph", outputCol="words", pattern=_WORDS)
+    return NGram(n=2, inputCol="words", outputCol="pairs").transform(words.transform(paragraphs))
 
 
-def _notice_share(family: str) -> Column:
-    """The largest share of a notice's word pairs that ``pairs`` has, over the family's notices."""
-    notices = [list(dict.fromkeys(_pairs(notice))) for notice in NOTICES[family]]
-    return F.greatest(*[F.size(F.array_intersect("pairs", F.array(*map(F.lit, n)))) / len(n) for n in notices],
-                      F.lit(0.0))
+def _best_notice() -> Column:
+    """``matched`` pairs and ``family`` of the notice that explains most of a paragraph, or null.
 
-
-def _examples() -> list[tuple[str, str]]:
-    """Every notice and every run of ``PART_WORDS`` or more of its words from its start or to its end."""
-    rows = []
+    Reads ``common``, those of its pairs that are in any notice.
+    """
+    found = []
     for family, notices in NOTICES.items():
-        for words in (notice.split() for notice in notices):
-            for n in range(PART_WORDS, len(words) + 1):
-                rows += [(" ".join(words[:n]), family), (" ".join(words[-n:]), family)]
-    return rows
+        for notice in notices:
+            pairs = sorted(set(_pairs(notice)))
+            matched = F.size(F.array_intersect("common", F.array(*map(F.lit, pairs))))
+            holds = matched >= CONFIRMED * len(pairs)
+            found.append(F.when(holds, F.struct(matched.alias("matched"), F.lit(family).alias("family"))))
+    return F.array_max(F.array(*found))
 
 
-def find_licences(docs: DataFrame) -> DataFrame:
-    """One row per licence notice in ``docs``: ``doc_id``, ``family``, ``score`` and the ``paragraph``.
+def with_family(paragraphs: DataFrame) -> DataFrame:
+    """Add ``best``, the well-known notice that a paragraph with ``words`` and ``pairs`` has, or null."""
+    known = sorted({pair for notices in NOTICES.values() for notice in notices for pair in _pairs(notice)})
+    return (paragraphs.withColumn("common", F.array_intersect("pairs", F.array(*map(F.lit, known))))
+            .withColumn("best", _best_notice()).drop("common"))
+
+
+def _parts(notice: str) -> list[str]:
+    """Every run of ``PART_WORDS`` or more words from the start of a notice or to its end."""
+    words = notice.split()
+    return [" ".join(part) for n in range(min(PART_WORDS, len(words)), len(words) + 1)
+            for part in (words[:n], words[-n:])]
 
-    Paragraphs are the lines of the whole text. ``family`` is ``unknown`` for
-    one that reads like a notice but has no known one's words. A null or empty
-    text has none, and repeated rows give repeated results.
-    """
-    families = sorted(NOTICES)
-    confirmed = {family: _notice_share(family) >= CONFIRMED for family in families}
-    paragraphs = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("paragraph"))
-    spark = docs.sparkSession
 
+def notice_model(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
+    """A model that tells notices from other text, and the score above which it is believed."""
     total = max(1, docs.count())
-    drawn = F.abs(F.xxhash64("doc_id") % 1_000_000) * total <= 1_000_000 * SAMPLE_PARAGRAPHS
-    sample = with_pairs(docs.where(drawn).select(
-        F.explode(F.slice(F.shuffle(F.split("text", "\n"), F.lit(1)), 1, 1)).alias("paragraph")))
-    plain = materialise(sample.where(~F.greatest(*confirmed.values())).select("pairs"), "plain")
-
-    labels = F.create_map(*[F.lit(x) for i, family in enumerate([NONE, *families]) for x in (family, float(i))])
-    notices = with_pairs(spark.createDataFrame(_examples(), "paragraph string, family string"))
-    examples = notices.select("pairs", labels[F.col("family")].alias("label")).union(
-        plain.select("pairs", F.lit(0.0).alias("label")))
+    drawn = F.abs(F.xxhash64("doc_id") % 1_000_000) * total <= 1_000_000 * SAMPLE_LINES
+    lines = docs.where(drawn).select(
+        F.explode(F.slice(F.shuffle(F.split("text", "\n"), F.lit(1)), 1, 1)).alias("paragraph"))
+    plain = materialise(with_family(hashed(lines)).where("best IS NULL").select(
+        "features", F.lit(0.0).alias("label")), "plain")
+    rows = [(part, 1.0) for notices in NOTICES.values() for notice in notices for part in _parts(notice)]
+    known = hashed(docs.sparkSession.createDataFrame(rows, "paragraph string, label double"))
+    model = LogisticRegression(regParam=0.001, maxIter=50).fit(known.select("features", "label").union(plain))
+    scores = model.transform(plain).select((1 - vector_to_array("probability")[0]).alias("score"))
+    return model, max(0.9, scores.agg(F.percentile("score", F.lit(1 - FALSE_ALARMS))).first()[0] or 0.0)
+
+
+def hashed(paragraphs: DataFrame) -> DataFrame:
+    """Add ``words``, ``pairs`` and the model's ``features`` to rows with a ``paragraph``."""
     hashing = HashingTF(inputCol="pairs", outputCol="features", numFeatures=FEATURES, binary=True)
-    model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=50).fit(hashing.transform(examples))
-
-    def scored(rows: DataFrame) -> DataFrame:
-        chances = vector_to_array("probability")
-        return model.transform(hashing.transform(rows)).withColumn("score", 1 - chances[0]).withColumn(
-            "guess", F.array_position(F.slice(chances, 2, len(families)), F.array_max(F.slice(
-                chances, 2, len(families)))).cast("int"))
-
-    usual = scored(plain).agg(F.percentile("score", F.lit(1 - FALSE_ALARMS))).first()[0] or 0.0
-    threshold = max(0.9, usual)
-    family = F.element_at(F.array(*map(F.lit, families)), F.col("guess"))
-    known = F.coalesce(*[F.when((family == name) & holds, name) for name, holds in confirmed.items()])
-    return (scored(with_pairs(paragraphs)).withColumn("family", F.when(F.col("score") >= 0.5, known))
-            .where(F.col("family").isNotNull() | (F.col("score") > threshold))
-            .select("doc_id", F.coalesce("family", F.lit(UNKNOWN)).alias("family"), "score", "paragraph"))
+    return hashing.transform(with_pairs(paragraphs))
+
+
+def windows(docs: DataFrame) -> DataFrame:
+    """Single lines and runs of neighbouring lines that may be a notice.
+
+    ``row`` tells rows of ``docs`` apart; ``first`` and ``last`` count lines with
+    a letter or digit in them.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[A-Za-z0-9]"))
+    texts = docs.where(F.col("text").rlike(TERMS)).select(
+        "doc_id", F.monotonically_increasing_id().alias("row"), lines.alias("lines"))
+    runs = F.transform("lines", lambda _, i: F.struct(
+        i.alias("first"), F.slice("lines", i + 1, WINDOW_LINES).alias("lines")))
+    starts = texts.select("doc_id", "row", F.explode(F.filter(
+        runs, lambda run: F.array_join(run["lines"], "\n").rlike(TERMS))).alias("run"))
+    parts = F.transform("run.lines", lambda _, i: F.struct(
+        (F.col("run.first") + i).alias("last"), F.array_join(F.slice("run.lines", 1, i + 1), "\n").alias("paragraph")))
+    return starts.select("doc_id", "row", "run.first", F.explode(F.filter(parts, lambda part: (
+        (part["last"] == F.col("run.first")) | (F.length(part["paragraph"]) <= WINDOW_CHARACTERS))
+        & part["paragraph"].rlike(TERMS))).alias("part")).select("doc_id", "row", "first", "part.*")
+
+
+def _without_overlaps(hits: Column) -> Column:
+    """Of ``hits``, best first, those that share no line with a better one."""
+    return F.aggregate(hits, F.slice(hits, 1, 0), lambda kept, hit: F.when(
+        F.exists(kept, lambda other: (other["first"] <= hit["last"]) & (hit["first"] <= other["last"])), kept)
+        .otherwise(F.concat(kept, F.array(hit))))
+
+
+def find_licences(docs: DataFrame) -> DataFrame:
+    """One row per licence notice in ``docs``: ``doc_id``, ``family``, ``score`` and the ``paragraph``.
+
+    A notice is a line of the text or several neighbouring ones. ``family`` is
+    ``unknown`` for one that reads like a notice but is no well-known one. A null
+    or empty text has none, and repeated rows give repeated results.
+    """
+    model, threshold = notice_model(docs)
+    other = vector_to_array("probability")[0]
+    scored = model.transform(with_family(hashed(windows(docs)))).withColumn("other", other)
+    # The notice that explains most words comes first, then the likeliest unknown one; of equals, the shortest.
+    hit = F.struct(F.coalesce(-F.col("best.matched"), F.lit(0)).alias("order"),
+                   F.when(F.col("best").isNull(), F.col("other")).alias("doubt"),
+                   F.length("paragraph").alias("length"), "first", "last",
+                   F.coalesce("best.family", F.lit(UNKNOWN)).alias("family"),
+                   (1 - F.col("other")).alias("score"), "paragraph")
+    hits = (scored.where(F.col("best").isNotNull() | (1 - F.col("other") > threshold))
+            .groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(hit)).alias("hits")))
+    return hits.select("doc_id", F.explode(_without_overlaps(F.col("hits"))).alias("hit")).select(
+        "doc_id", "hit.family", "hit.score", "hit.paragraph")
 
 
 def document_licences(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -140,3 +141,17 @@ def test_blocking_a_small_section_spares_the_rest_of_its_host(spark):
     assert all(verdicts[i] == "block" for i in verdicts if i % 5 in (0, 4))
     spared = [verdicts[i] == "allow" for i in verdicts if i % 5 in (1, 2, 3)]
     assert sum(spared) >= 0.9 * len(spared)  # the model judges these, from few examples
+
+
+
+
+def _licences(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [row["licences"] for row in licences.document_licences(rows).orderBy("doc_id").collect()]
+
+
+def test_wrapped_notices_are_judged_whole(spark):
+    notices = [(family, notice) for family in ("bsd", "gpl", "mit") for notice in licences.NOTICES[family]]
+    texts = ["Some words first\n" + textwrap.fill(notice, width, initial_indent="# ", subsequent_indent="# ") + "\nmore"
+             for _, notice in notices for width in (72, 40)]
+    assert _licences(spark, texts) == [family for family, _ in notices for _ in range(2)]
