@@ -63,6 +63,31 @@ NOTICES = {
         "portions of the Software.",
     ),
 }
+#: Sentences that speak of licences, rights or permission but are no notices.
+MENTIONS = (
+    "She lost her driving licence on the way to the station.",
+    "The restaurant has a licence to sell wine and beer.",
+    "He asked for permission to leave the table.",
+    "Smoking is not permitted in any part of the building.",
+    "The city gave the traders a license for the market under the bridge.",
+    "The license for this software costs forty euros a year.",
+    "They talked about copyright and the history of printing.",
+    "The court found that the copyright had expired in the year of the fire.",
+    "The pilot had to renew his license before the end of the month.",
+    "The land was redistributed among the people of the village.",
+    "All passengers need the permission of the captain to go on deck.",
+    "The company licensed its name to a maker of shoes.",
+    "Her first novel entered the public domain after seventy years.",
+    "Without a fishing license you may not use the lake in summer.",
+    "All rights reserved.",
+    "The terms of the licence were discussed at the meeting of the council.",
+    "Many people compare the GPL with the MIT license.",
+    "Copyright by the authors.",
+    "Taking pictures is permitted in the museum except in the main hall.",
+    "This program teaches children how to read, with the permission of their parents.",
+    "The state redistributes income through taxes.",
+    "He used the software under a license from his employer.",
+)
 UNKNOWN = "unknown"
 #: Words without one of which a text has no notice.
 TERMS = (r"(?i)licen[cs]|lizen[sz]|copyright|copyleft|permission|permitted|redistribut|public\W+domain|"
@@ -77,13 +102,6 @@ PART_WORDS = 4
 #: Neighbouring lines are looked at together up to these bounds, which hold the longest notice in narrow columns.
 WINDOW_LINES = 12
 WINDOW_CHARACTERS = 500
-#: Share of the sampled lines that may look like a notice when the threshold for unknown ones is set.
-FALSE_ALARMS = 0.001
-
-_WORDS = 4
-#: Neighbouring lines are looked at together up to these bounds, which hold the longest notice in narrow columns.
-WINDOW_LINES = 12
-WINDOW_CHARACTERS = 500
 #: Families that are left out of the model together, to learn how notices of unfamiliar licences score.
 FOLDS = (
     ("bsd", "mit"),
@@ -134,19 +152,42 @@ def _parts(notice: str) -> list[str]:
             for part in (words[:n], words[-n:])]
 
 
+def _best_cut(notices: list[float], others: list[float]) -> float:
+    """The score, an even chance at least, that best parts notices from other text."""
+    cuts = sorted({0.5, *(score for score in others if score > 0.5)})
+    return max(cuts, key=lambda cut: sum(x > cut for x in notices) / len(notices)
+               - sum(x > cut for x in others) / len(others))
+
+
 def notice_model(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
-    """A model that tells notices from other text, and the score above which it is believed."""
+    """A model that tells notices from other text, and the score above which it is believed.
+
+    That score is set on notices of licences and on mentions that a model has
+    not learned from. It doesn't depend on what notices ``docs`` has: only lines
+    that cannot be notices are taken from there.
+    """
+    spark = docs.sparkSession
     total = max(1, docs.count())
     drawn = F.abs(F.xxhash64("doc_id") % 1_000_000) * total <= 1_000_000 * SAMPLE_LINES
     lines = docs.where(drawn).select(
         F.explode(F.slice(F.shuffle(F.split("text", "\n"), F.lit(1)), 1, 1)).alias("paragraph"))
-    plain = materialise(with_family(hashed(lines)).where("best IS NULL").select(
-        "features", F.lit(0.0).alias("label")), "plain")
-    rows = [(part, 1.0) for notices in NOTICES.values() for notice in notices for part in _parts(notice)]
-    known = hashed(docs.sparkSession.createDataFrame(rows, "paragraph string, label double"))
-    model = LogisticRegression(regParam=0.001, maxIter=50).fit(known.select("features", "label").union(plain))
-    scores = model.transform(plain).select((1 - vector_to_array("probability")[0]).alias("score"))
-    return model, max(0.9, scores.agg(F.percentile("score", F.lit(1 - FALSE_ALARMS))).first()[0] or 0.0)
+    plain = materialise(hashed(lines.where(~F.col("paragraph").rlike(TERMS))).select(
+        "features", F.lit(0.0).alias("label"), F.lit(-1).alias("fold"), F.lit(False).alias("whole")), "plain")
+    rows = [(part, 1.0, fold, part == notice) for fold, families in enumerate(FOLDS) for family in families
+            for notice in NOTICES[family] for part in _parts(notice)]
+    rows += [(mention, 0.0, i % len(FOLDS), True) for i, mention in enumerate(MENTIONS)]
+    known = hashed(spark.createDataFrame(rows, "paragraph string, label double, fold int, whole boolean")).select(
+        plain.columns)
+    examples = known.union(plain).coalesce(1).cache()
+    regression = LogisticRegression(regParam=0.001, maxIter=50)
+    scores = {0.0: [], 1.0: []}
+    for fold in range(len(FOLDS)):
+        model = regression.fit(examples.where(F.col("fold") != fold))
+        for row in model.transform(examples.where((F.col("fold") == fold) & F.col("whole"))).collect():
+            scores[row["label"]].append(float(row["probability"][1]))
+    model = regression.fit(examples)
+    examples.unpersist()
+    return model, _best_cut(scores[1.0], scores[0.0])
 
 
 def hashed(paragraphs: DataFrame) -> DataFrame:

@@ -155,3 +155,8 @@ def test_wrapped_notices_are_judged_whole(spark):
     texts = ["Some words first\n" + textwrap.fill(notice, width, initial_indent="# ", subsequent_indent="# ") + "\nmore"
              for _, notice in notices for width in (72, 40)]
     assert _licences(spark, texts) == [family for family, _ in notices for _ in range(2)]
+
+
+def test_common_notices_of_unlisted_licences_are_found(spark):
+    texts = ["Some words first.\nLicensed under the Eclipse Public License, version 2.0.", "red green blue\nsun and moon"]
+    assert _licences(spark, texts * 100) == ["unknown", ""] * 100
