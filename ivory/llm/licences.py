@@ -1,8 +1,9 @@
 """Find licence notices in texts and tell which licence family they belong to.
 
 Notices may be wrapped over several lines, so neighbouring lines are also
-looked at together. Those that have most of a well-known notice's word pairs
-belong to its family. A logistic regression over word pairs finds notices of other licences.
+looked at together. Those that have most of a well-known notice's word pairs,
+and the licence's name where the notice has it, belong to its family. A
+logistic regression over word pairs finds notices of other licences.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ from ivory.llm.tables import materialise
 
 #: Notices that projects put into their files and pages, by licence family.
 NOTICES = {
+    "agpl": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation",
+    ),
     "apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -45,6 +51,24 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
     ),
+    "cc-by-nc-nd": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+        "License.",
+        "Licensed under CC BY-NC-ND 4.0.",
+    ),
+    "cc-by-nc-sa": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
+        "License.",
+        "Licensed under CC BY-NC-SA 4.0.",
+    ),
+    "cc-by-nd": (
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+    ),
+    "cc-by-sa": (
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-SA 4.0.",
+    ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -54,6 +78,11 @@ NOTICES = {
         "for more details.",
         "You should have received a copy of the GNU General Public License along with this program.",
     ),
+    "lgpl": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation",
+    ),
     "mit": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -62,6 +91,26 @@ NOTICES = {
         "The above copyright notice and this permission notice shall be included in all copies or substantial "
         "portions of the Software.",
     ),
+    "mpl": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License, version 2.0.",
+    ),
+}
+#: How the words of a text name a licence. A notice that names its licence is confirmed only where the text does, too.
+NAMES = {
+    "agpl": "gnu affero",
+    "apache": "the apache",
+    "bsd": "(a|the) bsd",
+    "cc-by": r"(attribution|cc by) \d",
+    "cc-by-nc": r"(attribution|cc by) (noncommercial|non commercial|nc) \d",
+    "cc-by-nc-nd": "(attribution|cc by) (noncommercial|non commercial|nc) (noderiv|no deriv|nd )",
+    "cc-by-nc-sa": "(attribution|cc by) (noncommercial|non commercial|nc) (sharealike|share alike|sa )",
+    "cc-by-nd": "(attribution|cc by) (noderiv|no deriv|nd )",
+    "cc-by-sa": "(attribution|cc by) (sharealike|share alike|sa )",
+    "gpl": "gnu general",
+    "lgpl": "gnu (lesser|library)",
+    "mit": "the mit",
+    "mpl": "mozilla public",
 }
 #: Sentences that speak of licences, rights or permission but are no notices.
 MENTIONS = (
@@ -105,8 +154,8 @@ WINDOW_CHARACTERS = 500
 #: Families that are left out of the model together, to learn how notices of unfamiliar licences score.
 FOLDS = (
     ("bsd", "mit"),
-    ("cc-by", "cc-by-nc"),
-    ("apache", "gpl"),
+    ("cc-by", "cc-by-nc", "cc-by-nc-nd", "cc-by-nc-sa", "cc-by-nd", "cc-by-sa", "mpl"),
+    ("agpl", "apache", "gpl", "lgpl"),
 )
 
 _WORDS = "[^a-z0-9]+"
@@ -126,7 +175,8 @@ def with_pairs(paragraphs: DataFrame) -> DataFrame:
 def _best_notice() -> Column:
     """``matched`` pairs and ``family`` of the notice that explains most of a paragraph, or null.
 
-    Reads ``common``, those of its pairs that are in any notice.
+    Reads ``named``, the families whose licence the paragraph names, and
+    ``common``, those of its pairs that are in any notice.
     """
     found = []
     for family, notices in NOTICES.items():
@@ -134,15 +184,23 @@ def _best_notice() -> Column:
             pairs = sorted(set(_pairs(notice)))
             matched = F.size(F.array_intersect("common", F.array(*map(F.lit, pairs))))
             holds = matched >= CONFIRMED * len(pairs)
+            if _names(family, notice):
+                holds = F.array_contains("named", family) & holds
             found.append(F.when(holds, F.struct(matched.alias("matched"), F.lit(family).alias("family"))))
     return F.array_max(F.array(*found))
 
 
+def _names(family: str, text: str) -> bool:
+    return re.search(rf"\b{NAMES[family]}", re.sub(_WORDS, " ", text.lower())) is not None
+
+
 def with_family(paragraphs: DataFrame) -> DataFrame:
     """Add ``best``, the well-known notice that a paragraph with ``words`` and ``pairs`` has, or null."""
     known = sorted({pair for notices in NOTICES.values() for notice in notices for pair in _pairs(notice)})
-    return (paragraphs.withColumn("common", F.array_intersect("pairs", F.array(*map(F.lit, known))))
-            .withColumn("best", _best_notice()).drop("common"))
+    text = F.array_join("words", " ")
+    named = F.array_compact(F.array(*[F.when(text.rlike(rf"\b{name}"), family) for family, name in NAMES.items()]))
+    return (paragraphs.withColumns({"common": F.array_intersect("pairs", F.array(*map(F.lit, known))), "named": named})
+            .withColumn("best", _best_notice()).drop("common", "named"))
 
 
 def _parts(notice: str) -> list[str]:

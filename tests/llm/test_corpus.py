@@ -160,3 +160,11 @@ def test_wrapped_notices_are_judged_whole(spark):
 def test_common_notices_of_unlisted_licences_are_found(spark):
     texts = ["Some words first.\nLicensed under the Eclipse Public License, version 2.0.", "red green blue\nsun and moon"]
     assert _licences(spark, texts * 100) == ["unknown", ""] * 100
+
+
+def test_close_licences_are_told_apart(spark):
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    gnu = "This work is licensed under the GNU {}General Public License, version 3."
+    texts = [creative.format(""), creative.format("-ShareAlike"), creative.format("-NonCommercial-ShareAlike"),
+             gnu.format(""), gnu.format("Lesser "), gnu.format("Affero "), "This work is licensed under the GNU Free Documentation License, version 1.3."]
+    assert _licences(spark, texts) == ["cc-by", "cc-by-sa", "cc-by-nc-sa", "gpl", "lgpl", "agpl", "unknown"]
