@@ -16,7 +16,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The model learns from about so many labelled URLs, drawn by their hash, or from all if there are fewer.
+from ivory.llm.tables import materialise
+
+#: The trees are fitted to about so many labelled URLs, drawn by their hash, or to all if there are fewer.
+#: Suffix statistics count all labelled URLs.
 SAMPLE_URLS = 20_000
 TREES = 20
 DEPTH = 4
@@ -113,16 +116,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     columns = [*pages.drop("host", "path", "rule", "verdict").columns, "host", "path", "rule"]
     if not known["n"] or known["blocked"] in (0, known["n"]):
         return ruled.select(*columns, F.coalesce("rule_verdict", F.lit("allow")).alias("verdict"))
-    sample = with_features(labelled.where(
-        F.abs(F.xxhash64("url") % 1_000_000) * known["n"] <= 1_000_000 * SAMPLE_URLS))
     average = known["blocked"] / known["n"]
-    suffixes = sample.groupBy("suffix").agg(
+    suffixes = materialise(with_features(labelled).groupBy("suffix").agg(
         ((F.sum("label") + PRIOR_URLS * average) / (F.count("*") + PRIOR_URLS)).alias("suffix_blocked"),
-        (F.count("*") / min(known["n"], SAMPLE_URLS)).alias("suffix_share"))
+        (F.count("*") / known["n"]).alias("suffix_share")), "suffixes")
+    sample = with_features(labelled.where(
+        F.abs(F.xxhash64("url") % 1_000_000) * known["n"] <= 1_000_000 * SAMPLE_URLS))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
     def assembled(urls: DataFrame) -> DataFrame:
-        return assembler.transform(urls.join(F.broadcast(suffixes), "suffix", "left").fillna(
+        return assembler.transform(urls.join(suffixes, "suffix", "left").fillna(
             {"suffix_blocked": average, "suffix_share": 0.0}))
 
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(assembled(sample).select("features", "label"))

@@ -143,6 +143,14 @@ def test_blocking_a_small_section_spares_the_rest_of_its_host(spark):
     assert sum(spared) >= 0.9 * len(spared)  # the model judges these, from few examples
 
 
+def test_suffixes_are_counted_over_all_labelled_urls(spark, monkeypatch):
+    monkeypatch.setattr(urls, "SAMPLE_URLS", 60)
+    rules = [urls.Rule("block" if i % 2 else "allow", f"a.site{i:02}.com") for i in range(40)]
+    pages = spark.createDataFrame([(n, f"http://{'b' if n < 40 else 'a'}.site{n % 40:02}.com/{n * 7919 % 9000 + 1000}")
+                                   for n in range(1640)], "page_id long, url string")
+    found = {row["page_id"]: row["verdict"] for row in urls.judge_urls(pages, rules).where("page_id < 40").collect()}
+    assert found == {n: "block" if n % 2 else "allow" for n in range(40)}
+
 
 
 def _licences(spark, texts):
