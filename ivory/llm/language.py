@@ -38,7 +38,8 @@ def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     """Sample text of each language in ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     At most ``SAMPLE_DOCUMENTS`` documents of a language, those whose hashed
-    ``doc_id`` is smallest, give their first ``SAMPLE_CHARACTERS`` characters.
+    ``doc_id`` is smallest, give ``SAMPLE_CHARACTERS`` characters each, from a
+    place anywhere in the text, as many texts open with the same words.
     Rows with a null text or language are left out. Languages come in order of
     their number of documents, the most frequent first.
     """
@@ -49,9 +50,12 @@ def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     # Draws a third more than wanted, by chance; the sorted slice takes what is wanted.
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE_DOCUMENTS * 4 / 3 / n)])
     drawn = F.abs(F.xxhash64("doc_id") % 1_000_000) < 1_000_000 * share[F.col("lang")]
-    start = F.struct(F.xxhash64("doc_id").alias("place"), F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+    # Another hash than the one that draws documents, whose remainders are alike for all drawn ones.
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1)
+    part = F.struct(F.xxhash64("doc_id").alias("place"),
+                    F.substring("text", start.cast("int") + 1, SAMPLE_CHARACTERS).alias("text"))
     rows = (known.where(drawn).groupBy("lang")
-            .agg(F.slice(F.sort_array(F.collect_list(start)), 1, SAMPLE_DOCUMENTS)["text"].alias("texts")).collect())
+            .agg(F.slice(F.sort_array(F.collect_list(part)), 1, SAMPLE_DOCUMENTS)["text"].alias("texts")).collect())
     return {row["lang"]: letters_only("\n".join(row["texts"])).encode()
             for row in sorted(rows, key=lambda row: (-counts[row["lang"]], row["lang"]))}
 

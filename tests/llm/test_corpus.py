@@ -152,6 +152,12 @@ def test_suffixes_are_counted_over_all_labelled_urls(spark, monkeypatch):
     assert found == {n: "block" if n % 2 else "allow" for n in range(40)}
 
 
+def test_language_samples_come_from_whole_texts(spark):
+    text = "shared opening words " * 40 + "haus und garten " * 200
+    labelled = spark.createDataFrame([(i, text, "de") for i in range(30)], "doc_id long, text string, lang string")
+    sample = language.language_samples(labelled)["de"]
+    assert sample.count(b"garten") > sample.count(b"opening")
+
 
 def _licences(spark, texts):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
