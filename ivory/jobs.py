@@ -19,10 +19,15 @@ from ivory.operators import (
     clean,
     market,
     portfolio,
+    positions,
     quality,
+    reconcile,
     records,
     research,
+    risk,
+    settlement,
     sketches,
+    smoothing,
     surface,
     timeseries,
     valuation,
@@ -31,7 +36,7 @@ from ivory.operators.chains import chain_depth_filter as _chain_depth_filter
 from ivory.plans import loads, pipeline
 from ivory.sources.tables import DIVIDENDS, POSITIONS, QUOTES, RATES, read_inputs, read_table
 from ivory.sources.files import write_table
-from ivory.sources.workspace import scratch_path
+from ivory.sources.workspace import materialise, scratch_path
 
 _ID = ("quote_id", "received_at")
 
@@ -349,6 +354,28 @@ def approx_distinct_contracts(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_contracts(prepare_quotes(spark, folder))
 
 
+def settlement_prices(spark: SparkSession, folder: str) -> DataFrame:
+    valued = value_quotes(spark, folder).select(*settlement.CONTRACT, "DTE", "UNDLY_PRICE", "MID", "RF_RATE", "DIV_RATE",
+                                                "IV", "IV_STATUS")
+    return settlement.settlement_prices(_quotes(spark, folder), materialise(valued, "valued-quotes"))
+
+
+def convention_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.convention_reconciliation(*read_inputs(spark, folder))
+
+
+def arbitrage_free_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return smoothing.arbitrage_free_prices(value_quotes(spark, folder)).drop("discount")
+
+
+def implied_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    return smoothing.implied_probabilities(smoothing.arbitrage_free_prices(value_quotes(spark, folder)))
+
+
+def full_curve_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return smoothing.full_curve_rates(prepare_quotes(spark, folder), clean_rate_curve(spark, folder))
+
+
 # ------------------------------------------------------------ volatility time series
 
 def atm_iv_daily_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,6 +442,24 @@ def greek_pnl_explain(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.greek_pnl_explain(_positions(spark, folder), _valued_held_quotes(spark, folder))
 
 
+def portfolio_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.portfolio_value_at_risk(_positions(spark, folder), _valued_held_quotes(spark, folder),
+                                        _quotes(spark, folder))
+
+
+def position_valuation_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.position_valuation_gaps(_positions(spark, folder), position_market_value(spark, folder),
+                                             prepare_quotes(spark, folder).select("TRADE_DT"))
+
+
+def offsetting_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.offsetting_positions(_positions(spark, folder))
+
+
+def expiry_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.expiry_settlement(_positions(spark, folder), _quotes(spark, folder))
+
+
 # ------------------------------------------------------------ table loads
 
 def end_to_end(spark: SparkSession, folder: str) -> DataFrame:

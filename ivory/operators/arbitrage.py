@@ -149,7 +149,7 @@ _PAIRS = """pairs AS (
          avg(CASE WHEN TYPE = 'C' THEN MID END) AS call_mid, avg(CASE WHEN TYPE = 'P' THEN MID END) AS put_mid,
          avg(CASE WHEN TYPE = 'C' THEN RF_RATE END) AS r, avg(CASE WHEN TYPE = 'C' THEN DIV_RATE END) AS q,
          avg(CASE WHEN TYPE = 'C' THEN UNDLY_PRICE END) AS S, min(DTE) / 365e0 AS T
-  FROM prepared WHERE TYPE IN ('C', 'P')
+  FROM prepared WHERE TYPE IN ('C', 'P') AND STRIKE IS NOT NULL
   GROUP BY ALL
   HAVING count(CASE WHEN TYPE = 'C' THEN 1 END) > 0 AND count(CASE WHEN TYPE = 'P' THEN 1 END) > 0
 )"""

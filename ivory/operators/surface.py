@@ -207,9 +207,9 @@ def svi_smile_calibration(valued: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_VALUED = f"WITH RECURSIVE {_s.valued_ctes(False)}"
+VALUED = f"WITH RECURSIVE {_s.valued_ctes(False)}"
 
-CHAIN_SUMMARY_SQL = f"""{_VALUED}
+CHAIN_SUMMARY_SQL = f"""{VALUED}
 SELECT underlying, TRADE_DT, EXP_DT, TYPE, count(*) AS n_quotes, count(DISTINCT STRIKE) AS n_strikes,
        min(STRIKE) AS min_strike, max(STRIKE) AS max_strike, min(IV) AS min_iv, max(IV) AS max_iv,
        avg(CASE WHEN IV_STATUS = 'ok' THEN 1e0 ELSE 0e0 END) AS ok_share
@@ -224,9 +224,9 @@ ATM_TERM_SQL = f"""atm AS (
   WHERE rn_ = 1
 )"""
 
-ATM_VOL_TERM_STRUCTURE_SQL = f"{_VALUED}, {ATM_TERM_SQL} SELECT * FROM atm"
+ATM_VOL_TERM_STRUCTURE_SQL = f"{VALUED}, {ATM_TERM_SQL} SELECT * FROM atm"
 
-VOL_SKEW_25_DELTA_SQL = f"""{_VALUED},
+VOL_SKEW_25_DELTA_SQL = f"""{VALUED},
 per AS (
   SELECT underlying, TRADE_DT, EXP_DT, TYPE, STRIKE, avg(IV) AS iv,
          avg(DELTA / (POS_SIZE * MULTIPLIER)) AS ud
@@ -244,7 +244,7 @@ SELECT c.underlying, c.TRADE_DT, c.EXP_DT, c.STRIKE AS call_strike, p.STRIKE AS
        c.iv AS call_iv, p.iv AS put_iv, c.iv - p.iv AS risk_reversal
 FROM c JOIN p USING (underlying, TRADE_DT, EXP_DT)"""
 
-MONEYNESS_DTE_GRID_SQL = f"""{_VALUED},
+MONEYNESS_DTE_GRID_SQL = f"""{VALUED},
 b AS (
   SELECT *, CASE WHEN m >= 1.2 THEN 1.2e0 WHEN m >= 1.1 THEN 1.1e0 WHEN m >= 1.03 THEN 1.03e0
                  WHEN m >= 0.97 THEN 0.97e0 WHEN m >= 0.9 THEN 0.9e0 WHEN m >= 0.8 THEN 0.8e0
@@ -257,7 +257,7 @@ SELECT underlying, TYPE, m_lo, dte_lo, count(*) AS n_quotes,
        avg(CASE WHEN IV_STATUS = 'ok' THEN IV END) AS mean_iv
 FROM b WHERE m_lo IS NOT NULL GROUP BY ALL"""
 
-TOP_VEGA_QUOTES_SQL = f"""{_VALUED},
+TOP_VEGA_QUOTES_SQL = f"""{VALUED},
 d AS (SELECT DISTINCT {_s.VALUED_COLS} FROM valued WHERE IV_STATUS = 'ok'),
 r AS (SELECT *, row_number() OVER (PARTITION BY underlying, TRADE_DT ORDER BY VEGA DESC, quote_id, RF_RATE) AS rk
       FROM d)
@@ -284,15 +284,15 @@ SMILE_FIT_SQL = """fits AS (
   GROUP BY ALL
 )"""
 
-_PTS = """pts AS (
+POINTS_SQL = """pts AS (
   SELECT underlying, TRADE_DT, EXP_DT, DTE, IV, ln(STRIKE / UNDLY_PRICE) AS x
   FROM valued WHERE IV_STATUS = 'ok' AND STRIKE > 0 AND UNDLY_PRICE > 0
 )"""
 
-SMILE_QUADRATIC_FIT_SQL = f"""{_VALUED}, {_PTS}, {SMILE_FIT_SQL}
+SMILE_QUADRATIC_FIT_SQL = f"""{VALUED}, {POINTS_SQL}, {SMILE_FIT_SQL}
 SELECT underlying, TRADE_DT, EXP_DT, DTE, n_points, a, b, c, rmse FROM fitted"""
 
-VOL_SURFACE_INTERPOLATION_SQL = f"""{_VALUED}, {_PTS}, {SMILE_FIT_SQL},
+VOL_SURFACE_INTERPOLATION_SQL = f"""{VALUED}, {POINTS_SQL}, {SMILE_FIT_SQL},
 taus AS (SELECT * FROM (VALUES (30), (91), (182)) t(tau)),
 ms AS (SELECT * FROM (VALUES (0.9e0), (1.0e0), (1.1e0)) t(m)),
 lo AS (
