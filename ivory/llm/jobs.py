@@ -7,8 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ivory.llm import copies, language, licences, mixing, nearcopies, nearest, packing, personal, urls, wordpieces
-from ivory.llm.tables import EMBEDDINGS, PAGES, documents
+from ivory.llm import (
+    copies,
+    language,
+    licences,
+    mixing,
+    nearcopies,
+    nearest,
+    packing,
+    personal,
+    phrases,
+    resampling,
+    sentencepieces,
+    urls,
+    wordpieces,
+)
+from ivory.llm.tables import BENCHMARK, EMBEDDINGS, PAGES, documents
 from ivory.sources.tables import read_table
 
 
@@ -80,3 +94,18 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def count_word_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """How many word pieces each document has."""
     return wordpieces.count_pieces(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most notably."""
+    return phrases.collocations(documents(spark, folder))
+
+
+def round_trip_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as SentencePiece tokens, and the text these give back."""
+    return sentencepieces.encode_and_decode(documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they read like the benchmark's texts."""
+    return resampling.resample(documents(spark, folder), read_table(spark, folder, BENCHMARK))

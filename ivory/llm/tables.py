@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ivory.sources.tables import read_table
-from ivory.sources.workspace import scratch_path
+from ivory.sources.workspace import materialise
 
+BENCHMARK = "benchmark"
 DOCUMENTS = "documents"
 EMBEDDINGS = "embeddings"
 PAGES = "pages"
@@ -16,12 +17,4 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, DOCUMENTS)
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new table under ``spark.checkpoint.dir`` and read it back.
-
-    Later steps then read the written rows instead of computing them again, and
-    a lost executor costs only the tasks it was running.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["BENCHMARK", "DOCUMENTS", "EMBEDDINGS", "PAGES", "documents", "materialise"]
