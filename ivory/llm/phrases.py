@@ -1,12 +1,10 @@
 """Find words that stand together more often than chance would have them.
 
-Texts are cut into shards where they are read, and never shuffled. Each shard is
-indexed over its words to count phrases; counts are then added up across shards.
-A phrase can only be frequent if all its words and word pairs are, so shards are
-asked three times: for their words, for pairs of frequent words, and for longer
-phrases made up of frequent pairs. The table of shards is joined with what was
-found frequent in each; that side is far smaller, so Spark can broadcast it while
-it is below its threshold.
+Texts are cut into shards where they are read. Each shard is indexed over its
+words to count phrases; counts are then added up across shards. A phrase can only
+be frequent if all pairs of neighbouring words in it are, and few pairs are. So
+shards first exchange short hashes of their pairs to learn which may be frequent
+anywhere, and then send only phrases made up of those.
 """
 
 from __future__ import annotations
@@ -16,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +24,13 @@ from ivory.llm.wordindex import BREAK, WordIndex
 
 #: Words that one shard holds, about.
 SHARD_WORDS = 2_000_000
+#: Words of the corpus for each task that adds up hashed pairs, about.
+OWNER_WORDS = 4_000_000
 #: Lower-cases A-Z and makes everything that ends a piece a full stop.
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 
 SHARD = "shard long, lang string, text binary, words array<string>, counts array<int>"
-COUNTED = "shard long, lang string, phrase string, count long"
+COUNTED = "lang string, phrase string, count long"
 
 
 @dataclass(frozen=True)
@@ -81,80 +82,99 @@ def word_shards(docs: DataFrame) -> DataFrame:
     return materialise(texts.mapInPandas(_word_shards, SHARD), "word-shards")
 
 
-def _kept(text: np.ndarray, keep: np.ndarray) -> np.ndarray:
-    """``text`` with breaks for what isn't kept, and no two breaks in a row."""
-    text = np.where(keep, text, BREAK)
-    return text[(text != BREAK) | (np.roll(text, 1) != BREAK)]
+def _pair_keys(lang: str, words: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """64-bit hashes of pairs of a shard's words, equal for equal pairs of a language in every shard."""
+    hashes = np.array([xxhash.xxh3_64_intdigest(f"{lang} {word}") for word in words], dtype=np.uint64)
+    mixed = (hashes * np.uint64(0x9E3779B97F4A7C15))[first] ^ hashes[second]
+    return mixed * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _pairs(text: np.ndarray, words: np.ndarray, frequent: np.ndarray) -> pd.DataFrame:
-    """Pairs of frequent words in one shard."""
-    is_frequent = np.zeros(len(words), dtype=bool)
-    is_frequent[frequent] = True
-    index = WordIndex(_kept(text, is_frequent[text]), 2)
-    single, phrases = index.words()
-    parent, first, grown = index.grow(phrases, to_left=True)
-    second = single[parent]
-    return pd.DataFrame({"pair": first.astype(np.int64) << 32 | second, "phrase": words[first] + " " + words[second],
-                         "count": grown.size})
+def _sent_pairs(owners: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """For each shard and owner of hashes: those of the shard's pairs, 32 bits each, and how often they occur."""
 
-
-def _longer(longest: int) -> Callable[[np.ndarray, np.ndarray, np.ndarray], pd.DataFrame]:
-    """Phrases of three words and more in one shard, made up of frequent pairs."""
-
-    def find(text: np.ndarray, words: np.ndarray, frequent: np.ndarray) -> pd.DataFrame:
-        pairs = text.astype(np.int64) << 32 | np.roll(text, -1)
-        begins = np.isin(pairs, frequent)
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard, lang, text, words in zip(*(batch[c] for c in ("shard", "lang", "text", "words"))):
+                index = WordIndex(np.frombuffer(text, dtype=np.int32), 2)
+                single, phrases = index.words()
+                parent, first, pairs = index.grow(phrases, to_left=True)
+                keys = _pair_keys(lang, np.array(["", *words], dtype=object), first, single[parent])
+                owner, short = keys % np.uint64(owners), (keys >> np.uint64(32)).astype(np.uint32)
+                order = np.argsort(owner, kind="stable")
+                cuts = np.searchsorted(owner[order], np.arange(owners + 1, dtype=np.uint64))
+                short, counts = short[order], pairs.size[order].astype(np.int32)
+                rows = [(shard, i, short[lo:hi].tobytes(), counts[lo:hi].tobytes())
+                        for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
+                yield pd.DataFrame(rows, columns=["shard", "owner", "keys", "counts"])
+
+    return send
+
+
+def _frequent_keys(least_count: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """For each shard, its hashes at one owner that occur often enough over all shards."""
+
+    def answer(sent: pd.DataFrame) -> pd.DataFrame:
+        keys = [np.frombuffer(k, dtype=np.uint32) for k in sent["keys"]]
+        counts = np.concatenate([np.frombuffer(c, dtype=np.int32) for c in sent["counts"]])
+        every, which = np.unique(np.concatenate(keys), return_inverse=True)
+        frequent = every[np.bincount(which, weights=counts) >= least_count]
+        return sent[["shard", "owner"]].assign(frequent=[k[np.isin(k, frequent)].tobytes() for k in keys])
+
+    return answer
+
+
+def _phrases(owners: int, longest: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """All phrases of a shard that are made up of possibly frequent pairs."""
+
+    def find(lang: str, text: np.ndarray, words: np.ndarray, known: list[tuple[int, bytes]]) -> pd.DataFrame:
+        keys = _pair_keys(lang, words, text, np.roll(text, -1))
+        frequent = np.concatenate([np.frombuffer(k, dtype=np.uint32).astype(np.uint64) * np.uint64(owners) + np.uint64(owner)
+                                   for owner, k in known])
+        begins = np.isin((keys >> np.uint64(32)) * np.uint64(owners) + keys % np.uint64(owners), frequent)
+        begins &= (text != BREAK) & (np.roll(text, -1) != BREAK)
         ends = np.roll(begins, 1)
-        # A word between two pairs, only one of which is frequent, ends one stretch or begins another.
+        # Each stretch of such pairs is followed by a break.
         keep = np.stack([ends | begins, ends & ~begins], axis=1).ravel()
-        stretches = np.stack([text, np.zeros_like(text)], axis=1).ravel()[keep]
-        index = WordIndex(stretches, longest)
+        index = WordIndex(np.stack([text, np.full_like(text, BREAK)], axis=1).ravel()[keep], longest)
         single, phrases = index.words()
         names, found = words[single], []
         for length in range(2, longest + 1):
             to_left = length % 2 == 0
             parent, word, phrases = index.grow(phrases, to_left)
             names = words[word] + " " + names[parent] if to_left else names[parent] + " " + words[word]
-            if length > 2:
-                found.append(pd.DataFrame({"phrase": names, "count": phrases.size}))
-        return pd.concat(found)
-
-    return find
-
-
-def _per_shard(shards: DataFrame, frequent: DataFrame, find: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``find`` to each shard and the array ``frequent`` has for it."""
+            found.append(pd.DataFrame({"phrase": names, "count": phrases.size}))
+        return pd.concat(found).assign(lang=lang)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for shard, lang, text, words, known in zip(*(batch[c] for c in ("shard", "lang", "text", "words", "frequent"))):
-                found = find(np.frombuffer(text, dtype=np.int32), np.array(["", *words], dtype=object), np.asarray(known))
-                yield found.assign(shard=shard, lang=lang)
+            for lang, text, words, known in zip(*(batch[c] for c in ("lang", "text", "words", "known"))):
+                yield find(lang, np.frombuffer(text, dtype=np.int32), np.array(["", *words], dtype=object),
+                           [(k["owner"], k["frequent"]) for k in known])
 
-    return shards.join(frequent, "shard").select("shard", "lang", "text", "words", "frequent").mapInPandas(search, schema)
+    return search
 
 
 def frequent_phrases(shards: DataFrame, longest: int, least_count: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``count`` of every phrase that occurs at least ``least_count`` times in its language.
+    """``lang``, ``phrase`` and ``count`` of every phrase of two words and more that occurs at least
+    ``least_count`` times in its language, and of the words in them.
 
-    Occurrences may overlap. Words count as phrases.
+    Occurrences may overlap. Hashes only rule phrases out; all counts are exact.
     """
-    def summed(counted: DataFrame) -> DataFrame:
-        return (counted.groupBy("lang", "phrase").agg(F.sum("count").cast("long").alias("count"))
-                .where(F.col("count") >= least_count))
-
-    words = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "word")).select(
-        "shard", "lang", (F.col("at") + 1).alias("at"), F.col("word.words").alias("phrase"), F.col("word.counts").alias("count"))
-    single = materialise(summed(words), "frequent-words")
-    known = words.join(single.select("lang", "phrase"), ["lang", "phrase"]).groupBy("shard").agg(
-        F.collect_list("at").alias("frequent"))
-    pairs = materialise(_per_shard(shards, known, _pairs, COUNTED + ", pair long"), "word-pairs")
-    double = materialise(summed(pairs), "frequent-pairs")
-    known = pairs.join(double.select("lang", "phrase"), ["lang", "phrase"]).groupBy("shard").agg(
-        F.collect_list("pair").alias("frequent"))
-    more = summed(_per_shard(shards, known, _longer(longest), COUNTED))
-    return single.union(double).union(materialise(more, "longer-phrases"))
+    size = shards.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    owners = size // 4 // OWNER_WORDS + 1
+    sent = shards.select("shard", "lang", "text", "words").mapInPandas(
+        _sent_pairs(owners), "shard long, owner long, keys binary, counts binary")
+    known = (sent.groupBy("owner").applyInPandas(_frequent_keys(least_count), "shard long, owner long, frequent binary")
+             .where(F.octet_length("frequent") > 0)
+             .groupBy("shard").agg(F.collect_list(F.struct("owner", "frequent")).alias("known")))
+    found = shards.select("shard", "lang", "text", "words").join(known.hint("merge"), "shard").select(
+        "lang", "text", "words", "known").mapInPandas(_phrases(owners, longest), COUNTED)
+    phrases = materialise(found.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+                          .where(F.col("count") >= least_count), "frequent-phrases")
+    needed = phrases.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
+    words = shards.select("lang", F.inline(F.arrays_zip(F.col("words").alias("phrase"), F.col("counts").alias("count"))))
+    single = words.join(needed, ["lang", "phrase"]).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    return phrases.union(materialise(single, "word-counts"))
 
 
 def cut_score() -> Column:
