@@ -13,7 +13,7 @@ import functools
 import hashlib
 import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pandas as pd
@@ -26,6 +26,32 @@ SPACE = "▁"
 STRETCHES, NEIGHBOURS = 1 << 19, 1 << 18
 
 
+class _Rights(dict):
+    """Whether merging the joint text of two pieces gives the same two, by the right one."""
+
+    def __init__(self, fits: Callable[[str, str], bool], left: str):
+        super().__init__()
+        self._fits, self._left = fits, left
+
+    def __missing__(self, right: str) -> bool:
+        self[right] = fits = self._fits(self._left, right)
+        return fits
+
+
+class _Stretches(dict):
+    """Results for stretches of text, each found once until there are too many."""
+
+    def __init__(self, encode: Callable[[str], tuple[tuple[int, ...], str]]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, text: str) -> tuple[tuple[int, ...], str]:
+        if len(self) >= STRETCHES:
+            self.clear()
+        self[text] = found = self._encode(text)
+        return found
+
+
 class PieceCodec:
     """Encodes and decodes with a SentencePiece BPE model with byte fallback.
 
@@ -45,19 +71,24 @@ class PieceCodec:
         self._byte_ids = sorted(self._bytes, key=self._bytes.get)
         if len(self._bytes) < 256 or model.decode(model.encode(" a  Ａ ")) != " a  Ａ ":
             raise ValueError("the model changes texts or cannot encode every byte")
-        self._fits = functools.lru_cache(maxsize=NEIGHBOURS)(self._fits)
-        self._encode_stretch = functools.lru_cache(maxsize=STRETCHES)(self._encode_stretch)
+        self._raw = [self._bytes.get(i) or piece.encode() for i, piece in enumerate(self.pieces)]
+        self._encoded = _Stretches(self._encode_stretch)
+        self._beside: dict[str, _Rights] = {}
+        self._known = 0
         # A piece that merging never arrives at cannot be part of a result.
-        reached = {piece for piece in self._ids if len(piece) == 1 or self._merged(piece) == [piece]}
+        reached = {piece: piece for piece in self._score if len(piece) == 1 or self._merged(piece) == [piece]}
         self._automaton = ahocorasick.Automaton()
-        self._shorter = {}
+        self._longest, self._shorter = {}, {}
         for piece in reached:
-            if len(piece) > 1:
-                self._automaton.add_word(piece, piece)
-                self._shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 1, -1) if piece[:n] in reached), piece[0])
+            self._automaton.add_word(piece, piece)
+            begins = [reached.get(piece[:n]) for n in range(1, len(piece) + 1)]
+            self._shorter[piece] = next(filter(None, begins[-2::-1]), None)
+            for n in range(len(piece)):
+                self._longest[piece[:n + 1]] = next(filter(None, begins[n::-1]), None)
+        self._reach = max(map(len, reached))
         self._automaton.make_automaton()
         # No piece goes on with a space after another character, or holds a line break, so texts can be cut there.
-        joined = {a + b for piece in self._ids for a, b in zip(piece, piece[1:])}
+        joined = {a + b for piece in self._score for a, b in zip(piece, piece[1:])}
         if any(pair[1] == SPACE != pair[0] or "\n" in pair for pair in joined):
             raise ValueError("the model has pieces that reach over words or lines")
         self._stretches = re.compile(f"\\n+|{SPACE}*[^{SPACE}\\n]+|{SPACE}+")
@@ -82,29 +113,38 @@ class PieceCodec:
 
     def _fits(self, left: str, right: str) -> bool:
         """Whether merging leaves these two pieces side by side."""
+        self._known += 1
         return self._merged(left + right) == [left, right]
 
+    def _match(self, text: str, at: int) -> str:
+        """The longest piece that the text goes on with, or a character that the model lacks."""
+        ahead = text[at:at + self._reach]
+        return self._longest.get(ahead[:self._automaton.longest_prefix(ahead)]) or ahead[0]
+
     def _encode_stretch(self, text: str) -> tuple[tuple[int, ...], str]:
         """Ids of a stretch that no piece reaches out of, also written out."""
-        longest = list(text)
-        for end, piece in self._automaton.iter(text):
-            longest[end + 1 - len(piece)] = piece  # matches come by their ends, so a longer one comes later
-        failed = bytearray(len(text) + 1)
+        if self._known > NEIGHBOURS:
+            self._beside, self._known = {}, 0
+        failed: set[int] = set()
         pieces: list[str] = []
-        at, piece = 0, longest[0]
+        at, piece, rights = 0, self._match(text, 0), None
         while True:
             end = at + len(piece)
-            if not failed[end] and (not pieces or self._fits(pieces[-1], piece)):
+            if (rights is None or rights[piece]) and end not in failed:
                 pieces.append(piece)
                 if end == len(text):
                     break
-                at, piece = end, longest[end]
+                rights = self._beside.get(piece)
+                if rights is None:
+                    rights = self._beside[piece] = _Rights(self._fits, piece)
+                at, piece = end, self._match(text, end)
                 continue
             piece = self._shorter.get(piece)
             while piece is None:
-                failed[at] = True
+                failed.add(at)
                 last = pieces.pop()
                 at, piece = at - len(last), self._shorter.get(last)
+                rights = self._beside[pieces[-1]] if pieces else None
         try:
             ids = tuple(map(self._ids.__getitem__, pieces))
         except KeyError:  # a character that the model lacks
@@ -116,15 +156,13 @@ class PieceCodec:
         """Token ids of the whole text, and the same as decimal text joined by commas."""
         if not text:
             return [], ""
-        found = [self._encode_stretch(s) for s in self._stretches.findall(SPACE + text.replace(" ", SPACE))]
-        return list(itertools.chain.from_iterable(ids for ids, _ in found)), ",".join([written for _, written in found])
+        stretches = self._stretches.findall(SPACE + text.replace(" ", SPACE))
+        ids, written = zip(*map(self._encoded.__getitem__, stretches))
+        return list(itertools.chain.from_iterable(ids)), ",".join(written)
 
     def decode(self, ids: list[int]) -> str:
         """The text that token ids stand for, without the space put before it."""
-        if self._bytes.keys().isdisjoint(ids):
-            text = "".join(map(self.pieces.__getitem__, ids))
-        else:
-            text = b"".join([self._bytes.get(i) or self.pieces[i].encode() for i in ids]).decode(errors="replace")
+        text = b"".join(map(self._raw.__getitem__, ids)).decode(errors="replace")
         return text.removeprefix(SPACE).replace(SPACE, " ")
 
 
