@@ -23,7 +23,7 @@ from ivory.llm.tables import materialise
 from ivory.llm.wordindex import BREAK, WordIndex
 
 #: Words that one shard holds, about.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 #: Words of the corpus for each task that adds up hashed pairs, about.
 OWNER_WORDS = 4_000_000
 #: Lower-cases A-Z and makes everything that ends a piece a full stop.
@@ -97,7 +97,7 @@ def _sent_pairs(owners: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
             for shard, lang, text, words in zip(*(batch[c] for c in ("shard", "lang", "text", "words"))):
                 index = WordIndex(np.frombuffer(text, dtype=np.int32), 2)
                 single, phrases = index.words()
-                parent, first, pairs = index.grow(phrases, to_left=True)
+                parent, first, pairs = index.grow(phrases, to_left=True, last=True)
                 keys = _pair_keys(lang, np.array(["", *words], dtype=object), first, single[parent])
                 owner, short = keys % np.uint64(owners), (keys >> np.uint64(32)).astype(np.uint32)
                 order = np.argsort(owner, kind="stable")
@@ -140,7 +140,7 @@ def _phrases(owners: int, longest: int) -> Callable[[Iterator[pd.DataFrame]], It
         names, found = words[single], []
         for length in range(2, longest + 1):
             to_left = length % 2 == 0
-            parent, word, phrases = index.grow(phrases, to_left)
+            parent, word, phrases = index.grow(phrases, to_left, last=length == longest)
             names = words[word] + " " + names[parent] if to_left else names[parent] + " " + words[word]
             found.append(pd.DataFrame({"phrase": names, "count": phrases.size}))
         return pd.concat(found).assign(lang=lang)

@@ -14,8 +14,8 @@ BREAK = 0
 class Phrases(NamedTuple):
     """Phrases as intervals of equal ``size`` among the suffixes and among the reversed prefixes of the text."""
 
-    forward: np.ndarray
-    backward: np.ndarray
+    forward: np.ndarray | None
+    backward: np.ndarray | None
     size: np.ndarray
 
 
@@ -27,12 +27,15 @@ class Side:
         while reach < depth:
             pairs = rank * (rank.max() + 1) + np.roll(rank, -reach)
             rank, reach = np.unique(pairs, return_inverse=True)[1], 2 * reach
-        order = np.argsort(rank, kind="stable")
         #: The word before each suffix.
-        self.before = text[order - 1]
-        #: Where the suffix that begins with that word lies.
-        self.to_front = np.empty(len(text), dtype=np.int64)
-        self.to_front[np.argsort(self.before, kind="stable")] = np.arange(len(text))
+        self.before = text[np.argsort(rank, kind="stable") - 1]
+
+    @cached_property
+    def to_front(self) -> np.ndarray:
+        """Where the suffix lies that begins with the word before each suffix."""
+        places = np.empty(len(self.before), dtype=np.int32)
+        places[np.argsort(self.before, kind="stable")] = np.arange(len(self.before))
+        return places
 
 
 class WordIndex:
@@ -58,9 +61,11 @@ class WordIndex:
         found = np.flatnonzero(counts[1:]) + 1
         return found, Phrases(starts[found], starts[found], counts[found])
 
-    def grow(self, phrases: Phrases, to_left: bool) -> tuple[np.ndarray, np.ndarray, Phrases]:
+    def grow(self, phrases: Phrases, to_left: bool, last: bool = False) -> tuple[np.ndarray, np.ndarray, Phrases]:
         """All phrases with one word more on one side: the phrase grown from, the word, and the result.
 
+        The ``last`` phrases have a size only and can't be grown further.
+
         The words next to a phrase stand in its interval of the transform. The
         ones that are equal lead to one interval there, and their place among all
         of them gives the interval on the other side.
@@ -75,8 +80,10 @@ class WordIndex:
         first = np.flatnonzero(np.diff(key[order], prepend=-1))
         size = np.diff(first, append=len(order))
         parent, place = parent[order[first]], place[order[first]]
-        grown_there = there[parent] + first - (ends - phrases.size)[parent]
-        grown = (side.to_front[place], grown_there) if to_left else (grown_there, side.to_front[place])
         word = side.before[place]
         whole = word != BREAK
+        if last:
+            return parent[whole], word[whole], Phrases(None, None, size[whole])
+        grown_there = there[parent] + first - (ends - phrases.size)[parent]
+        grown = (side.to_front[place], grown_there) if to_left else (grown_there, side.to_front[place])
         return parent[whole], word[whole], Phrases(grown[0][whole], grown[1][whole], size[whole])
