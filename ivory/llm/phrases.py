@@ -123,13 +123,17 @@ def _frequent_keys(least_count: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return answer
 
 
-def _phrases(owners: int, longest: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _phrases(owners: int, longest: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """All phrases of a shard that are made up of possibly frequent pairs."""
 
-    def find(lang: str, text: np.ndarray, words: np.ndarray, known: list[tuple[int, bytes]]) -> pd.DataFrame:
+    def find(shard: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        if shard.empty or known.empty:
+            return pd.DataFrame(columns=["lang", "phrase", "count"])
+        lang, words = shard["lang"][0], np.array(["", *shard["words"][0]], dtype=object)
+        text = np.frombuffer(shard["text"][0], dtype=np.int32)
         keys = _pair_keys(lang, words, text, np.roll(text, -1))
         frequent = np.concatenate([np.frombuffer(k, dtype=np.uint32).astype(np.uint64) * np.uint64(owners) + np.uint64(owner)
-                                   for owner, k in known])
+                                   for owner, k in zip(known["owner"], known["frequent"])])
         begins = np.isin((keys >> np.uint64(32)) * np.uint64(owners) + keys % np.uint64(owners), frequent)
         begins &= (text != BREAK) & (np.roll(text, -1) != BREAK)
         ends = np.roll(begins, 1)
@@ -145,13 +149,7 @@ def _phrases(owners: int, longest: int) -> Callable[[Iterator[pd.DataFrame]], It
             found.append(pd.DataFrame({"phrase": names, "count": phrases.size}))
         return pd.concat(found).assign(lang=lang)
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, text, words, known in zip(*(batch[c] for c in ("lang", "text", "words", "known"))):
-                yield find(lang, np.frombuffer(text, dtype=np.int32), np.array(["", *words], dtype=object),
-                           [(k["owner"], k["frequent"]) for k in known])
-
-    return search
+    return find
 
 
 def frequent_phrases(shards: DataFrame, longest: int, least_count: int) -> DataFrame:
@@ -165,10 +163,10 @@ def frequent_phrases(shards: DataFrame, longest: int, least_count: int) -> DataF
     sent = shards.select("shard", "lang", "text", "words").mapInPandas(
         _sent_pairs(owners), "shard long, owner long, keys binary, counts binary")
     known = (sent.groupBy("owner").applyInPandas(_frequent_keys(least_count), "shard long, owner long, frequent binary")
-             .where(F.octet_length("frequent") > 0)
-             .groupBy("shard").agg(F.collect_list(F.struct("owner", "frequent")).alias("known")))
-    found = shards.select("shard", "lang", "text", "words").join(known.hint("merge"), "shard").select(
-        "lang", "text", "words", "known").mapInPandas(_phrases(owners, longest), COUNTED)
+             .where(F.octet_length("frequent") > 0))
+    # Grouped so that a task holds one shard at a time.
+    found = shards.select("shard", "lang", "text", "words").groupBy("shard").cogroup(known.groupBy("shard")).applyInPandas(
+        _phrases(owners, longest), COUNTED)
     phrases = materialise(found.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
                           .where(F.col("count") >= least_count), "frequent-phrases")
     needed = phrases.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
