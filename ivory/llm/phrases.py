@@ -2,8 +2,8 @@
 
 Texts are cut into shards where they are read. Each shard is indexed over its
 words to count phrases; counts are then added up across shards. A phrase can only
-be frequent if all pairs of neighbouring words in it are, and few pairs are. So
-shards first exchange short hashes of their pairs to learn which may be frequent
+be frequent if all runs of two and three words in it are, and few runs are. So
+shards first exchange short hashes of these to learn which may be frequent
 anywhere, and then send only phrases made up of those.
 """
 
@@ -20,12 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ivory.llm.tables import materialise
-from ivory.llm.wordindex import BREAK, WordIndex
+from ivory.llm.wordindex import BREAK, Phrases, WordIndex
 
 #: Words that one shard holds, about.
 SHARD_WORDS = 1_000_000
-#: Words of the corpus for each task that adds up hashed pairs, about.
-OWNER_WORDS = 4_000_000
+#: Words of the corpus for each task that adds up hashed runs, about.
+OWNER_WORDS = 2_000_000
+#: Runs of up to so many words are told apart before any phrase is sent.
+SIFTED = 3
 #: Lower-cases A-Z and makes everything that ends a piece a full stop.
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 
@@ -82,27 +84,58 @@ def word_shards(docs: DataFrame) -> DataFrame:
     return materialise(texts.mapInPandas(_word_shards, SHARD), "word-shards")
 
 
-def _pair_keys(lang: str, words: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """64-bit hashes of pairs of a shard's words, equal for equal pairs of a language in every shard."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(f"{lang} {word}") for word in words], dtype=np.uint64)
-    mixed = (hashes * np.uint64(0x9E3779B97F4A7C15))[first] ^ hashes[second]
-    return mixed * np.uint64(0xD6E8FEB86659FD93)
+class _Names:
+    """Phrases of a shard as 64-bit hashes, which equal phrases of a language share in every shard.
 
+    A hash adds up those of the words, each times a power of ``STEP`` for its place,
+    so it can be made from that of the phrase without its first or last word.
+    """
+
+    STEP = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, lang: str, words: np.ndarray, owners: int):
+        self.words = np.array([xxhash.xxh3_64_intdigest(f"{lang} {word}") for word in words], dtype=np.uint64)
+        self._owners = np.uint64(owners)
+
+    def grown(self, hashes: np.ndarray, word: np.ndarray, length: int, to_left: bool) -> np.ndarray:
+        """Hashes of phrases that now have ``length`` words, one more than before."""
+        if to_left:
+            return self.words[word] + self.STEP * hashes
+        return hashes + self.words[word] * np.prod(np.full(length - 1, self.STEP))
+
+    def short(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The owner of each hash, and 32 bits of it."""
+        return hashes % self._owners, (hashes >> np.uint64(32)).astype(np.uint32)
+
+    def among(self, hashes: np.ndarray, known: pd.DataFrame) -> np.ndarray:
+        """Whether each hash is one of those that owners sent back."""
+        owner, short = self.short(hashes)
+        sent = [np.frombuffer(keys, dtype=np.uint32).astype(np.uint64) * self._owners + np.uint64(owner)
+                for owner, keys in zip(known["owner"], known["frequent"])]
+        return np.isin(short * self._owners + owner, np.concatenate(sent))
+
+
+def _sent_runs(owners: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """For each shard and owner: hashes of the shard's runs of words, 32 bits each, and how often they occur."""
 
-def _sent_pairs(owners: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """For each shard and owner of hashes: those of the shard's pairs, 32 bits each, and how often they occur."""
+    def runs(lang: str, text: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        names, index = _Names(lang, words, owners), WordIndex(text, SIFTED)
+        word, phrases = index.words()
+        hashes, found = names.words[word], []
+        for length in range(2, SIFTED + 1):
+            parent, word, phrases = index.grow(phrases, to_left=True, last=length == SIFTED)
+            hashes = names.grown(hashes[parent], word, length, to_left=True)
+            found.append((*names.short(hashes), phrases.size.astype(np.int32)))
+        owner, short, counts = map(np.concatenate, zip(*found))
+        return owner, short, counts
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard, lang, text, words in zip(*(batch[c] for c in ("shard", "lang", "text", "words"))):
-                index = WordIndex(np.frombuffer(text, dtype=np.int32), 2)
-                single, phrases = index.words()
-                parent, first, pairs = index.grow(phrases, to_left=True, last=True)
-                keys = _pair_keys(lang, np.array(["", *words], dtype=object), first, single[parent])
-                owner, short = keys % np.uint64(owners), (keys >> np.uint64(32)).astype(np.uint32)
+                owner, short, counts = runs(lang, np.frombuffer(text, dtype=np.int32), np.array(["", *words], dtype=object))
                 order = np.argsort(owner, kind="stable")
                 cuts = np.searchsorted(owner[order], np.arange(owners + 1, dtype=np.uint64))
-                short, counts = short[order], pairs.size[order].astype(np.int32)
+                short, counts = short[order], counts[order]
                 rows = [(shard, i, short[lo:hi].tobytes(), counts[lo:hi].tobytes())
                         for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
                 yield pd.DataFrame(rows, columns=["shard", "owner", "keys", "counts"])
@@ -124,29 +157,31 @@ def _frequent_keys(least_count: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 
 def _phrases(owners: int, longest: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """All phrases of a shard that are made up of possibly frequent pairs."""
+    """All phrases of a shard that are made up of possibly frequent runs."""
 
     def find(shard: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         if shard.empty or known.empty:
             return pd.DataFrame(columns=["lang", "phrase", "count"])
         lang, words = shard["lang"][0], np.array(["", *shard["words"][0]], dtype=object)
         text = np.frombuffer(shard["text"][0], dtype=np.int32)
-        keys = _pair_keys(lang, words, text, np.roll(text, -1))
-        frequent = np.concatenate([np.frombuffer(k, dtype=np.uint32).astype(np.uint64) * np.uint64(owners) + np.uint64(owner)
-                                   for owner, k in zip(known["owner"], known["frequent"])])
-        begins = np.isin((keys >> np.uint64(32)) * np.uint64(owners) + keys % np.uint64(owners), frequent)
-        begins &= (text != BREAK) & (np.roll(text, -1) != BREAK)
+        names, after = _Names(lang, words, owners), np.roll(text, -1)
+        begins = names.among(names.grown(names.words[after], text, 2, to_left=True), known) & (text != BREAK) & (after != BREAK)
         ends = np.roll(begins, 1)
-        # Each stretch of such pairs is followed by a break.
+        # Each stretch of frequent pairs is followed by a break.
         keep = np.stack([ends | begins, ends & ~begins], axis=1).ravel()
         index = WordIndex(np.stack([text, np.full_like(text, BREAK)], axis=1).ravel()[keep], longest)
-        single, phrases = index.words()
-        names, found = words[single], []
+        word, phrases = index.words()
+        hashes, written, found = names.words[word], words[word], []
         for length in range(2, longest + 1):
             to_left = length % 2 == 0
             parent, word, phrases = index.grow(phrases, to_left, last=length == longest)
-            names = words[word] + " " + names[parent] if to_left else names[parent] + " " + words[word]
-            found.append(pd.DataFrame({"phrase": names, "count": phrases.size}))
+            hashes = names.grown(hashes[parent], word, length, to_left)
+            if length <= SIFTED:
+                frequent = names.among(hashes, known)
+                parent, word, hashes = parent[frequent], word[frequent], hashes[frequent]
+                phrases = Phrases(*(x if x is None else x[frequent] for x in phrases))
+            written = words[word] + " " + written[parent] if to_left else written[parent] + " " + words[word]
+            found.append(pd.DataFrame({"phrase": written, "count": phrases.size}))
         return pd.concat(found).assign(lang=lang)
 
     return find
@@ -161,7 +196,7 @@ def frequent_phrases(shards: DataFrame, longest: int, least_count: int) -> DataF
     size = shards.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     owners = size // 4 // OWNER_WORDS + 1
     sent = shards.select("shard", "lang", "text", "words").mapInPandas(
-        _sent_pairs(owners), "shard long, owner long, keys binary, counts binary")
+        _sent_runs(owners), "shard long, owner long, keys binary, counts binary")
     known = (sent.groupBy("owner").applyInPandas(_frequent_keys(least_count), "shard long, owner long, frequent binary")
              .where(F.octet_length("frequent") > 0))
     # Grouped so that a task holds one shard at a time.
