@@ -23,7 +23,7 @@ from ivory.llm.tables import materialise
 from ivory.llm.wordindex import BREAK, Phrases, WordIndex
 
 #: Words that one shard holds, about.
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
 #: Words of the corpus for each task that adds up hashed runs, about.
 OWNER_WORDS = 2_000_000
 #: Runs of up to so many words are told apart before any phrase is sent.
