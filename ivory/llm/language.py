@@ -75,9 +75,11 @@ class CompressionClassifier:
 
     def classify(self, text: str | None) -> tuple[str, float]:
         """The language of the whole text, and by what share its size is below the runner-up's."""
-        data = letters_only(text or "").encode("utf-8", "replace")
-        if not self.languages or not data.strip():
+        letters = letters_only(text or "")
+        # Fractions and superscripts are left, but they aren't letters.
+        if not self.languages or not any(map(str.isalpha, letters)):
             return UNDETERMINED, 0.0
+        data = letters.encode("utf-8", "replace")
         blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
         sizes = [sum(len(c.compress(block)) for block in blocks) for c in self._compressors]
         best, *others = sorted(range(len(sizes)), key=sizes.__getitem__)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from ivory.llm.tables import materialise
 
-#: The trees are fitted to about so many labelled URLs, drawn by their hash, or to all if there are fewer.
-#: Suffix statistics count all labelled URLs.
+#: The trees are fitted to about so many labelled rows, or to all if there are fewer. A label of which few
+#: would be drawn gives ``LEAST_SAMPLE`` rows, or all it has. Suffix statistics count all labelled rows.
 SAMPLE_URLS = 20_000
+LEAST_SAMPLE = 200
 TREES = 20
 DEPTH = 4
 #: Suffix statistics count so many imagined URLs of average verdict, which keeps rare suffixes near the mean.
@@ -108,20 +109,24 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     The longest fitting rule decides; the model judges URLs without one. It
     learns from those that ``is_blocked`` labels. Where these all have one label
     or there are none, nothing can be learned and URLs without a rule are
-    allowed. Existing columns of these names are replaced.
+    allowed. Existing columns of these names are replaced, all others kept.
+    Repeated rows are judged alike, and an empty table stays empty.
     """
-    ruled = with_rule(with_parts(pages.drop("host", "path", "rule", "verdict")), rules)
+    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    # Held together, the rows' own columns can't clash with what is worked out on the way.
+    ruled = with_rule(with_parts(pages.select("url", F.struct(*kept).alias("page"))), rules)
     labelled = ruled.select("url", "host", "path", is_blocked(rules).alias("label")).where("label IS NOT NULL")
     known = labelled.agg(F.count("*").alias("n"), F.sum("label").alias("blocked")).first()
-    columns = [*pages.drop("host", "path", "rule", "verdict").columns, "host", "path", "rule"]
+    columns = [F.col("page")[c].alias(c) for c in kept] + [F.col(c) for c in ("host", "path", "rule")]
     if not known["n"] or known["blocked"] in (0, known["n"]):
         return ruled.select(*columns, F.coalesce("rule_verdict", F.lit("allow")).alias("verdict"))
     average = known["blocked"] / known["n"]
     suffixes = materialise(with_features(labelled).groupBy("suffix").agg(
         ((F.sum("label") + PRIOR_URLS * average) / (F.count("*") + PRIOR_URLS)).alias("suffix_blocked"),
         (F.count("*") / known["n"]).alias("suffix_share")), "suffixes")
-    sample = with_features(labelled.where(
-        F.abs(F.xxhash64("url") % 1_000_000) * known["n"] <= 1_000_000 * SAMPLE_URLS))
+    share = {label: min(1.0, max(SAMPLE_URLS / known["n"], LEAST_SAMPLE / n))
+             for label, n in ((1.0, known["blocked"]), (0.0, known["n"] - known["blocked"]))}
+    sample = with_features(materialise(labelled.sampleBy("label", share, seed=1), "url-sample"))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
     def assembled(urls: DataFrame) -> DataFrame:

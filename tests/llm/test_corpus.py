@@ -77,9 +77,9 @@ def test_near_copies_match_comparing_all_pairs(docs):
 def test_language_is_told_from_samples(spark):
     samples = {"en": b"the house and the garden with the old tree ", "de": b"das haus und der garten mit dem alten baum "}
     rows = spark.createDataFrame([(1, "the old tree and the house"), (2, "der garten und das haus"), (3, None),
-                                  (4, "123 !")], "doc_id long, text string")
+                                  (4, "123 !"), (5, "½ ² 7")], "doc_id long, text string")
     found = {row["doc_id"]: row["lang_pred"] for row in language.identify_language(rows, samples).collect()}
-    assert found == {1: "en", 2: "de", 3: "und", 4: "und"}
+    assert found == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
 
 
 def test_search_matches_all_products(spark):
@@ -143,6 +143,19 @@ def test_blocking_a_small_section_spares_the_rest_of_its_host(spark):
     assert sum(spared) >= 0.9 * len(spared)  # the model judges these, from few examples
 
 
+def test_hot_urls_and_clashing_columns(spark, monkeypatch):
+    monkeypatch.setattr(urls, "SAMPLE_URLS", 40)
+    monkeypatch.setattr(urls, "LEAST_SAMPLE", 20)
+    rules = [urls.Rule("block", "net"), urls.Rule("allow", "org")]
+    hosts = ["a.net"] * 500 + ["b.org"] * 500 + ["c.com"]
+    pages = spark.createDataFrame([(i, f"http://{host}/", i, "kept", -i, "old") for i, host in enumerate(hosts)],
+                                  "page_id long, url string, features long, suffix string, prediction long, verdict string")
+    rows = urls.judge_urls(pages, rules).collect()
+    assert len(rows) == len(hosts) and all((r.features, r.suffix, r.prediction) == (r.page_id, "kept", -r.page_id) for r in rows)
+    assert {(r.host, r.verdict) for r in rows if r.rule} == {("a.net", "block"), ("b.org", "allow")}
+    assert urls.judge_urls(pages.limit(0), rules).count() == 0
+
+
 def test_suffixes_are_counted_over_all_labelled_urls(spark, monkeypatch):
     monkeypatch.setattr(urls, "SAMPLE_URLS", 60)
     rules = [urls.Rule("block" if i % 2 else "allow", f"a.site{i:02}.com") for i in range(40)]
