@@ -206,7 +206,7 @@ def frequent_phrases(shards: DataFrame, longest: int, least_count: int) -> DataF
                           .where(F.col("count") >= least_count), "frequent-phrases")
     needed = phrases.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
     words = shards.select("lang", F.inline(F.arrays_zip(F.col("words").alias("phrase"), F.col("counts").alias("count"))))
-    single = words.join(needed, ["lang", "phrase"]).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    single = words.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).join(needed, ["lang", "phrase"], "left_semi")
     return phrases.union(materialise(single, "word-counts"))
 
 
