@@ -23,6 +23,7 @@ from ivory.operators import (
     quality,
     reconcile,
     records,
+    regimes,
     research,
     risk,
     settlement,
@@ -396,6 +397,14 @@ def iv_realized_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ volatility research
 
+def volatility_regimes(spark: SparkSession, folder: str) -> DataFrame:
+    return regimes.volatility_regimes(atm_iv_daily_change(spark, folder))
+
+
+def volatility_comovement(spark: SparkSession, folder: str) -> DataFrame:
+    return regimes.volatility_comovement(materialise(atm_iv_daily_change(spark, folder), "daily-volatility"))
+
+
 def variance_index_30d(spark: SparkSession, folder: str) -> DataFrame:
     return research.variance_index_30d(value_quotes(spark, folder), implied_forward(spark, folder))
 
@@ -422,6 +431,18 @@ def position_market_value(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.position_market_value(_positions(spark, folder), _held_quotes(spark, folder))
 
 
+def restated_account_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Option values by the quotes known on the trade date's evening, beside those by the latest ones."""
+    quotes, rates, dividends = read_inputs(spark, folder)
+    held = _positions(spark, folder)
+
+    def values(known: DataFrame) -> DataFrame:
+        prepared = pipeline.prepare_quotes(records.latest_quote_revision(known), rates, dividends)
+        return portfolio.position_market_value(held, prepared)
+
+    return portfolio.restated_account_values(values(records.known_on_trade_date(quotes)), values(quotes))
+
+
 def portfolio_greeks(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.portfolio_greeks(_positions(spark, folder), _valued_held_quotes(spark, folder))
 

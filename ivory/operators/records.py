@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ivory.functions.parse import parse_yyyymmdd, utc_date
+
 RECORD_KEY = ("quote_id", "received_at")
 
 
@@ -29,6 +31,11 @@ def latest_quote_revision(quotes: DataFrame, key: str = "quote_id", order: str =
     return best.select(key, *[F.col(f"_latest.{c}").alias(c) for c in (order, *others)]).select(*quotes.columns)
 
 
+def known_on_trade_date(quotes: DataFrame) -> DataFrame:
+    """The records that had arrived by the end (UTC) of the trade date they are for."""
+    return quotes.where(utc_date("received_at") <= parse_yyyymmdd("trade_dt"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 DEDUP_QUOTES_SQL = "SELECT DISTINCT * FROM option_quotes"

@@ -115,9 +115,8 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 
 def partition_key(trade_dt):
-    """Partition value for a raw trade_dt: the text itself, or ``none`` when empty or NULL."""
-    return F.when(F.coalesce(F.length(trade_dt), F.lit(0)) == 0, F.lit("none")).otherwise(
-        F.concat(F.lit("d"), trade_dt))
+    """Partition value for a raw trade_dt: one per date, and ``none`` for all texts that name no date."""
+    return F.when(parse_yyyymmdd(trade_dt).isNotNull(), F.concat(F.lit("d"), trade_dt)).otherwise("none")
 
 
 def merge_quote_batch(spark: SparkSession, batch: DataFrame, rates: DataFrame, dividends: DataFrame,
@@ -125,7 +124,7 @@ def merge_quote_batch(spark: SparkSession, batch: DataFrame, rates: DataFrame, d
     """Merge a batch of raw records into the latest-record and valued tables.
 
     ``state_dir/latest`` holds the latest record of every quote_id,
-    partitioned by the raw trade_dt text; ``state_dir/valued`` holds the
+    partitioned by trade date; ``state_dir/valued`` holds the
     valued quotes of those records, partitioned by TRADE_DT.
 
     The affected trade dates are the batch's own and those of any stored

@@ -9,7 +9,7 @@ import pytest
 
 from ivory import jobs
 from ivory.functions.projection import closest_prices, price_rules
-from ivory.operators import positions, smoothing
+from ivory.operators import portfolio, positions, smoothing
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -17,6 +17,7 @@ CASES = [
     ("position_valuation_gaps", positions.POSITION_VALUATION_GAPS_SQL),
     ("offsetting_positions", positions.OFFSETTING_POSITIONS_SQL),
     ("expiry_settlement", positions.EXPIRY_SETTLEMENT_SQL),
+    ("restated_account_values", portfolio.RESTATED_ACCOUNT_VALUES_SQL),
 ]
 HELD = ("position_id long, account_id string, underlying string, opt_type string, strike double, exp_dt date, "
         "pos_size int, multiplier int, opened_at timestamp, closed_at timestamp")

@@ -137,6 +137,9 @@ def test_upsert_merges_to_latest_records(spark, data_root, tmp_path):
     expected = valued_from_raw(latest_quote_revision(quotes), rates, dividends).select(*VALUED_COLUMNS)
     assert back.count() == expected.count()
     assert back.exceptAll(expected).count() == 0
+    parts = {r["_td"] for r in spark.read.parquet(f"{state}/latest").select("_td").distinct().collect()}
+    days = {d.strftime("d%Y%m%d") for d in loads.trade_dates(quotes)}
+    assert "none" in parts and parts - {"none"} <= days  # texts that name no date share one partition
 
 
 def test_loads_leave_no_rows_on_dates_that_lost_theirs(spark, data_root, tmp_path):
