@@ -1,24 +1,28 @@
 """Find licence notices in texts and tell which licence family they belong to.
 
-Notices may be wrapped over several lines, so neighbouring lines are also
-looked at together. Those that have most of a well-known notice's word pairs,
-and the licence's name where the notice has it, belong to its family. A
-logistic regression over word pairs finds notices of other licences.
+A text is read sentence by sentence, however its lines are wrapped, indented or
+commented. A logistic regression over pairs and triples of words says how likely
+a sentence is a notice of each family, of an unknown one, or none. A family that
+it finds likely counts if the sentence also has most of one of its well-known
+notices; a notice without any such family is of an unknown licence. The model
+learns those from notices whose licence has another name put in, and how sure it
+must be is set on families that it has not learned from.
 """
 
 from __future__ import annotations
 
+import itertools
+import random
 import re
+from collections.abc import Iterator
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ivory.llm.tables import materialise
-
-#: Notices that projects put into their files and pages, by licence family.
+#: Sentences by which projects put files and pages under a licence, by licence family.
 NOTICES = {
     "agpl": (
         "This work is licensed under the GNU Affero General Public License, version 3.",
@@ -45,37 +49,41 @@ NOTICES = {
     ),
     "cc-by": (
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Creative Commons Attribution 4.0 International License",
         "Licensed under CC BY 4.0.",
     ),
     "cc-by-nc": (
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Creative Commons Attribution-NonCommercial 4.0 International License",
         "Licensed under CC BY-NC 4.0.",
     ),
     "cc-by-nc-nd": (
         "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
         "License.",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
         "Licensed under CC BY-NC-ND 4.0.",
     ),
     "cc-by-nc-sa": (
         "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
         "License.",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
         "Licensed under CC BY-NC-SA 4.0.",
     ),
     "cc-by-nd": (
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Creative Commons Attribution-NoDerivatives 4.0 International License",
         "Licensed under CC BY-ND 4.0.",
     ),
     "cc-by-sa": (
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Creative Commons Attribution-ShareAlike 4.0 International License",
         "Licensed under CC BY-SA 4.0.",
     ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
-        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License "
-        "for more details.",
+        "See the GNU General Public License for more details.",
         "You should have received a copy of the GNU General Public License along with this program.",
     ),
     "lgpl": (
@@ -95,6 +103,10 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
     ),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Released under the Unlicense.",
+    ),
 }
 #: How the words of a text name a licence. A notice that names its licence is confirmed only where the text does, too.
 NAMES = {
@@ -111,6 +123,7 @@ NAMES = {
     "lgpl": "gnu (lesser|library)",
     "mit": "the mit",
     "mpl": "mozilla public",
+    "unlicense": "the unlicense",
 }
 #: Sentences that speak of licences, rights or permission but are no notices.
 MENTIONS = (
@@ -138,169 +151,177 @@ MENTIONS = (
     "He used the software under a license from his employer.",
 )
 UNKNOWN = "unknown"
-#: Words without one of which a text has no notice.
+FAMILIES = tuple(sorted(NOTICES))
+#: Words that stand for licences by name. With others in their place, a notice is one of an unknown licence.
+NAME_WORDS = frozenset("affero apache attribution bsd by cc commons creative general gnu lesser mit mozilla nc nd "
+                       "noderivatives noncommercial public sa sharealike unlicense".split())
+#: Words without one of which a sentence is no notice.
 TERMS = (r"(?i)licen[cs]|lizen[sz]|copyright|copyleft|permission|permitted|redistribut|public\W+domain|"
          r"creative\W+commons|gpl|\bcc\W+by\b|\bcc0")
-#: Lines of the corpus, about, that the model learns from as text without a notice.
-SAMPLE_LINES = 4_000
-#: Share of a notice's word pairs that a text must have to be confirmed.
+#: Where one sentence ends and the next begins: at a stop before a capital, or at a line without a word.
+SENTENCE_END = r"""(?<=[.!?:;])[\s#*/%>-]++(?=[\p{Lu}"(])|\n[^A-Za-z0-9\n]*+\n"""
+#: Longer sentences are read in overlapping stretches of so many words. Half of them hold any well-known notice.
+STRETCH_WORDS = 100
+#: Sentences of the corpus that the model learns from as text without a notice.
+SAMPLE_SENTENCES = 1_000
+#: Copies of each notice and mention that the model sees between other words.
+SURROUNDED = 4
+#: How likely the model must find a family. A sentence can have notices of several.
+LIKELY = 0.2
+#: Share of a notice's word pairs that a sentence must have to confirm its family.
 CONFIRMED = 0.7
 FEATURES = 1 << 14
-#: Parts of notices with so many words or more are examples, too.
-PART_WORDS = 4
-#: Neighbouring lines are looked at together up to these bounds, which hold the longest notice in narrow columns.
-WINDOW_LINES = 12
-WINDOW_CHARACTERS = 500
 #: Families that are left out of the model together, to learn how notices of unfamiliar licences score.
 FOLDS = (
-    ("bsd", "mit"),
+    ("bsd", "mit", "unlicense"),
     ("cc-by", "cc-by-nc", "cc-by-nc-nd", "cc-by-nc-sa", "cc-by-nd", "cc-by-sa", "mpl"),
     ("agpl", "apache", "gpl", "lgpl"),
 )
 
-_WORDS = "[^a-z0-9]+"
-
-
-def _pairs(text: str) -> list[str]:
-    words = [word for word in re.split(_WORDS, text.lower()) if word]
-    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+_GAPS = "[^a-z0-9]+"
 
 
-def with_pairs(paragraphs: DataFrame) -> DataFrame:
-    """Add ``words`` of ``paragraph`` and ``pairs``, its neighbouring words."""
-    words = RegexTokenizer(inputCol="paragraph", outputCol="words", pattern=_WORDS)
-    return NGram(n=2, inputCol="words", outputCol="pairs").transform(words.transform(paragraphs))
+def _words(text: str) -> list[str]:
+    return [word for word in re.split(_GAPS, text.lower()) if word]
 
 
-def _best_notice() -> Column:
-    """``matched`` pairs and ``family`` of the notice that explains most of a paragraph, or null.
+def sentences(docs: DataFrame) -> DataFrame:
+    """The sentences of ``text`` that may be notices, as ``words``, with the ``doc_id``.
 
-    Reads ``named``, the families whose licence the paragraph names, and
-    ``common``, those of its pairs that are in any notice.
+    ``sentence`` tells them apart over all rows, and ``stretch`` the parts of a long one.
     """
-    found = []
-    for family, notices in NOTICES.items():
-        for notice in notices:
-            pairs = sorted(set(_pairs(notice)))
-            matched = F.size(F.array_intersect("common", F.array(*map(F.lit, pairs))))
-            holds = matched >= CONFIRMED * len(pairs)
-            if _names(family, notice):
-                holds = F.array_contains("named", family) & holds
-            found.append(F.when(holds, F.struct(matched.alias("matched"), F.lit(family).alias("family"))))
-    return F.array_max(F.array(*found))
-
-
-def _names(family: str, text: str) -> bool:
-    return re.search(rf"\b{NAMES[family]}", re.sub(_WORDS, " ", text.lower())) is not None
-
-
-def with_family(paragraphs: DataFrame) -> DataFrame:
-    """Add ``best``, the well-known notice that a paragraph with ``words`` and ``pairs`` has, or null."""
-    known = sorted({pair for notices in NOTICES.values() for notice in notices for pair in _pairs(notice)})
-    text = F.array_join("words", " ")
-    named = F.array_compact(F.array(*[F.when(text.rlike(rf"\b{name}"), family) for family, name in NAMES.items()]))
-    return (paragraphs.withColumns({"common": F.array_intersect("pairs", F.array(*map(F.lit, known))), "named": named})
-            .withColumn("best", _best_notice()).drop("common", "named"))
-
-
-def _parts(notice: str) -> list[str]:
-    """Every run of ``PART_WORDS`` or more words from the start of a notice or to its end."""
-    words = notice.split()
-    return [" ".join(part) for n in range(min(PART_WORDS, len(words)), len(words) + 1)
-            for part in (words[:n], words[-n:])]
+    found = docs.where(F.col("text").rlike(TERMS)).select("doc_id", F.explode(F.filter(
+        F.split("text", SENTENCE_END), lambda sentence: sentence.rlike(TERMS))).alias("text"))
+    words = found.select("doc_id", F.monotonically_increasing_id().alias("sentence"),
+                         F.array_remove(F.split(F.lower("text"), _GAPS), "").alias("words"))
+    half = STRETCH_WORDS // 2
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - half - 1), F.lit(half))
+    return words.select("doc_id", "sentence", F.posexplode(F.transform(
+        starts, lambda start: F.slice("words", start + 1, STRETCH_WORDS))).alias("stretch", "words")).where(
+        F.array_join("words", " ").rlike(TERMS))
+
+
+def hashed(rows: DataFrame) -> DataFrame:
+    """Add the model's ``features`` and the word ``pairs`` to rows with ``words``."""
+    pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(rows)
+    triples = NGram(n=3, inputCol="words", outputCol="triples").transform(pairs)
+    runs = triples.withColumn("runs", F.concat("pairs", "triples")).drop("triples")
+    return HashingTF(inputCol="runs", outputCol="features", numFeatures=FEATURES, binary=True).transform(runs).drop("runs")
+
+
+def _sample(docs: DataFrame) -> list[list[str]]:
+    """Words of sentences that cannot be notices, one each from as many documents; the same ones every time."""
+    parts = F.filter(F.split("text", SENTENCE_END), lambda part: ~part.rlike(TERMS) & part.rlike("[A-Za-z]"))
+    rows = (docs.select("text", F.xxhash64("doc_id", "text").alias("order")).where("text IS NOT NULL")
+            .orderBy("order").limit(SAMPLE_SENTENCES)
+            .select(parts.alias("parts"), "order").where("size(parts) > 0")
+            .select(F.element_at("parts", (F.pmod("order", F.size("parts")) + 1).cast("int")).alias("part"))
+            .select(F.slice(F.array_remove(F.split(F.lower("part"), _GAPS), ""), 1, STRETCH_WORDS)))
+    return [row[0] for row in rows.collect()]
+
+
+def _renamed(notice: list[str], names: Iterator[str]) -> list[str]:
+    """A notice with one of ``names`` in place of each run of words that name its licence."""
+    return [word if word not in NAME_WORDS else next(names) for i, word in enumerate(notice)
+            if word not in NAME_WORDS or i == 0 or notice[i - 1] not in NAME_WORDS]
+
+
+def _examples(plain: list[list[str]]) -> list[tuple[list[str], float, int, bool]]:
+    """Words, label (0 for none, 1 for unknown, then ``FAMILIES``), fold and whether to calibrate on them."""
+    draw = random.Random(0)
+    plain = plain or [[]]
+    names = (f"name{draw.random()}" for _ in itertools.count())
+    base = [(_words(mention), 0.0, i % len(FOLDS)) for i, mention in enumerate(MENTIONS)]
+    for fold, families in enumerate(FOLDS):
+        for family in families:
+            for notice in map(_words, NOTICES[family]):
+                base.append((notice, FAMILIES.index(family) + 2.0, fold))
+    rows = [(words, 0.0, -1, False) for words in plain]
+    for words, label, fold in base:
+        rows.append((words, label, fold, True))
+        if label and NAME_WORDS.intersection(words):
+            rows += [(_renamed(words, names), 1.0, fold, False) for _ in range(SURROUNDED)]
+        for _ in range(SURROUNDED):
+            before, after = draw.choice(plain), draw.choice(plain)
+            rows.append((before[:draw.randint(0, 30)] + words + after[:draw.randint(0, 30)], label, fold, False))
+    return rows
 
 
 def _best_cut(notices: list[float], others: list[float]) -> float:
-    """The score, an even chance at least, that best parts notices from other text."""
-    cuts = sorted({0.5, *(score for score in others if score > 0.5)})
-    return max(cuts, key=lambda cut: sum(x > cut for x in notices) / len(notices)
-               - sum(x > cut for x in others) / len(others))
+    """The score that best parts notices from other text, midway between the two nearest to it."""
+    scores = sorted({0.0, 1.0, *notices, *others})
+    cuts = [(a + b) / 2 for a, b in zip(scores, scores[1:])]
+    return max(cuts, key=lambda cut: (sum(x > cut for x in notices) / len(notices)
+                                      - sum(x > cut for x in others) / len(others), cut))
 
 
 def notice_model(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
-    """A model that tells notices from other text, and the score above which it is believed.
+    """A model of the families, and how sure it must be that a sentence is a notice of an unknown one.
 
-    That score is set on notices of licences and on mentions that a model has
-    not learned from. It doesn't depend on what notices ``docs`` has: only lines
-    that cannot be notices are taken from there.
+    That is set on families and mentions that a model has not learned from. It
+    doesn't depend on what notices ``docs`` has: only sentences that cannot be
+    notices are taken from there, ``SAMPLE_SENTENCES`` at most.
     """
-    spark = docs.sparkSession
-    total = max(1, docs.count())
-    drawn = F.abs(F.xxhash64("doc_id") % 1_000_000) * total <= 1_000_000 * SAMPLE_LINES
-    lines = docs.where(drawn).select(
-        F.explode(F.slice(F.shuffle(F.split("text", "\n"), F.lit(1)), 1, 1)).alias("paragraph"))
-    plain = materialise(hashed(lines.where(~F.col("paragraph").rlike(TERMS))).select(
-        "features", F.lit(0.0).alias("label"), F.lit(-1).alias("fold"), F.lit(False).alias("whole")), "plain")
-    rows = [(part, 1.0, fold, part == notice) for fold, families in enumerate(FOLDS) for family in families
-            for notice in NOTICES[family] for part in _parts(notice)]
-    rows += [(mention, 0.0, i % len(FOLDS), True) for i, mention in enumerate(MENTIONS)]
-    known = hashed(spark.createDataFrame(rows, "paragraph string, label double, fold int, whole boolean")).select(
-        plain.columns)
-    examples = known.union(plain).coalesce(1).cache()
-    regression = LogisticRegression(regParam=0.001, maxIter=50)
-    scores = {0.0: [], 1.0: []}
+    rows = docs.sparkSession.createDataFrame(_examples(_sample(docs)),
+                                             "words array<string>, label double, fold int, whole boolean")
+    examples = hashed(rows).select("features", "label", "fold", "whole").coalesce(1).cache()
+    regression = LogisticRegression(family="multinomial", regParam=0.001, maxIter=30)
+    notices, others = [], []
     for fold in range(len(FOLDS)):
         model = regression.fit(examples.where(F.col("fold") != fold))
         for row in model.transform(examples.where((F.col("fold") == fold) & F.col("whole"))).collect():
-            scores[row["label"]].append(float(row["probability"][1]))
+            (notices if row["label"] else others).append(1 - float(row["probability"][0]))
     model = regression.fit(examples)
     examples.unpersist()
-    return model, _best_cut(scores[1.0], scores[0.0])
+    return model, _best_cut(notices, others)
+
+
+def _names(family: str, text: str) -> bool:
+    return re.search(rf"\b{NAMES[family]}", " ".join(_words(text))) is not None
 
 
-def hashed(paragraphs: DataFrame) -> DataFrame:
-    """Add ``words``, ``pairs`` and the model's ``features`` to rows with a ``paragraph``."""
-    hashing = HashingTF(inputCol="pairs", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(with_pairs(paragraphs))
+def _confirmed(family: str) -> Column:
+    """Whether ``pairs`` has most of one of a family's notices, and ``words`` the licence's name where that has it."""
+    named = F.array_join("words", " ").rlike(rf"\b{NAMES[family]}")
+    found = F.lit(False)
+    for notice in NOTICES[family]:
+        words = _words(notice)
+        pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+        holds = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs)))) >= CONFIRMED * len(pairs)
+        found = found | (holds & named if _names(family, notice) else holds)
+    return found
 
 
-def windows(docs: DataFrame) -> DataFrame:
-    """Single lines and runs of neighbouring lines that may be a notice.
+def with_families(scored: DataFrame, threshold: float) -> DataFrame:
+    """Add ``families``: those of ``FAMILIES`` that are likely and confirmed, else ``unknown`` for a sure notice.
 
-    ``row`` tells rows of ``docs`` apart; ``first`` and ``last`` count lines with
-    a letter or digit in them.
+    Reads ``words``, ``pairs`` and ``chances``: of no notice, of an unknown family, then of each.
     """
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[A-Za-z0-9]"))
-    texts = docs.where(F.col("text").rlike(TERMS)).select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), lines.alias("lines"))
-    runs = F.transform("lines", lambda _, i: F.struct(
-        i.alias("first"), F.slice("lines", i + 1, WINDOW_LINES).alias("lines")))
-    starts = texts.select("doc_id", "row", F.explode(F.filter(
-        runs, lambda run: F.array_join(run["lines"], "\n").rlike(TERMS))).alias("run"))
-    parts = F.transform("run.lines", lambda _, i: F.struct(
-        (F.col("run.first") + i).alias("last"), F.array_join(F.slice("run.lines", 1, i + 1), "\n").alias("paragraph")))
-    return starts.select("doc_id", "row", "run.first", F.explode(F.filter(parts, lambda part: (
-        (part["last"] == F.col("run.first")) | (F.length(part["paragraph"]) <= WINDOW_CHARACTERS))
-        & part["paragraph"].rlike(TERMS))).alias("part")).select("doc_id", "row", "first", "part.*")
-
-
-def _without_overlaps(hits: Column) -> Column:
-    """Of ``hits``, best first, those that share no line with a better one."""
-    return F.aggregate(hits, F.slice(hits, 1, 0), lambda kept, hit: F.when(
-        F.exists(kept, lambda other: (other["first"] <= hit["last"]) & (hit["first"] <= other["last"])), kept)
-        .otherwise(F.concat(kept, F.array(hit))))
+    chance = {family: F.col("chances")[i + 2] for i, family in enumerate(FAMILIES)}
+    known = F.array_compact(F.array(*[F.when((chance[family] >= LIKELY) & _confirmed(family), family)
+                                      for family in FAMILIES]))
+    return scored.withColumn("families", known).withColumn("families", F.when(
+        (F.size("families") == 0) & (1 - F.col("chances")[0] > threshold), F.array(F.lit(UNKNOWN)))
+        .otherwise(F.col("families")))
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
-    """One row per licence notice in ``docs``: ``doc_id``, ``family``, ``score`` and the ``paragraph``.
+    """One row per sentence of ``docs`` and licence family it has a notice of.
 
-    A notice is a line of the text or several neighbouring ones. ``family`` is
-    ``unknown`` for one that reads like a notice but is no well-known one. A null
-    or empty text has none, and repeated rows give repeated results.
+    Returns ``doc_id``, ``family``, ``score`` (how sure the model is that it is
+    a notice) and ``words``. ``family`` is ``unknown`` for what reads like a
+    notice but is no well-known one. A null or empty text has none, an empty
+    table gives no rows, and repeated rows give repeated results.
     """
     model, threshold = notice_model(docs)
-    other = vector_to_array("probability")[0]
-    scored = model.transform(with_family(hashed(windows(docs)))).withColumn("other", other)
-    # The notice that explains most words comes first, then the likeliest unknown one; of equals, the shortest.
-    hit = F.struct(F.coalesce(-F.col("best.matched"), F.lit(0)).alias("order"),
-                   F.when(F.col("best").isNull(), F.col("other")).alias("doubt"),
-                   F.length("paragraph").alias("length"), "first", "last",
-                   F.coalesce("best.family", F.lit(UNKNOWN)).alias("family"),
-                   (1 - F.col("other")).alias("score"), "paragraph")
-    hits = (scored.where(F.col("best").isNotNull() | (1 - F.col("other") > threshold))
-            .groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(hit)).alias("hits")))
-    return hits.select("doc_id", F.explode(_without_overlaps(F.col("hits"))).alias("hit")).select(
-        "doc_id", "hit.family", "hit.score", "hit.paragraph")
+    scored = model.transform(hashed(sentences(docs))).withColumn("chances", vector_to_array("probability"))
+    hits = (with_families(scored, threshold).withColumn("score", 1 - F.col("chances")[0])
+            .select("doc_id", "sentence", F.explode("families").alias("family"), F.struct("score", "words").alias("best")))
+    found = hits.groupBy("sentence", "doc_id").agg(F.collect_set("family").alias("families"), F.max("best").alias("best"))
+    # Part of a well-known notice, at the end of a stretch, is no unknown one.
+    known = F.array_remove("families", UNKNOWN)
+    return found.select("doc_id", F.explode(F.when(F.size(known) > 0, known).otherwise(F.col("families"))).alias("family"),
+                        "best.score", "best.words")
 
 
 def document_licences(docs: DataFrame) -> DataFrame:

@@ -195,3 +195,30 @@ def test_close_licences_are_told_apart(spark):
     texts = [creative.format(""), creative.format("-ShareAlike"), creative.format("-NonCommercial-ShareAlike"),
              gnu.format(""), gnu.format("Lesser "), gnu.format("Affero "), "This work is licensed under the GNU Free Documentation License, version 1.3."]
     assert _licences(spark, texts) == ["cc-by", "cc-by-sa", "cc-by-nc-sa", "gpl", "lgpl", "agpl", "unknown"]
+
+
+def test_likeliest_family_decides_and_templates_only_confirm(spark):
+    words = "released under the mit license licensed under the apache license version 2 0".split()
+    chances = {"mit": [0.9, 0.05], "apache": [0.05, 0.9], "unknown": [0.0, 0.0], "": [0.0, 0.0]}
+    rows = []
+    for name, (mit, apache) in chances.items():
+        known = {"mit": mit, "apache": apache}
+        none = 1.0 if name == "" else 0.05
+        rows.append((name, words, [f"{a} {b}" for a, b in zip(words, words[1:])],
+                     [none, 0.0, *(known.get(family, 0.0) for family in licences.FAMILIES)]))
+    table = spark.createDataFrame(rows, "name string, words array<string>, pairs array<string>, chances array<double>")
+    found = {row["name"]: row["families"] for row in licences.with_families(table, 0.5).collect()}
+    assert found == {"mit": ["mit"], "apache": ["apache"], "unknown": ["unknown"], "": []}
+
+
+def test_licences_in_odd_layouts(spark):
+    grant = licences.NOTICES["mit"][2]
+    texts = ["".join(" " * 100 + line + "\n" for line in textwrap.wrap(grant, 30)),
+             "plain words " * 400 + grant + " more words" * 400,
+             "Licensed under the MIT License, or licensed under the Apache License, Version 2.0, at your option.",
+             "This is free and unencumbered software released into the public domain.",
+             "The driver showed her license to the police officer.", "", None]
+    assert _licences(spark, texts) == ["mit", "mit", "apache,mit", "unlicense", "", "", ""]
+    rows = spark.createDataFrame([(1, grant), (1, grant)], "doc_id long, text string")
+    assert [tuple(row) for row in licences.document_licences(rows).collect()] == [(1, "mit", 2)] * 2
+    assert licences.document_licences(rows.limit(0)).count() == 0
