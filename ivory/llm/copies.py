@@ -3,7 +3,8 @@
 Every task fingerprints the texts it reads and sends the sorted fingerprints,
 Golomb-Rice coded at a few bits each, to the owners of their ranges. An owner
 answers each sender with a bitmap of the fingerprints that came more than
-once. Only the texts behind those, the suspects, are then compared in full.
+once. Only the texts behind those, the suspects, are then compared in full. A
+filter of fixed size picks them out before texts are shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from ivory.llm.tables import materialise
 ROOM = 256
 #: Documents per owner, about.
 OWNER_DOCUMENTS = 100_000
+#: The filter of suspects has so many rows of ``ROW_BITS`` bits, 8 MB in all, however many suspects there are.
+FILTER_ROWS = 2_048
+ROW_BITS = 32_768
 
 
 def normalised(text: Column) -> Column:
@@ -112,6 +116,21 @@ def suspects(hashes: DataFrame) -> DataFrame:
         _suspects, "doc_id long")
 
 
+def possibly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the rows whose ``doc_id`` is in ``ids``, and of a few others.
+
+    Each id sets one bit. The more ids there are, the more other rows share a
+    bit with one; none that is in ``ids`` is ever missed.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_ROWS * ROW_BITS))
+    row, bit = F.floor(place / ROW_BITS).alias("row"), F.pmod(place, F.lit(ROW_BITS)).alias("bit")
+    rows = ids.select(row, bit).groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.substring("bits", (F.floor(F.col("bit") / 8) + 1).cast("int"), F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (F.col("bit") % 8).cast("int")) == 1
+    return (docs.select("doc_id", "text", row, bit).join(F.broadcast(rows), "row").where(is_set)
+            .select("doc_id", "text"))
+
+
 def find_copies(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: the document that stays of those with its text.
 
@@ -123,7 +142,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
     text = normalised(F.col("text"))
     prints = materialise(docs.select("doc_id", F.sha2(text, 256).alias("text_sha256"),
                                      F.xxhash64(text).alias("hash")), "hashes")
-    compared = docs.select("doc_id", text.alias("text")).join(suspects(prints).distinct(), "doc_id", "left_semi")
+    ids = materialise(suspects(prints).distinct(), "suspects")
+    compared = possibly_among(docs, ids).join(ids, "doc_id", "left_semi").select("doc_id", text.alias("text"))
     groups = (compared.groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
               .where("group_size > 1").select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
     return prints.join(groups, "text_sha256", "left").select(
@@ -133,6 +153,14 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each distinct text, the one with the smallest ``doc_id``."""
-    dropped = find_copies(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    """``docs`` with one row for each distinct text, the one with the smallest ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text, so different texts under one
+    ``doc_id`` all stay.
+    """
+    key = "text_sha256"
+    while key in docs.columns:
+        key += "_"
+    dropped = find_copies(docs).where(~F.col("kept")).select("doc_id", F.col("text_sha256").alias(key)).distinct()
+    return (docs.withColumn(key, F.sha2(normalised(F.col("text")), 256))
+            .join(dropped.hint("merge"), ["doc_id", key], "left_anti").dropDuplicates(["doc_id", key]).select(docs.columns))
