@@ -11,6 +11,7 @@ to whole copies.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -98,6 +99,8 @@ def balance(cells: DataFrame, targets: DataFrame, repeats: int) -> DataFrame:
         if not state.where("moved").take(1):
             break
         state = state.drop("moved")
+    else:
+        warnings.warn(f"sources are not yet at their targets after {MAX_STEPS} steps")
     return state.select(*keys)
 
 
@@ -142,7 +145,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_sha
     words get one copy: they add nothing to any target. Copies depend only on
     source, size and ``doc_id``, so repeated rows fare alike and reruns agree.
     """
-    keyed = docs.drop("size", "source_size", "target", "copies").withColumns({
+    aside = {name: f"own {name}" for name in docs.columns if name.lower() in ("source_key", "cell")}
+    keyed = docs.drop("size", "source_size", "target", "copies").withColumnsRenamed(aside).withColumns({
         "size": word_count(F.col("text")),
         "source_key": F.coalesce(F.concat(F.lit("0"), F.col("source")), F.lit("1")),
         "cell": F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).cast("int"),
@@ -152,4 +156,5 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_sha
     targets = materialise(source_targets(sizes, weights, total_share, repeats), "targets")
     copies = materialise(round_to_copies(cells, balance(cells, targets, repeats), repeats), "copies")
     return (keyed.join(targets, "source_key").join(copies, ["source_key", "size", "cell"], "left")
-            .withColumn("copies", F.coalesce("copies", F.lit(1))).drop("source_key", "cell"))
+            .withColumn("copies", F.coalesce("copies", F.lit(1))).drop("source_key", "cell")
+            .withColumnsRenamed({own: name for name, own in aside.items()}))
