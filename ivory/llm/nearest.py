@@ -126,11 +126,13 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     Both tables have ``vec_id`` and ``vector`` (integers); rows with a null or
     empty vector take no part, and only vectors as long as the query are
     compared with it. A query is not compared with rows of its own ``vec_id``.
-    Ties go to the smaller ``vec_id``. Returns ``query_id``, ``rank``,
+    Ties go to the smaller ``vec_id``. A query that is repeated is answered once,
+    a repeated vector is found as often as it is there, and an empty table on
+    either side gives no rows. Returns ``query_id``, ``rank``,
     ``vec_id`` and ``score``; fewer than ``k`` rows where there are no more.
     """
     usable = F.size("vector") > 0
-    vectors, queries = vectors.where(usable), queries.where(usable)
+    vectors, queries = vectors.where(usable), queries.where(usable).select("vec_id", "vector").distinct()
     lengths = sorted(row[0] for row in vectors.select(F.size("vector")).distinct().collect())
     found = [_search(vectors.where(F.size("vector") == n), queries.where(F.size("vector") == n), k) for n in lengths]
     result = found[0] if found else _search(vectors, queries, k)
