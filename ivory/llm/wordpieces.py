@@ -21,6 +21,8 @@ from ivory.llm.tokens import read_vocabulary
 
 #: Texts are taken together up to about so many bytes; a word repeated within them is matched once.
 SLICE_BYTES = 1 << 23
+#: When so few words are still unfinished, each is taken to its end alone.
+FEW_WORDS = 32
 
 
 class PieceCounter:
@@ -58,6 +60,7 @@ class PieceCounter:
             left[node] = popped[node] + left[link[node]]
         self._link, self._popped, self._left = (np.array(x, dtype=np.int64) for x in (link, popped, left))
         edges = sorted((node << 8 | byte, child) for node, next_ in enumerate(children) for byte, child in next_.items())
+        self._single = dict(edges), link, popped
         self._edges, self._targets = np.array(edges, dtype=np.int64).T.copy()
 
     @staticmethod
@@ -66,6 +69,16 @@ class PieceCounter:
         """The counter for a vocabulary file, built once in each Python process."""
         return PieceCounter(read_vocabulary(path)[0])
 
+    def _finish(self, rest: bytes, state: int, pieces: int) -> tuple[int, int]:
+        """The state and the pieces completed after the ``rest`` of a word."""
+        edges, link, popped = self._single
+        for byte in rest:
+            while (after := edges.get(state << 8 | byte)) is None:
+                pieces += popped[state]
+                state = link[state]
+            state = after
+        return state, pieces
+
     def count_spans(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Pieces in each span of the bytes ``text``; all spans advance together, byte by byte."""
         order = np.argsort(starts - ends, kind="stable")  # longest first, so that those left are a prefix
@@ -74,6 +87,11 @@ class PieceCounter:
         running = len(order)
         for at in range(int(lengths[0]) if len(order) else 0):
             running = np.searchsorted(-lengths[:running], -at, side="left")
+            if running <= FEW_WORDS:
+                for i in range(running):
+                    rest = text[starts[i] + at:starts[i] + lengths[i]].tobytes()
+                    state[i], pieces[i] = self._finish(rest, int(state[i]), int(pieces[i]))
+                break
             byte, waiting = text[starts[:running] + at].astype(np.int64), np.arange(running)
             while len(waiting):
                 key = state[waiting] << 8 | byte[waiting]
@@ -109,6 +127,8 @@ class PieceCounter:
 def count_pieces(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id`` and ``n_pieces`` of each row's whole text; 0 for a null or empty one.
 
+    Repeated rows are counted each, and an empty table gives no rows.
+
     ``vocabulary`` is the path of a byte-level file of the ``tokenizers``
     library, readable by every executor.
     """
