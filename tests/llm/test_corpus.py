@@ -1,5 +1,6 @@
 """Corpus operators against plain versions of themselves, on small made-up rows."""
 
+import hashlib
 import os
 import random
 import re
@@ -57,10 +58,35 @@ def test_copies_match_grouping_by_text(docs):
     texts = {row["doc_id"]: re.sub("[ \t-\r]+", " ", row["text"] or "") for row in docs.collect()}
     for doc_id, text in texts.items():
         assert rows[doc_id]["keep_id"] == min(i for i, other in texts.items() if other == text)
+        group = [i for i, other in texts.items() if other == text]
+        assert rows[doc_id]["group_size"] == len(group) + (4 in group)  # that row is there twice
+        assert rows[doc_id]["kept"] == (doc_id == min(group))
+        assert rows[doc_id]["text_sha256"] == hashlib.sha256(text.encode()).hexdigest()
     assert copies.drop_copies(docs).count() == len(set(texts.values()))
     assert copies.find_copies(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    rows = spark.createDataFrame([(1, "aaa", "x"), (2, "bbb", "y"), (2, "aaa", "z"), (3, "b c", "u"), (3, "b  c", "u")],
+                                 "doc_id long, text string, text_sha256 string")
+    kept = copies.drop_copies(rows).collect()
+    assert sorted((row["doc_id"], row["text"].split(), row["text_sha256"]) for row in kept) == [
+        (1, ["aaa"], "x"), (2, ["bbb"], "y"), (3, ["b", "c"], "u")]
+
+
+def test_filter_of_ids_misses_none_and_spares_most(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text")
+    found = {row[0] for row in copies.possibly_among(docs, docs.where("doc_id % 50 = 0")).select("doc_id").collect()}
+    assert set(range(0, 20_000, 50)) <= found and len(found) < 410
+
+
+def test_mixing_keeps_all_columns(spark):
+    rows = spark.createDataFrame([(i, "some words here", "a", i, -i) for i in range(9)],
+                                 "doc_id long, text string, source string, cell long, source_key long")
+    mixed = mixing.mix_sources(rows).collect()
+    assert len(mixed) == 9 and all((row["cell"], row["source_key"]) == (row["doc_id"], -row["doc_id"]) for row in mixed)
+
+
 def test_golomb_codes_round_trip():
     values = np.unique(np.random.default_rng(1).integers(0, 100_000, 500))
     assert (copies.golomb_decode(len(values), *copies.golomb_encode(values)) == values).all()
@@ -87,7 +113,9 @@ def test_search_matches_all_products(spark):
     vectors[600:] = vectors[0]
     table = spark.createDataFrame([*((i, v.tolist()) for i, v in enumerate(vectors)), (900, None)],
                                   "vec_id long, vector array<long>")
-    found = nearest.top_inner_products(table, table.where("vec_id % 50 = 0")).collect()
+    queries = table.where("vec_id % 50 = 0")
+    found = nearest.top_inner_products(table, queries.union(queries)).collect()
+    assert len(found) == 14 * 5 and nearest.top_inner_products(table, queries.limit(0)).count() == 0
     got = {(row["query_id"], row["rank"]): (row["vec_id"], row["score"]) for row in found}
     for query in range(0, 700, 50):
         best = sorted((-int(v @ vectors[query]), i) for i, v in enumerate(vectors) if i != query)[:5]
@@ -104,7 +132,7 @@ def test_word_pieces_match_greedy_search(vocabulary):
             count += 1
         return count
 
-    texts = [None, "", "  ", "unbelievable  things\n\nhappen", "é\0 日本語", "xqzj" * 9]
+    texts = [None, "", "  ", "unbelievable  things\n\nhappen", "é\0 日本語", "xqzj" * 9, "a b " * 50 + "unbroken" * 900]
     words = [re.findall(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+", (text or "").encode()) for text in texts]
     assert list(PieceCounter.load(vocabulary).count(texts)) == [sum(map(greedy, w)) for w in words]
 
