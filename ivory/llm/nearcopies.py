@@ -86,7 +86,7 @@ def postings(distinct: DataFrame, agreements: int) -> DataFrame:
     shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     ranked = F.sort_array(F.collect_list(F.struct("n", "value")))
     rarest = F.slice("ranked", F.lit(1), F.greatest(posted - COORDINATES + F.size("ranked"), F.lit(0)))
-    return values.join(shared, "value").groupBy("doc_id").agg(ranked.alias("ranked")).select(
+    return values.join(shared.hint("merge"), "value").groupBy("doc_id").agg(ranked.alias("ranked")).select(
         "doc_id", F.inline(rarest))
 
 
@@ -151,7 +151,9 @@ def agreeing(distinct: DataFrame, like: Similarity) -> DataFrame:
         return spanning_links(group["doc_id"].to_numpy(), sets, linked)
 
     places = in_blocks(postings(distinct, agreements), "value", BLOCK_SIGNATURES)
-    return connected_components(places.join(distinct, "doc_id").select("task", "doc_id", "n_shingles", "signature")
+    # Signatures take far more room in memory than on disk, so their size is no ground for sending them to every task.
+    return connected_components(places.join(distinct.hint("merge"), "doc_id")
+                                .select("task", "doc_id", "n_shingles", "signature")
                                 .groupBy("task").applyInPandas(compare, "a long, b long"))
 
 
@@ -166,7 +168,8 @@ def confirmed(docs: DataFrame, candidates: DataFrame, like: Similarity) -> DataF
             100 * overlap >= like.percent * (sizes + sizes[x] - overlap)))
 
     sizes = candidates.groupBy("component").agg(F.count("*").alias("n"))
-    places = in_blocks(candidates.withColumnRenamed("node", "doc_id").join(sizes, "component"), "component", BLOCK_TEXTS)
+    members = candidates.withColumnRenamed("node", "doc_id").join(sizes.hint("merge"), "component")
+    places = in_blocks(members, "component", BLOCK_TEXTS)
     # Places grow with the corpus, so they are never sent whole to every task.
     return connected_components(docs.select("doc_id", "text").join(places.hint("merge"), "doc_id")
                                 .select("task", "doc_id", "text").groupBy("task").applyInPandas(compare, "a long, b long"))
@@ -185,9 +188,9 @@ def find_near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFr
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature")), "distinct")
     linked = confirmed(docs, agreeing(distinct, like), like)
-    classes = distinct.select("digest", F.col("doc_id").alias("node")).join(linked, "node", "left").select(
+    classes = distinct.select("digest", F.col("doc_id").alias("node")).join(linked.hint("merge"), "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id"))
-    return prints.drop("signature").join(classes, "digest", "left").select(
+    return prints.drop("signature").join(classes.hint("merge"), "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"))
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from ivory.llm import copies, language, licences, mixing, nearcopies, nearest, packing, personal, urls
+from ivory.llm.tables import materialise
 from ivory.llm.tokens import read_vocabulary
 from ivory.llm.wordpieces import PieceCounter
 
@@ -100,6 +101,13 @@ def test_near_copies_match_comparing_all_pairs(docs):
     assert nearcopies.find_near_copies(docs.limit(0)).count() == 0
 
 
+def test_signatures_do_not_pass_through_the_driver(docs, monkeypatch, capsys):
+    monkeypatch.setattr(nearcopies, "connected_components", lambda edges: edges)
+    distinct = materialise(nearcopies.signatures(docs, 3).where("n_shingles > 0"), "signatures")
+    nearcopies.agreeing(distinct, nearcopies.Similarity()).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_language_is_told_from_samples(spark):
     samples = {"en": b"the house and the garden with the old tree ", "de": b"das haus und der garten mit dem alten baum "}
     rows = spark.createDataFrame([(1, "the old tree and the house"), (2, "der garten und das haus"), (3, None),
