@@ -9,7 +9,7 @@ import textwrap
 import numpy as np
 import pytest
 
-from ivory.llm import copies, language, licences, mixing, nearcopies, nearest, packing, personal, urls
+from ivory.llm import components, copies, language, licences, mixing, nearcopies, nearest, packing, personal, urls
 from ivory.llm.tables import materialise
 from ivory.llm.tokens import read_vocabulary
 from ivory.llm.wordpieces import PieceCounter
@@ -108,6 +108,18 @@ def test_signatures_do_not_pass_through_the_driver(docs, monkeypatch, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_components_do_not_pass_through_the_driver(spark, monkeypatch, capsys):
+    def explained(df, name):
+        df.explain()
+        return materialise(df, name)
+
+    monkeypatch.setattr(components, "materialise", explained)
+    edges = spark.createDataFrame([(4, 3), (3, 2), (2, 1), (8, 7), (9, 9)], "a long, b long")
+    found = {tuple(row) for row in components.connected_components(edges).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (4, 1), (7, 7), (8, 7), (9, 9)}
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_language_is_told_from_samples(spark):
     samples = {"en": b"the house and the garden with the old tree ", "de": b"das haus und der garten mit dem alten baum "}
     rows = spark.createDataFrame([(1, "the old tree and the house"), (2, "der garten und das haus"), (3, None),
