@@ -3,13 +3,15 @@ probabilities they imply, and a smooth rate for every maturity."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ivory.functions import sqlref as _s
-from ivory.functions.projection import closest_prices
+from ivory.functions.projection import closest_chain_prices
 from ivory.operators.market import risk_free_rate
 
 CHAIN = ("underlying", "TRADE_DT", "EXP_DT", "TYPE")
@@ -23,22 +25,25 @@ def arbitrage_free_prices(valued: DataFrame) -> DataFrame:
     price is negative, prices move the right way with the strike and by no more
     than the discounted difference, and none lies above the line between its
     neighbours. Among all such prices these have the least sum of squared
-    corrections. A chain reaches its task as one row per strike.
+    corrections. A chain reaches its task as one row, and many are solved at once.
     """
-    contracts = valued.where(F.col("IV_STATUS") == "ok").groupBy(*CHAIN, "STRIKE").agg(
+    strikes = valued.where(F.col("IV_STATUS") == "ok").groupBy(*CHAIN, "STRIKE").agg(
         F.avg("MID").alias("mid"), F.sum("RF_RATE").alias("rates"), F.count("RF_RATE").alias("n"),
         F.first("DTE").alias("DTE"))
-
-    def correct(chain: pd.DataFrame) -> pd.DataFrame:
-        chain = chain.sort_values("STRIKE")
-        rate = chain["rates"].sum() / chain["n"].sum()
-        discount = float(np.exp(-rate * chain["DTE"].iloc[0] / 365))
-        prices = closest_prices(chain["STRIKE"].to_numpy(), chain["mid"].to_numpy(), discount, chain["TYPE"].iloc[0] == "C")
-        return chain[[*CHAIN, "STRIKE", "mid"]].assign(price=prices, discount=discount)
-
-    return contracts.groupBy(*CHAIN).applyInPandas(
-        correct, "underlying string, TRADE_DT date, EXP_DT date, TYPE string, STRIKE double, mid double, price double, "
-                 "discount double")
+    chains = strikes.groupBy(*CHAIN).agg(
+        F.sort_array(F.collect_list(F.struct("STRIKE", "mid"))).alias("quoted"), F.sum("rates").alias("rates"),
+        F.sum("n").alias("n"), F.first("DTE").alias("DTE"))
+
+    def correct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            discount = np.exp(-batch["rates"] / batch["n"] * batch["DTE"] / 365)
+            prices = closest_chain_prices(list(batch["STRIKE"]), list(batch["mid"]), list(discount), list(batch["TYPE"] == "C"))
+            yield batch[[*CHAIN, "STRIKE", "mid"]].assign(price=prices, discount=discount)
+
+    solved = chains.select(*CHAIN, "quoted.STRIKE", "quoted.mid", "rates", "n", "DTE").mapInPandas(
+        correct, "underlying string, TRADE_DT date, EXP_DT date, TYPE string, STRIKE array<double>, mid array<double>, "
+                 "price array<double>, discount double")
+    return solved.select(*CHAIN, F.inline(F.arrays_zip("STRIKE", "mid", "price")), "discount")
 
 
 def implied_probabilities(prices: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from ivory import jobs
-from ivory.functions.projection import closest_prices, price_rules
+from ivory.functions.projection import closest_chain_prices, closest_prices, price_rules
 from ivory.operators import portfolio, positions, smoothing
 from tests.compare import assert_same_rows, duck
 
@@ -58,6 +58,20 @@ def test_no_closer_prices_keep_the_rules(is_call):
         assert pull.min(initial=0) > -1e-6 * mids.max()
 
 
+def test_chains_solved_together_fare_as_if_alone():
+    draw = np.random.default_rng(8)
+    strikes = [np.arange(1.0, n + 1) for n in (1, 2, 3, 9, 30, 2000)]
+    mids = [np.abs(draw.normal(5, 3, len(k))) for k in strikes]
+    mids[2] = np.array([1.5, 1.0, 0.6])
+    calls = [True, False, True, False, True, True]
+    together = closest_chain_prices(strikes, mids, [0.97] * 6, calls)
+    for k, mid, is_call, prices in zip(strikes, mids, calls, together):
+        assert prices == pytest.approx(closest_prices(k, mid, 0.97, is_call), abs=1e-6)
+        a, b = price_rules(k, 0.97, is_call)
+        assert (a @ prices - b).min() > -1e-7
+    assert together[2] is mids[2]
+
+
 def test_chain_prices_and_probabilities(spark):
     day, expiry = date(2020, 1, 2), date(2020, 4, 1)
     rows = [("ABC", day, expiry, kind, strike, mid, 0.04, 90, status) for kind, strike, mid, status in [
