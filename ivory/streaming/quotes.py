@@ -91,6 +91,15 @@ def read_quote_counts_hourly(spark: SparkSession, table: str) -> DataFrame:
 RECORD = ["quote_id", "received_at"]
 
 
+def not_stored(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records of ``new`` that ``stored`` lacks.
+
+    Stored keys are a small part of their files but not few, so both sides are
+    shuffled and no task gets all keys.
+    """
+    return new.join(stored.select(*RECORD).hint("merge"), RECORD, "left_anti").select(new.columns)
+
+
 def _new_records_writer(table: str):
     """Write a micro-batch's records that no other batch has stored, by arrival day and batch.
 
@@ -106,8 +115,8 @@ def _new_records_writer(table: str):
             days = [row["_day"] for row in new.select("_day").distinct().collect()]
             stored = spark.read.schema(new.schema).parquet(table).where(
                 F.col("_day").isin(days) & (F.col("_batch") != batch_id))
-            new = new.join(stored.select(*RECORD), RECORD, "left_anti").select(new.columns)
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            new = not_stored(new, stored)
+        (new.hint("rebalance", "_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_day", "_batch").parquet(table))
 
     return write
@@ -163,7 +172,7 @@ def _valuing_writer(raw: str, result: str, schema: T.StructType, rates: DataFram
         # replayed batch replaces exactly its own partitions, and valuing a
         # date reads only that date's folders.
         (batch.withColumns({"_td": partition_key(F.col("trade_dt")), "_batch": F.lit(batch_id).cast("long")})
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .hint("rebalance", "_td").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_td", "_batch").parquet(raw))
         dates = [r.d for r in batch.select(parse_yyyymmdd("trade_dt").alias("d"))
                  .where(F.col("d").isNotNull()).distinct().collect()]

@@ -53,6 +53,16 @@ def test_dedup_stream_drops_copies_keeps_revisions(spark, tmp_path):
     assert got == [(1, "1.0"), (1, "1.2")]
 
 
+def test_stored_keys_do_not_pass_through_the_driver(spark, capsys):
+    records = spark.createDataFrame([_rec(1, "QVX", "20200102", "2020-01-02 21:00:00"),
+                                     _rec(2, "QVX", "20200102", "2020-01-02 21:00:00")], SCHEMA)
+    # The join would be broadcast for its size alone.
+    new = sq.not_stored(records, records.where("quote_id = 1"))
+    new.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r.quote_id for r in new.collect()] == [2]
+
+
 def test_dedup_stream_keeps_a_new_record_that_comes_days_late(spark, tmp_path):
     landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     schema = spark.createDataFrame([], SCHEMA).schema
