@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ivory.functions.parse import parse_yyyymmdd, utc_date
 from ivory.operators.clean import STANDARD
-from ivory.plans.loads import VALUED_COLUMNS, partition_key, quotes_on_dates, read_valued_table
+from ivory.plans.loads import VALUED_COLUMNS, partition_key, read_valued_table
 from ivory.plans.pipeline import valued_from_raw
 from ivory.sources.files import path_exists, write_partitioned
 
@@ -174,13 +174,13 @@ def _valuing_writer(raw: str, result: str, schema: T.StructType, rates: DataFram
         (batch.withColumns({"_td": partition_key(F.col("trade_dt")), "_batch": F.lit(batch_id).cast("long")})
          .hint("rebalance", "_td").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_td", "_batch").parquet(raw))
-        dates = [r.d for r in batch.select(parse_yyyymmdd("trade_dt").alias("d"))
-                 .where(F.col("d").isNotNull()).distinct().collect()]
-        if not dates:
+        records = spark.read.schema(stored).parquet(raw)
+        touched = [r["_td"] for r in records.where((F.col("_batch") == batch_id) & (F.col("_td") != "none"))
+                   .select("_td").distinct().collect()]
+        if not touched:
             return
-        keys = [f"d{d.strftime('%Y%m%d')}" for d in dates]
-        arrived = spark.read.schema(stored).parquet(raw).where(F.col("_td").isin(keys)).drop("_td", "_batch")
-        valued = valued_from_raw(quotes_on_dates(arrived, dates), rates, dividends, convention)
+        arrived = records.where(F.col("_td").isin(touched)).drop("_td", "_batch")
+        valued = valued_from_raw(arrived, rates, dividends, convention)
         write_partitioned(valued.select(*VALUED_COLUMNS), result)
     return write
 

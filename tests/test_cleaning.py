@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ivory import jobs
+from ivory.functions.parse import parse_decimal, parse_yyyymmdd
 from ivory.operators import clean, market
 from ivory.plans import pipeline
 from tests.compare import assert_same_rows, duck
@@ -44,3 +45,15 @@ def test_matches_reference(spark, data_root, folder, name, sql):
 def test_prepared_counts(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     assert jobs.prepare_quotes(spark, path).count() > 0
+
+
+def test_text_is_parsed_strictly_and_without_a_date_format(spark):
+    # Made-up texts, most of them malformed on purpose.
+    dates = {"20170112": "2017-01-12", "20160229": "2016-02-29", "20170229": None, "20171301": None, "2017011": None,
+             "20170112\n": None, "2017-1-1": None, " 2017011": None, "": None}
+    numbers = {"1.5": 1.5, " +.5\t": 0.5, "-3.\n": -3.0, "1.5d": None, "NaN": None, "1e5": None, "1 2": None, " ": None}
+    d = spark.createDataFrame(list(dates.items()), "t string, expected string").withColumn("got", parse_yyyymmdd("t"))
+    n = spark.createDataFrame(list(numbers.items()), "t string, expected double").withColumn("got", parse_decimal("t"))
+    assert [(r.t, r.got and r.got.isoformat()) for r in d.collect()] == list(dates.items())
+    assert [(r.t, r.got) for r in n.collect()] == list(numbers.items())
+    assert "yyyyMMdd" not in d._jdf.queryExecution().optimizedPlan().toString()
