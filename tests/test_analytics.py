@@ -121,6 +121,22 @@ def test_svi_recovers_a_known_smile(spark):
     assert (r.a, r.b, r.rho, r.m, r.sigma) == pytest.approx((a, b, rho, mm, sig), rel=1e-3, abs=1e-4)
 
 
+def test_smiles_fitted_together_do_not_affect_each_other():
+    import numpy as np
+
+    from ivory.functions.svi import fit_smiles
+    # Made-up smiles on SVI curves, of different lengths; the third has too few points.
+    truth = [(0.02, 0.15, -0.4, 0.05, 0.2), (0.01, 0.3, 0.2, -0.1, 0.1), (0.02, 0.1, 0.0, 0.0, 0.1)]
+    ks = [np.linspace(-0.6, 0.6, n) for n in (25, 60, 4)]
+    ws = [a + b * (rho * (k - m) + np.sqrt((k - m) ** 2 + s * s)) for (a, b, rho, m, s), k in zip(truth, ks)]
+    ns = [np.ones(len(k)) for k in ks]
+    fits = fit_smiles(ks, ws, ns, [w * w for w in ws])
+    assert fits["n_points"].tolist() == [25, 60, 4]
+    for row, expected in zip(fits[["a", "b", "rho", "m", "sigma"]].to_numpy()[:2], truth):
+        assert row == pytest.approx(expected, rel=1e-3, abs=1e-4)
+    assert fits.iloc[2][["a", "b", "rho", "m", "sigma", "rmse_w"]].isna().all() and not fits["converged"][2]
+
+
 def test_latest_revision_and_chain_filter_on_hot_keys(spark):
     from ivory.operators import chains
     # Made-up records: one id re-sent many times, one revised, one chain far larger than the rest.
