@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,7 @@ SIFTED = 3
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 
 SHARD = "shard long, lang string, text binary, words array<string>, counts array<int>"
+SENT = pa.schema([("shard", pa.int64()), ("owner", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 COUNTED = "lang string, phrase string, count long"
 
 
@@ -52,28 +54,36 @@ class _Numbers(dict):
         return number
 
 
-def _word_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A task's texts by language, as word numbers with the words they stand for."""
+def _word_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's texts by language, as word numbers with the words they stand for.
+
+    A batch can hold most of a task's texts, so they become Python objects one at a time.
+    """
     open_: dict[str, tuple[_Numbers, list[np.ndarray]]] = {}
     made = 0
 
-    def close(lang: str) -> pd.DataFrame:
+    def close(lang: str) -> pa.RecordBatch:
         nonlocal made
         numbers, texts = open_.pop(lang)
         text = np.concatenate(texts)
         shard = (TaskContext.get().partitionId() << 32) + made
         made += 1
         counts = np.bincount(text, minlength=len(numbers))[1:]
-        return pd.DataFrame({"shard": [shard], "lang": [lang], "text": [text.tobytes()],
-                             "words": [[w.decode() for w in numbers][1:]], "counts": [counts]})
+        words = pa.array([w.decode() for w in numbers][1:], pa.string())
+        return pa.RecordBatch.from_pydict({
+            "shard": pa.array([shard], pa.int64()), "lang": pa.array([lang], pa.string()),
+            "text": pa.array([text.tobytes()], pa.binary()),
+            "words": pa.ListArray.from_arrays([0, len(words)], words),
+            "counts": pa.ListArray.from_arrays([0, len(counts)], pa.array(counts, pa.int32()))})
 
     for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             numbers, texts = open_.setdefault(lang, (_Numbers({b".": BREAK}), []))
-            words = text.encode().translate(LETTERS).replace(b".", b" . ").split()
+            words = text.as_buffer().to_pybytes().translate(LETTERS).replace(b".", b" . ").split()
             texts.append(np.array([*map(numbers.__getitem__, words), BREAK], dtype=np.int32))
             if len(texts) % 64 == 0 and sum(map(len, texts)) > SHARD_WORDS:
                 yield close(lang)
+        del batch
     for lang in list(open_):
         yield close(lang)
 
@@ -81,7 +91,7 @@ def _word_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def word_shards(docs: DataFrame) -> DataFrame:
     """The table of shards, written: ``text`` as word numbers, and each word with its count."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return materialise(texts.mapInPandas(_word_shards, SHARD), "word-shards")
+    return materialise(texts.mapInArrow(_word_shards, SHARD), "word-shards")
 
 
 class _Names:
@@ -115,8 +125,11 @@ class _Names:
         return np.isin(short * self._owners + owner, np.concatenate(sent))
 
 
-def _sent_runs(owners: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """For each shard and owner: hashes of the shard's runs of words, 32 bits each, and how often they occur."""
+def _sent_runs(owners: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each shard and owner: hashes of the shard's runs of words, 32 bits each, and how often they occur.
+
+    A batch can hold all shards of a task, so their words become Python objects one shard at a time.
+    """
 
     def runs(lang: str, text: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         names, index = _Names(lang, words, owners), WordIndex(text, SIFTED)
@@ -129,16 +142,17 @@ def _sent_runs(owners: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
         owner, short, counts = map(np.concatenate, zip(*found))
         return owner, short, counts
 
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, lang, text, words in zip(*(batch[c] for c in ("shard", "lang", "text", "words"))):
-                owner, short, counts = runs(lang, np.frombuffer(text, dtype=np.int32), np.array(["", *words], dtype=object))
+                owner, short, counts = runs(lang.as_py(), np.frombuffer(text.as_buffer(), dtype=np.int32),
+                                            np.array(["", *words.as_py()], dtype=object))
                 order = np.argsort(owner, kind="stable")
                 cuts = np.searchsorted(owner[order], np.arange(owners + 1, dtype=np.uint64))
                 short, counts = short[order], counts[order]
-                rows = [(shard, i, short[lo:hi].tobytes(), counts[lo:hi].tobytes())
+                rows = [{"shard": shard.as_py(), "owner": i, "keys": short[lo:hi].tobytes(), "counts": counts[lo:hi].tobytes()}
                         for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
-                yield pd.DataFrame(rows, columns=["shard", "owner", "keys", "counts"])
+                yield pa.RecordBatch.from_pylist(rows, SENT)
 
     return send
 
@@ -195,7 +209,7 @@ def frequent_phrases(shards: DataFrame, longest: int, least_count: int) -> DataF
     """
     size = shards.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     owners = size // 4 // OWNER_WORDS + 1
-    sent = shards.select("shard", "lang", "text", "words").mapInPandas(
+    sent = shards.select("shard", "lang", "text", "words").mapInArrow(
         _sent_runs(owners), "shard long, owner long, keys binary, counts binary")
     known = (sent.groupBy("owner").applyInPandas(_frequent_keys(least_count), "shard long, owner long, frequent binary")
              .where(F.octet_length("frequent") > 0))

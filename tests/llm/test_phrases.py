@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ivory.llm import phrases
@@ -62,6 +64,27 @@ def test_phrases_match_counting_all_runs(spark, monkeypatch, shard_words):
     assert phrases.collocations(docs.limit(0), wanted).count() == 0
 
 
+def test_shards_take_texts_one_at_a_time(monkeypatch):
+    """A batch of made-up texts is far larger than what Python holds of it at any time."""
+    monkeypatch.setattr(phrases, "SHARD_WORDS", 1000)
+    monkeypatch.setattr(phrases.TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 3})())
+    texts = [" ".join([f"w{i % 7}"] * 500) for i in range(3200)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de"] * 1600, "text": texts})
+    del texts
+    tracemalloc.start()
+    try:
+        counts = Counter()
+        for shard in phrases._word_shards(iter([batch])):
+            for row in shard.to_pylist():
+                counts.update({(row["lang"], word): n for word, n in zip(row["words"], row["counts"])})
+            del shard, row
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(counts.values()) == 3200 * 500 and len(counts) == 14
+    assert peak < batch.nbytes / 2
+
+
 def test_scores_outgrow_64_bits(spark):
     counts = spark.createDataFrame([(10**12, 10**13, 10**12, 10**12)], "a long, n long, l long, r long")
     assert counts.select(phrases.cut_score()).first()[0] == 10_000
