@@ -149,3 +149,18 @@ def test_expiry_settles_at_the_days_own_spot(spark):
         held(5, 1, (1,), kind="X"), held(6, 1, (1,), expiry=date(2020, 1, 14)), held(7, 1, (1,), expiry=date(2020, 1, 20))], HELD)
     found = {r.position_id: (r.spot, r.amount) for r in positions.expiry_settlement(rows, quotes).collect()}
     assert found == {1: (104.0, -800.0), 2: (104.0, 0.0), 4: (104.0, 4.0), 5: (104.0, None), 6: (None, None)}
+
+
+def test_restated_values_read_only_the_columns_they_need(spark, tmp_path, capsys):
+    tables = {
+        "option_quotes": "quote_id long, underlying string, trade_dt string, exp_dt string, opt_type string, undly_price string, "
+                         "strike string, bid string, mid string, received_at timestamp, src_file string",
+        "rate_curves": "rate_date string, r_1m string, r_12m string",
+        "dividend_yields": "div_date string, div_value string",
+        "option_positions": HELD,
+    }
+    for name, schema in tables.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    jobs.restated_account_values(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert "received_at" in plan and "src_file" not in plan and "bid" not in plan
