@@ -16,6 +16,7 @@ from ivory.functions import sqlref as _s
 from ivory.functions.parse import is_finite, parse_day_month_year, parse_decimal, parse_yyyymmdd, utc_date
 from ivory.operators.chains import CHAIN_KEYS, MIN_CHAIN_ROWS
 from ivory.operators.clean import (
+    QUOTE_COLUMNS,
     STANDARD,
     clean_quotes,
     clean_rate_curve,
@@ -182,7 +183,7 @@ def stale_mid_detection(quotes: DataFrame, min_dates: int = 3) -> DataFrame:
     with a lag and a running sum (gaps and islands). Each contract's window
     holds one row per quoted date.
     """
-    latest = latest_quote_revision(quotes)
+    latest = latest_quote_revision(quotes.select("quote_id", "received_at", "underlying", *QUOTE_COLUMNS))
     typed = clean_quotes(latest)
     ok = typed.where(F.col("TRADE_DT").isNotNull() & F.col("EXP_DT").isNotNull()
                      & F.col("STRIKE").isNotNull() & F.col("MID").isNotNull() & (F.col("MID") != 0))

@@ -150,3 +150,15 @@ def test_latest_revision_and_chain_filter_on_hot_keys(spark):
     q = spark.createDataFrame(rows, "underlying string, TRADE_DT string, DTE int, TYPE string")
     kept = chains.chain_depth_filter(q).groupBy("underlying", "TYPE").count().collect()
     assert {(r.underlying, r.TYPE, r["count"]) for r in kept} == {("QVX", "C", 1000), ("ABC", None, 40)}
+
+
+QUOTE = ("quote_id long, underlying string, trade_dt string, exp_dt string, opt_type string, undly_price string, "
+         "strike string, bid string, ask string, mid string, volume long, open_interest long, received_at timestamp, "
+         "src_file string")
+
+
+def test_stale_mids_read_only_the_columns_they_need(spark, tmp_path, capsys):
+    spark.createDataFrame([], QUOTE).write.parquet(str(tmp_path / "quotes"))
+    quality.stale_mid_detection(spark.read.parquet(str(tmp_path / "quotes"))).explain()
+    plan = capsys.readouterr().out
+    assert "received_at" in plan and not any(c in plan for c in ("src_file", "open_interest", "bid"))
