@@ -23,6 +23,7 @@ from ivory.operators.clean import (
     normalize_dividends,
 )
 from ivory.operators.records import latest_quote_revision
+from ivory.sources.workspace import materialise
 
 # Validation rules in the order they are checked; a record's reason is the
 # first rule it breaks.
@@ -54,7 +55,7 @@ def quarantine_bad_quotes(quotes: DataFrame):
 
     ``quarantined`` holds quote_id, received_at, src_file and reason for every
     failing record, copies included; ``valid`` holds the passing records
-    unchanged. To store both, ``write_quarantine`` needs only one pass.
+    unchanged. ``write_quarantine`` stores both.
     """
     flagged = validation_reason(quotes)
     bad = flagged.where(F.col("reason").isNotNull()).select("quote_id", "received_at", "src_file", "reason")
@@ -63,10 +64,15 @@ def quarantine_bad_quotes(quotes: DataFrame):
 
 
 def write_quarantine(quotes: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write all records with their ``reason`` in one pass, partitioned by ``valid``, and read the table back."""
-    flagged = validation_reason(quotes).withColumn("valid", F.col("reason").isNull())
-    flagged.write.mode(mode).partitionBy("valid").parquet(path)
-    return quotes.sparkSession.read.schema(flagged.schema).parquet(path)
+    """Write all records with their ``reason``, partitioned by ``valid``, and read the table back.
+
+    The reasons are found once and stored; then each partition is a write of
+    its own. A single write would sort whole file splits by ``valid`` first.
+    """
+    flagged = materialise(validation_reason(quotes), "validated")
+    for valid, part in (("true", F.col("reason").isNull()), ("false", F.col("reason").isNotNull())):
+        flagged.where(part).write.mode(mode).parquet(f"{path}/valid={valid}")
+    return quotes.sparkSession.read.schema(flagged.withColumn("valid", F.lit(True)).schema).parquet(path)
 
 
 def quote_file_quality(quotes: DataFrame) -> DataFrame:

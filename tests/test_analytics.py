@@ -162,3 +162,15 @@ def test_stale_mids_read_only_the_columns_they_need(spark, tmp_path, capsys):
     quality.stale_mid_detection(spark.read.parquet(str(tmp_path / "quotes"))).explain()
     plan = capsys.readouterr().out
     assert "received_at" in plan and not any(c in plan for c in ("src_file", "open_interest", "bid"))
+
+
+def test_quarantine_writes_each_part_without_sorting(spark, tmp_path, monkeypatch):
+    """Spark sorts what it writes with ``partitionBy``, whole file splits at a time."""
+    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.partitionBy", None)
+    # Made-up records: a valid one, its copy, and one whose strike is no number.
+    rows = [(i, "QVX", "20200102", "20200201", "C", "100", strike) for i, strike in ((1, "90"), (1, "90"), (2, "x"))]
+    quotes = spark.createDataFrame([(*r, None, None, "5", None, None, None, "f") for r in rows], QUOTE)
+    stored = quality.write_quarantine(quotes, str(tmp_path / "out"))
+    assert sorted((r.quote_id, r.valid, r.reason) for r in stored.collect()) == [
+        (1, True, None), (1, True, None), (2, False, "strike")]
+    assert {p.name for p in (tmp_path / "out").iterdir()} == {"valid=true", "valid=false"}
