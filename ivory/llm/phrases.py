@@ -125,11 +125,8 @@ class _Names:
         return np.isin(short * self._owners + owner, np.concatenate(sent))
 
 
-def _sent_runs(owners: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each shard and owner: hashes of the shard's runs of words, 32 bits each, and how often they occur.
-
-    A batch can hold all shards of a task, so their words become Python objects one shard at a time.
-    """
+def _sent_runs(owners: int) -> Callable[[pa.Table], pa.Table]:
+    """For one shard and each owner: hashes of the shard's runs of words, 32 bits each, and how often they occur."""
 
     def runs(lang: str, text: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         names, index = _Names(lang, words, owners), WordIndex(text, SIFTED)
@@ -142,21 +139,29 @@ def _sent_runs(owners: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
         owner, short, counts = map(np.concatenate, zip(*found))
         return owner, short, counts
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, lang, text, words in zip(*(batch[c] for c in ("shard", "lang", "text", "words"))):
-                owner, short, counts = runs(lang.as_py(), np.frombuffer(text.as_buffer(), dtype=np.int32),
-                                            np.array(["", *words.as_py()], dtype=object))
-                order = np.argsort(owner, kind="stable")
-                cuts = np.searchsorted(owner[order], np.arange(owners + 1, dtype=np.uint64))
-                short, counts = short[order], counts[order]
-                rows = [{"shard": shard.as_py(), "owner": i, "keys": short[lo:hi].tobytes(), "counts": counts[lo:hi].tobytes()}
-                        for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
-                yield pa.RecordBatch.from_pylist(rows, SENT)
+    def send(table: pa.Table) -> pa.Table:
+        shard, lang, text, words = (table[c][0] for c in ("shard", "lang", "text", "words"))
+        owner, short, counts = runs(lang.as_py(), np.frombuffer(text.as_buffer(), dtype=np.int32),
+                                    np.array(["", *words.as_py()], dtype=object))
+        order = np.argsort(owner, kind="stable")
+        cuts = np.searchsorted(owner[order], np.arange(owners + 1, dtype=np.uint64))
+        short, counts = short[order], counts[order]
+        rows = [{"shard": shard.as_py(), "owner": i, "keys": short[lo:hi].tobytes(), "counts": counts[lo:hi].tobytes()}
+                for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
+        return pa.Table.from_pylist(rows, SENT)
 
     return send
 
 
+def sent_runs(shards: DataFrame, owners: int) -> DataFrame:
+    """The hashed runs of all shards, by shard and owner.
+
+    Shards are grouped, so that a task hands them to Python one at a time and not all at once.
+    """
+    return shards.select("shard", "lang", "text", "words").groupBy("shard").applyInArrow(
+        _sent_runs(owners), "shard long, owner long, keys binary, counts binary")
+
+
 def _frequent_keys(least_count: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """For each shard, its hashes at one owner that occur often enough over all shards."""
 
@@ -209,9 +214,7 @@ def frequent_phrases(shards: DataFrame, longest: int, least_count: int) -> DataF
     """
     size = shards.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     owners = size // 4 // OWNER_WORDS + 1
-    sent = shards.select("shard", "lang", "text", "words").mapInArrow(
-        _sent_runs(owners), "shard long, owner long, keys binary, counts binary")
-    known = (sent.groupBy("owner").applyInPandas(_frequent_keys(least_count), "shard long, owner long, frequent binary")
+    known = (sent_runs(shards, owners).groupBy("owner").applyInPandas(_frequent_keys(least_count), "shard long, owner long, frequent binary")
              .where(F.octet_length("frequent") > 0))
     # Grouped so that a task holds one shard at a time.
     found = shards.select("shard", "lang", "text", "words").groupBy("shard").cogroup(known.groupBy("shard")).applyInPandas(

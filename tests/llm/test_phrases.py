@@ -85,6 +85,18 @@ def test_shards_take_texts_one_at_a_time(monkeypatch):
     assert peak < batch.nbytes / 2
 
 
+def test_runs_are_found_one_shard_at_a_time(spark, monkeypatch):
+    """Python gets each shard of made-up texts alone, although one task holds several."""
+
+    def rows_at_once(owners):
+        return lambda table: pa.table({"shard": table["shard"], "owner": [table.num_rows], "keys": [b""], "counts": [b""]})
+
+    monkeypatch.setattr(phrases, "_sent_runs", rows_at_once)
+    shards = spark.createDataFrame([(i, "en", b"", []) for i in range(40)], phrases.SHARD.replace(", counts array<int>", ""))
+    sent = phrases.sent_runs(shards.coalesce(1), 1)
+    assert sorted((r.shard, r.owner) for r in sent.collect()) == [(i, 1) for i in range(40)]
+
+
 def test_scores_outgrow_64_bits(spark):
     counts = spark.createDataFrame([(10**12, 10**13, 10**12, 10**12)], "a long, n long, l long, r long")
     assert counts.select(phrases.cut_score()).first()[0] == 10_000
