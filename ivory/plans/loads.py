@@ -200,18 +200,26 @@ def _empty_partitions(schema: T.StructType, path: str, column: str, values: list
         spark.catalog.dropTempView(empty)
 
 
+def _files_of_dates(spark: SparkSession, path: str, dates) -> set:
+    """The files that hold the stored rows of ``dates``."""
+    stored = _stored_partitions(spark, path) if path_exists(spark, path) else set()
+    folders = [f"{path}/TRADE_DT={d}" for d in dates if d.isoformat() in stored]
+    rest = T.StructType([f for f in VALUED_SCHEMA if f.name != "TRADE_DT"])
+    return set(spark.read.schema(rest).parquet(*folders).inputFiles()) if folders else set()
+
+
 def replace_dates(valued: DataFrame, path: str, dates) -> None:
-    """Replace the valued rows of ``dates``; a date left without rows is emptied."""
-    valued = valued.select(*VALUED_COLUMNS).persist()
-    try:
-        write_partitioned(valued, path)
-        present = {r.TRADE_DT for r in valued.select("TRADE_DT").distinct().collect()}
-    finally:
-        valued.unpersist()
-    if path_exists(valued.sparkSession, path):
-        stored = _stored_partitions(valued.sparkSession, path)
-        _empty_partitions(VALUED_SCHEMA, path, "TRADE_DT",
-                          [d for d in dates if d not in present and d.isoformat() in stored])
+    """Replace the valued rows of ``dates``; a date left without rows is emptied.
+
+    Writing a date replaces all its files. So a date got no rows if it still
+    has a file from before, and the quotes need not be kept to find that out.
+    """
+    spark = valued.sparkSession
+    before = _files_of_dates(spark, path, dates)
+    write_partitioned(valued.select(*VALUED_COLUMNS), path)
+    if before:
+        left = {os.path.basename(os.path.dirname(f)) for f in before & _files_of_dates(spark, path, dates)}
+        _empty_partitions(VALUED_SCHEMA, path, "TRADE_DT", [d for d in dates if f"TRADE_DT={d}" in left])
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -1,14 +1,16 @@
 """Vendor file readers, the command line and table writers, on small files
 written by the tests (all rows are made up for the tests)."""
 
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from ivory import jobs
 from ivory.plans import cli, loads
-from ivory.plans.pipeline import VALUED_COLUMNS, valued_from_raw
-from ivory.sources.tables import read_inputs
+from ivory.plans.pipeline import REQUIRED_QUOTE_COLUMNS, VALUED_COLUMNS, valued_from_raw
+from ivory.sources.tables import read_inputs, table_path
 from ivory.sources.csv import dividends_table, read_dividends_csv, read_quotes_csv, read_rates_csv
 
 
@@ -160,3 +162,16 @@ def test_loads_leave_no_rows_on_dates_that_lost_theirs(spark, data_root, tmp_pat
     latest = spark.read.parquet(f"{state}/latest")
     assert latest.count() == one_day.select("quote_id").distinct().count()
     assert loads.read_valued_table(spark, f"{state}/valued").where(F.col("TRADE_DT") == F.lit(first)).count() == 0
+
+
+def test_replaced_dates_are_emptied_without_keeping_quotes(spark, tmp_path, monkeypatch):
+    def valued(*rows):
+        empty = [None] * (len(VALUED_COLUMNS) - 3)
+        return spark.createDataFrame([(i, "QVX", day, *empty) for i, day in rows], loads.VALUED_SCHEMA)
+
+    first, second, third = (datetime.date(2019, 1, d) for d in (2, 3, 4))
+    path = str(tmp_path / "valued")
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda *_: pytest.fail("quotes were kept"))
+    loads.replace_dates(valued((1, first), (2, second), (3, third)), path, [first, second, third])
+    loads.replace_dates(valued((4, first)), path, [first, second])
+    assert sorted(r.quote_id for r in loads.read_valued_table(spark, path).collect()) == [3, 4]
