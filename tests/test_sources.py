@@ -175,3 +175,17 @@ def test_replaced_dates_are_emptied_without_keeping_quotes(spark, tmp_path, monk
     loads.replace_dates(valued((1, first), (2, second), (3, third)), path, [first, second, third])
     loads.replace_dates(valued((4, first)), path, [first, second])
     assert sorted(r.quote_id for r in loads.read_valued_table(spark, path).collect()) == [3, 4]
+
+
+def test_upsert_merges_only_what_valuing_needs(spark, tmp_path, monkeypatch):
+    needed = {"received_at", *REQUIRED_QUOTE_COLUMNS}
+    quote = spark.range(8).select(
+        *[F.col("id").cast("string").alias(c) for c in (*REQUIRED_QUOTE_COLUMNS, "bid", "src_file")],
+        F.timestamp_seconds("id").alias("received_at"))
+    for name in ("option_quotes", "rate_curves", "dividend_yields"):
+        quote.write.parquet(table_path(str(tmp_path), name))
+    merged = []
+    monkeypatch.setattr(loads, "merge_quote_batch", lambda spark, batch, *_: merged.append(set(batch.columns)))
+    monkeypatch.setattr(loads, "read_valued_table", lambda *_: None)
+    jobs.upsert_quote_revisions(spark, str(tmp_path))
+    assert merged == [needed] * 5
